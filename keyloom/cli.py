@@ -5,7 +5,7 @@ import datetime
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.errors import KeyloomError
 from keyloom.operators.columns import drop_matching
@@ -20,7 +20,8 @@ from keyloom.sources.files import read_file
 from keyloom.sources.generators import BATCH_ROWS, KEY_SPACE
 from keyloom.sources.text import read_lines
 from keyloom.sources.uploads import UploadFormat, read_uploads
-from keyloom.storage.database import Database
+from keyloom.storage.database import DatabaseTable
+from keyloom.storage.jdbc import Database
 from keyloom.storage.quarantine import Quarantine
 from keyloom.storage.table import StoredTable
 from keyloom.storage.target import Target
@@ -173,7 +174,7 @@ def _target(spark: SparkSession, options: Options) -> Target:
         return StoredTable(spark, options.table)
     lines = options.jdbc_properties.read_text().splitlines() if options.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    return Database(spark, options.jdbc_url, properties, options.connections).table(options.table)
+    return DatabaseTable(Database(spark, options.jdbc_url, properties, options.connections), options.table)
 
 
 def _store_options(job: Parser) -> None:
@@ -203,7 +204,7 @@ def _file_options(job: Parser) -> None:
     job.add_argument("--columns", nargs="+", help="columns to keep (default: all but row labels)")
 
 
-def _read(spark: SparkSession, path: str, options: Options):
+def _read(spark: SparkSession, path: str, options: Options) -> DataFrame:
     return drop_matching(read_file(spark, path, options.columns, options.sep, options.format))
 
 

@@ -1,11 +1,11 @@
 """Storing floating-point values in integer columns."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql.types import ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, ShortType
 
-from keyloom.functions.sql import all_of, quote
+from keyloom.functions.sql import all_of, call, quote
 
 INTEGER_BITS = {ByteType(): 8, ShortType(): 16, IntegerType(): 32, LongType(): 64}
 
@@ -20,7 +20,7 @@ def is_floating(data_type: DataType) -> bool:
 
 def nan_to_null(value: str) -> str:
     """The value, with NaN read as missing."""
-    return f"IF(isnan({value}), NULL, {value})"
+    return f"nanvl({value}, NULL)"
 
 
 def out_of_range(value: str, bits: int = 64) -> str:
@@ -30,12 +30,24 @@ def out_of_range(value: str, bits: int = 64) -> str:
     return f"({value} < {lowest!r}D OR ({value} >= {limit - 0.5!r}D AND NOT isnan({value})))"
 
 
+def any_out_of_range(values: Sequence[str], bits: int = 64) -> str:
+    """Whether one of the numbers is ``out_of_range``; never null.
+
+    One look at the largest magnitude clears almost every row. Spelling out the exact test for each column of
+    a wide table instead would generate a method that is too long for the JVM to compile.
+    """
+    largest = call("greatest", ["0D", *(f"abs({value})" for value in values)])
+    exact = f"exists({call('array', values)}, value -> {out_of_range('value', bits)} IS TRUE)"
+    return f"({largest} >= {2.0 ** (bits - 2)!r}D AND {exact})"
+
+
 def round_to(value: str, integer_type: str = "bigint") -> str:
-    """Round half away from zero, as a relational database does on insert.
+    """Round half away from zero, as a relational database does on insert. NaN gives null.
 
     ``round`` gives the same result but builds a BigDecimal for every value; this stays in floating point.
     """
-    return f"CAST({value} + signum({value}) * {_JUST_UNDER_HALF!r}D AS {integer_type})"
+    nudged = f"{value} + signum({value}) * {_JUST_UNDER_HALF!r}D"
+    return f"CAST({nan_to_null(nudged)} AS {integer_type})"
 
 
 def all_zero(names: Iterable[str]) -> str:

@@ -13,6 +13,7 @@ BOOLEAN_TOKENS = ("True", "TRUE", "true", "False", "FALSE", "false")
 # Number formats. Eighteen digits always fit a bigint; a measure has at most fifteen before its fraction.
 INTEGER = r"-?[0-9]{1,18}"
 MEASURE = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
+WHOLE_MEASURE = r"(?:0|[1-9][0-9]{0,14}+)\.0"
 FLOAT = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 _MISSING_WORD = "|".join(re.escape(token) for token in MISSING_TOKENS if token)
@@ -28,6 +29,7 @@ _REDUNDANT = "|".join(
     )
 )
 
+INFERRED_TYPES = ("bigint", "double", "boolean", "string")
 _FITS_BIGINT, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions.sql import any_null, call, quote_all
 from keyloom.operators.changes import overflows
-from keyloom.operators.columns import Names, as_names, nan_to_null
+from keyloom.operators.columns import Names, as_names, value_of
 from keyloom.operators.skew import lookup
 
 APPLIED = "applied"
@@ -27,13 +27,12 @@ def judge_batches(changes: DataFrame, key: Names, columns: Sequence[str], target
     """
     key = as_names(key)
     per_key = (
-        nan_to_null(changes)
-        .selectExpr(
+        changes.selectExpr(
             "batch_id",
             "landed_at",
             *quote_all(key),
             f"{overflows(changes.schema, target)} AS __overflows",
-            f"{call('struct', quote_all(columns))} AS __values",
+            f"{call('struct', (value_of(changes, name) for name in columns))} AS __values",
         )
         .groupBy("batch_id", *quote_all(key))
         .agg(

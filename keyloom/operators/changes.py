@@ -1,5 +1,6 @@
 """Getting a feed of change rows ready for an upsert: reject what cannot be stored, keep the newest per key."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions import numeric
 from keyloom.functions.sql import any_null, any_of, call, literals, quote, quote_all
-from keyloom.operators.columns import Names, as_names, nan_to_null, require_columns
+from keyloom.operators.columns import Names, as_names, nan_to_null, require_columns, value_of
 
 
 class Screened(NamedTuple):
@@ -21,19 +22,18 @@ class Screened(NamedTuple):
 
 def overflows(changes: StructType, target: StructType) -> str:
     """SQL for whether a change has a floating-point value that its integer target column cannot hold."""
-    bits = {field.name: numeric.INTEGER_BITS.get(field.dataType) for field in target}
-    return any_of(
-        numeric.out_of_range(quote(field.name), bits[field.name])
-        for field in changes
-        if numeric.is_floating(field.dataType) and bits.get(field.name)
-    )
+    floating = {field.name for field in changes if numeric.is_floating(field.dataType)}
+    by_width = defaultdict(list)
+    for field in target:
+        if field.name in floating and field.dataType in numeric.INTEGER_BITS:
+            by_width[numeric.INTEGER_BITS[field.dataType]].append(quote(field.name))
+    return any_of(numeric.any_out_of_range(values, bits) for bits, values in by_width.items())
 
 
 def screen_changes(changes: DataFrame, key: Names, target: StructType, required: Names = ()) -> Screened:
     """Set aside the changes that a table with this key and schema cannot take.
 
     The reason is ``null_key``, ``missing_value`` (a ``required`` column is null) or ``out_of_range``.
-    Rejected rows are kept as they came; in accepted rows NaN has become null.
     """
     require_columns(changes.columns, (*as_names(key), *as_names(required)), "the batch")
     reason = f"""CASE
@@ -41,19 +41,19 @@ def screen_changes(changes: DataFrame, key: Names, target: StructType, required:
         WHEN {any_null(as_names(required))} THEN 'missing_value'
         WHEN {overflows(changes.schema, target)} THEN 'out_of_range' END"""
     return Screened(
-        accepted=nan_to_null(changes.where(f"{reason} IS NULL")),
+        accepted=changes.where(f"{reason} IS NULL"),
         rejected=changes.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL"),
     )
 
 
 def latest_per_key(changes: DataFrame, key: Names, order: Names) -> DataFrame:
-    """For each key, the row that is greatest on the ``order`` columns, nulls lowest.
+    """For each key, the row that is greatest on the ``order`` columns, null and NaN lowest.
 
     Each task keeps only its own winner per key before the shuffle, so a hot key is no heavier than any other.
     """
     key = as_names(key)
     row = call("struct", quote_all(name for name in changes.columns if name not in key))
-    rank = call("struct", quote_all(as_names(order)))
+    rank = call("struct", (value_of(changes, name) for name in as_names(order)))
     winners = changes.groupBy(*quote_all(key)).agg(F.expr(f"max_by({row}, {rank}) AS __winner"))
     return winners.select(*quote_all(key), "__winner.*")
 
@@ -64,7 +64,7 @@ def compact_changes(changes: DataFrame, key: Names, order: Names, identity: Name
     counts = changes.groupBy(*quote_all(key)).agg(
         F.count_distinct(*quote_all(as_names(identity))).alias("n_changes")
     )
-    return latest_per_key(changes, key, order).join(counts, list(key))
+    return nan_to_null(latest_per_key(changes, key, order)).join(counts, list(key))
 
 
 def cast_report(changes: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -65,17 +65,16 @@ def copy_column(rows: DataFrame, source: str, to: str) -> DataFrame:
     return rows.withColumn(to, rows[quote(source)])
 
 
+def value_of(rows: DataFrame, name: str) -> str:
+    """SQL for a column's value, with NaN read as missing."""
+    return numeric.nan_to_null(quote(name)) if numeric.is_floating(rows.schema[name].dataType) else quote(name)
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Read NaN as missing in every floating-point column."""
-    floating = {field.name for field in rows.schema if numeric.is_floating(field.dataType)}
-    if not floating:
+    if not any(numeric.is_floating(field.dataType) for field in rows.schema):
         return rows
-    return rows.selectExpr(
-        *(
-            f"{numeric.nan_to_null(quote(name))} AS {quote(name)}" if name in floating else quote(name)
-            for name in rows.columns
-        )
-    )
+    return rows.selectExpr(*(f"{value_of(rows, name)} AS {quote(name)}" for name in rows.columns))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -85,7 +84,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     A column that the target lacks is an error; the target may have more.
     """
     require_columns(schema.names, rows.columns, "the target")
-    return nan_to_null(rows).selectExpr(
+    return rows.selectExpr(
         *(
             f"{_convert(quote(field.name), field.dataType, schema[field.name].dataType)} AS {quote(field.name)}"
             for field in rows.schema
@@ -94,10 +93,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _convert(value: str, source: DataType, target: DataType) -> str:
-    if source.simpleString() == target.simpleString():
-        return value
-    if target in numeric.INTEGER_BITS and numeric.is_floating(source):
-        return numeric.round_to(value, target.simpleString())
-    if target in numeric.INTEGER_BITS and isinstance(source, DecimalType):
+    kind = target.simpleString()
+    if numeric.is_floating(source):
+        if target in numeric.INTEGER_BITS:
+            return numeric.round_to(value, kind)
+        value = numeric.nan_to_null(value)
+    elif isinstance(source, DecimalType) and target in numeric.INTEGER_BITS:
         value = f"round({value})"
-    return f"CAST({value} AS {target.simpleString()})"
+    return value if source.simpleString() == kind else f"CAST({value} AS {kind})"

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.errors import SchemaError
-from keyloom.functions import numeric, seeded
+from keyloom.functions import seeded
 from keyloom.functions.sql import literal, quote, quote_all
-from keyloom.operators.columns import Names, as_names, require_columns, require_distinct
+from keyloom.operators.columns import Names, as_names, require_columns, require_distinct, value_of
 from keyloom.operators.sketches import key_boundaries
 from keyloom.storage.scratch import materialize
 
@@ -74,7 +74,7 @@ def top_k(rows: DataFrame, k: int, by: str, ties: Names = (), name: str = "posit
     order = (by, *as_names(ties))
     ascending = [column != by for column in order]
     keys = _sort_keys(rows, order, ascending)
-    candidates = rows.where(f"{_sort_value(rows, by)} IS NOT NULL")
+    candidates = rows.where(f"{value_of(rows, by)} IS NOT NULL")
     if k > TOP_K_IN_ONE_TASK:
         return number_rows(candidates, order, ascending, name).where(f"{quote(name)} < {k}")
     position = (F.row_number().over(Window.orderBy(*keys)) - 1).cast("bigint")
@@ -106,17 +106,13 @@ def _search(value: str, upper_bounds: Sequence[int], first: int) -> str:
     return f"IF({value} <= {literal(upper_bounds[middle])}, {below}, {above})"
 
 
-def _sort_value(rows: DataFrame, name: str) -> str:
-    return numeric.nan_to_null(quote(name)) if numeric.is_floating(rows.schema[name].dataType) else quote(name)
-
-
 def _sort_keys(rows: DataFrame, by: Names, ascending: Directions) -> list[Column]:
     by = as_names(by)
     require_columns(rows.columns, by)
     directions = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
     if len(directions) != len(by):
         raise SchemaError(f"{len(directions)} directions were given for {len(by)} sort columns")
-    values = [F.expr(_sort_value(rows, name)) for name in by]
+    values = [F.expr(value_of(rows, name)) for name in by]
     return [value.asc_nulls_last() if up else value.desc_nulls_last() for value, up in zip(values, directions)]
 
 

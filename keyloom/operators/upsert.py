@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyloom.functions.sql import call, literal, quote, quote_all
 from keyloom.operators.columns import Names, as_names, conform, require_columns

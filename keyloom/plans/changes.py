@@ -63,8 +63,8 @@ def apply_changes(
     if columns is not None:
         changes = keep_columns(changes, (*key, *columns, *order))
     newest, rejected = net_changes(changes, key, target.schema, order, required)
-    quarantine.keep(REJECTED_CHANGES, rejected)
-    upsert_newest(target, newest, order)
+    with quarantine.keeping(REJECTED_CHANGES, rejected):
+        upsert_newest(target, newest, order)
 
 
 def apply_strict_batches(
@@ -73,9 +73,9 @@ def apply_strict_batches(
     """Upsert batches in the order they arrived, each all or nothing: one bad key or value refuses its batch."""
     key = require_key(target)
     with materialized(batches.judge_batches(changes, key, columns, target.schema)) as verdicts:
-        quarantine.keep(REFUSED_BATCHES, batches.refused_rows(changes, verdicts))
         rows = batches.applied_rows(keep_columns(changes, ("batch_id", *key, *columns)), verdicts)
-        upsert_newest(target, latest_per_key(rows, key, batches.ARRIVAL_ORDER), batches.ARRIVAL_ORDER)
+        with quarantine.keeping(REFUSED_BATCHES, batches.refused_rows(changes, verdicts)):
+            upsert_newest(target, latest_per_key(rows, key, batches.ARRIVAL_ORDER), batches.ARRIVAL_ORDER)
 
 
 def write_run_log(
@@ -92,8 +92,8 @@ def apply_fixed_width(lines: DataFrame, target: Target, quarantine: Quarantine,
     order = ("file_id", "line_no")
     with materialized(fixed_width.infer_layouts(lines)) as layouts:
         accepted, rejected = fixed_width.fixed_width_changes(lines, layouts, key, columns)
-        quarantine.keep(REJECTED_LINES, rejected)
-        upsert_newest(target, latest_per_key(accepted, key, order), order)
+        with quarantine.keeping(REJECTED_LINES, rejected):
+            upsert_newest(target, latest_per_key(accepted, key, order), order)
 
 
 def dry_run(changes: DataFrame, table: DataFrame, key: Names = KEY) -> DataFrame:
@@ -122,8 +122,8 @@ def compact_batches(
     Each key keeps its newest change, unrounded, with its place in the feed and ``n_changes``.
     """
     accepted, rejected = screen_changes(changes, key, table)
-    quarantine.keep(REJECTED_CHANGES, rejected)
-    net_batch.replace(compact_changes(accepted, key, CHANGE_ORDER, ("batch_id", "line_no")), key, validate=False)
+    with quarantine.keeping(REJECTED_CHANGES, rejected):
+        net_batch.replace(compact_changes(accepted, key, CHANGE_ORDER, ("batch_id", "line_no")), key, validate=False)
 
 
 def _with_empty_date(table: DataFrame) -> DataFrame:

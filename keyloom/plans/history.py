@@ -87,7 +87,8 @@ class DailyHistory:
         states = self.base.selectExpr(*key, "CAST(NULL AS DATE) AS batch_date", zero).union(
             self.days.read().selectExpr(*key, "batch_date", zero)
         )
-        return states.withColumn("before", F.lag("zero").over(Window.partitionBy(*key).orderBy("batch_date"))).selectExpr(
+        by_date = Window.partitionBy(*key).orderBy("batch_date")
+        return states.withColumn("before", F.lag("zero").over(by_date)).selectExpr(
             "batch_date",
             "int(before IS NULL) AS n_inserted",
             "int(before IS NOT NULL) AS n_updated",

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from keyloom.errors import TableNotFoundError
 from keyloom.functions import tokens
 from keyloom.operators.skew import lookup
+from keyloom.session import parallelism
 from keyloom.sources import exports
-from keyloom.storage.filesystem import exists, join_path
+from keyloom.storage.filesystem import join_path, scan_parquet
 from keyloom.storage.quarantine import Quarantine
 from keyloom.storage.scratch import materialized
 from keyloom.storage.table import StoredTable
 
 UNSUPPORTED_FILES = "unsupported_files"
 
-_RECORDS = "records_folder"
-_TABLE_SCHEMA = "record_no bigint, record variant"
+_FOLDER = "tables_folder"
+_STORED_COLUMNS = "record_no bigint, record variant"
+_RECORDS_PER_PART = 1_000_000
 
 
 class InferredTables:
@@ -35,13 +37,16 @@ class InferredTables:
     def load(self, files: DataFrame, quarantine: Quarantine) -> None:
         """Replace the catalog with the tables of these files. A file without even a header gives no table."""
         supported, unsupported = exports.screen_formats(files)
-        quarantine.keep(UNSUPPORTED_FILES, unsupported)
         records = exports.split_records(supported)
         folder = join_path(self.catalog.path, "tables", uuid.uuid4().hex)
-        with materialized(_describe_tables(exports.infer_columns(records))) as tables:
-            typed = _typed_records(records, tables).hint("rebalance", "table_name")
-            typed.sortWithinPartitions("table_name", "record_no").write.partitionBy("table_name").parquet(folder)
-            self.catalog.replace(tables.drop("names", "types"), "file_id", validate=False, notes={_RECORDS: folder})
+        with (
+            quarantine.keeping(UNSUPPORTED_FILES, unsupported),
+            materialized(_describe_tables(exports.infer_columns(records))) as tables,
+        ):
+            part_no = F.expr(f"record_no DIV {_RECORDS_PER_PART}")
+            parts = _typed_records(records, tables).repartition(parallelism(self.spark), "table_name", part_no)
+            parts.sortWithinPartitions("table_name", "record_no").write.partitionBy("table_name").parquet(folder)
+            self.catalog.replace(tables.drop("names", "types"), "file_id", validate=False, notes={_FOLDER: folder})
 
     def read(self, file_id: int | str) -> DataFrame:
         """The table of one file, with that file's own columns and types."""
@@ -49,27 +54,22 @@ class InferredTables:
         if entry is None:
             raise TableNotFoundError(f"no table was loaded from file {file_id}")
         folder = join_path(self._folder(), f"table_name={entry.table_name}")
-        if not exists(self.spark, folder):
-            return self.spark.createDataFrame([], entry.table_schema).limit(0)
-        records = self.spark.read.schema(_TABLE_SCHEMA).parquet(folder)
+        records = scan_parquet(self.spark, [folder] if entry.n_rows else [], _STORED_COLUMNS)
         return records.selectExpr(f"CAST(record AS STRUCT<{entry.table_schema}>) AS typed").select("typed.*")
 
     def read_all(self) -> DataFrame:
-        """Every stored record with its ``file_id`` and ``table_schema``."""
-        records = self.spark.read.schema(f"{_TABLE_SCHEMA}, table_name string").parquet(self._folder())
+        """Every stored record with its ``file_id``, ``table_name``, ``table_schema`` and ``record_no``."""
+        records = scan_parquet(self.spark, [self._folder()], f"{_STORED_COLUMNS}, table_name string")
         return lookup(records, self.catalog.read(), "table_name").select(
             "file_id", "table_name", "table_schema", "record_no", "record"
         )
 
     def _folder(self) -> str:
-        return self.catalog.version().notes[_RECORDS]
+        return self.catalog.version().notes[_FOLDER]
 
 
 def _describe_tables(columns: DataFrame) -> DataFrame:
-    """Gather each file's columns, which are as many as its header has. Repeated names get their position."""
-    repeats = "size(array_distinct(transform({0}, name -> lower(name)))) < size({0})"
-    first_of_its_name = "array_position(transform(raw, other -> lower(other)), lower(name)) = place + 1"
-    numbered = "name || '.' || place"
+    """One row per file from its inferred columns, which are as many as its header has."""
     ddl = "zip_with(names, types, (name, kind) -> '`' || replace(name, '`', '``') || '` ' || kind)"
     return (
         columns.groupBy("file_id")
@@ -77,12 +77,11 @@ def _describe_tables(columns: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(struct(column_no, column_name, column_type))) AS columns"),
             F.expr("max(n_values + n_missing) AS n_rows"),
         )
-        .selectExpr("file_id", "n_rows", "columns.column_name AS raw", "columns.column_type AS types")
-        .withColumn("names", F.expr(f"transform(raw, (name, place) -> IF({first_of_its_name}, name, {numbered}))"))
-        .withColumn("names", F.expr(f"IF({repeats.format('names')}, transform(raw, (name, place) -> {numbered}), names)"))
+        .selectExpr("*", f"{_made_distinct('columns.column_name')} AS names", "columns.column_type AS types")
         .selectExpr(
             "file_id",
-            "'file_' || IF(file_id RLIKE '^[0-9]+$', string(file_id), sha1(string(file_id))) AS table_name",
+            # An id that is a path could not be a folder name.
+            "'file_' || IF(string(file_id) RLIKE '^[0-9]+$', string(file_id), sha1(string(file_id))) AS table_name",
             f"array_join({ddl}, ', ') AS table_schema",
             "n_rows",
             "names",
@@ -91,11 +90,18 @@ def _describe_tables(columns: DataFrame) -> DataFrame:
     )
 
 
+def _made_distinct(names: str) -> str:
+    """Names that repeat an earlier one get their position. Should that clash in turn, all names do."""
+    numbered = "name || '.' || place"
+    is_first = f"array_position(transform({names}, other -> lower(other)), lower(name)) = place + 1"
+    mended = f"transform({names}, (name, place) -> IF({is_first}, name, {numbered}))"
+    is_distinct = f"size(array_distinct(transform({mended}, other -> lower(other)))) = size({names})"
+    return f"IF({is_distinct}, {mended}, transform({names}, (name, place) -> {numbered}))"
+
+
 def _typed_records(records: DataFrame, tables: DataFrame) -> DataFrame:
-    value = tokens.null_if_missing("get(cells, place)")
-    casts = " ".join(
-        f"WHEN '{kind}' THEN CAST(CAST({value} AS {kind}) AS VARIANT)" for kind in ("bigint", "double", "boolean", "string")
-    )
+    cell = tokens.null_if_missing("get(cells, place)")
+    casts = " ".join(f"WHEN '{kind}' THEN CAST(CAST({cell} AS {kind}) AS VARIANT)" for kind in tokens.INFERRED_TYPES)
     record = f"to_variant_object(map_from_arrays(names, transform(types, (kind, place) -> CASE kind {casts} END)))"
     layouts = tables.select("file_id", "table_name", "names", "types")
     return lookup(records.where("record_no IS NOT NULL"), layouts, "file_id").selectExpr(

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from keyloom import schemas
 from keyloom.errors import KeyloomError
 from keyloom.session import java_class
-from keyloom.storage.database import Database, DatabaseTable
+from keyloom.storage.database import DatabaseTable
 from keyloom.storage.filesystem import join_path, qualified
+from keyloom.storage.jdbc import Database
 from keyloom.storage.scratch import scratch_folder
 from keyloom.storage.table import StoredTable
 from keyloom.storage.warehouse import Warehouse
@@ -80,7 +81,7 @@ def new_database_table(spark: SparkSession) -> DatabaseTable:
     settings = {name: spark.conf.get(f"{JDBC_SETTING}.{name}", None) for name in ("url", "user", "password")}
     url = settings.pop("url") or _embedded_url(spark)
     database = Database(spark, url, {name: value for name, value in settings.items() if value})
-    return database.table(f"numbers_{uuid.uuid4().hex}")
+    return DatabaseTable(database, f"numbers_{uuid.uuid4().hex}")
 
 
 @functools.cache

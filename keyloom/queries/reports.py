@@ -47,7 +47,9 @@ BATCH_CALENDAR_SQL = """
 SELECT batch_date, count(file_id) AS n_uploads, count(DISTINCT file_name) AS n_names,
     count(*) FILTER (landed_at::DATE > batch_date) AS n_late,
     count(DISTINCT file_name) FILTER (n_texts > 1) AS n_rewritten, max(landed_at) AS last_landed_at
-FROM (SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS batch_date FROM daily_files)
+FROM (
+    SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS batch_date
+    FROM daily_files)
 LEFT JOIN (SELECT *, count(DISTINCT file_text) OVER (PARTITION BY batch_date, file_name) AS n_texts FROM daily_files)
     USING (batch_date)
 GROUP BY batch_date"""

@@ -53,7 +53,8 @@ def stream_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The null and repeated keys within each batch of the change stream."""
     warehouse = Warehouse.temporary(spark)
     violations = warehouse.table("key_violations")
-    monitors.track_key_violations(stream_table(spark, sf_dir, "daily_changes"), violations, warehouse.path("checkpoint"))
+    changes = stream_table(spark, sf_dir, "daily_changes")
+    monitors.track_key_violations(changes, warehouse.table("seen_lines"), violations, warehouse.path("checkpoint"))
     return monitors.read_key_violations(violations)
 
 

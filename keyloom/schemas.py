@@ -6,6 +6,10 @@ of full replacement rows keep current. File headers spell the key and the measur
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
+Schema = StructType | str
+
 KEY = "id"
 LABEL = "row_label"
 ROW_INDEX = "row_index"
@@ -27,6 +31,11 @@ CHANGE_ORDER = ("batch_date", "landed_at", "batch_id", "line_no")
 UPLOAD_ORDER = ("batch_date", "landed_at", "file_id")
 
 
+def as_struct(schema: Schema) -> StructType:
+    """A schema that may have been given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def typed(names: Iterable[str], data_type: str) -> str:
     """DDL for several columns of one type."""
     return ", ".join(f"{name} {data_type}" for name in names)

@@ -1,10 +1,12 @@
-"""Small metadata files on any file system that Hadoop can reach. Rows never pass through here."""
+"""Paths and small metadata files on any file system that Hadoop can reach."""
 
 import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.schemas import Schema
 from keyloom.session import java_class
 
 _HAS_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
@@ -49,6 +51,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
 
 
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+    """The rows of some Parquet files or folders. Without any, an empty table that the optimizer prunes away."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, hadoop_path = resolve(spark, path)

@@ -1,7 +1,10 @@
 """Where jobs keep what they could not load, so that nothing is lost without a trace."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.concurrency import alongside
 from keyloom.errors import TableNotFoundError
 from keyloom.storage.filesystem import join_path, list_names
 from keyloom.storage.table import StoredTable
@@ -28,6 +31,10 @@ class Quarantine:
         table.replace(rows)
         return table.read()
 
+    def keeping(self, kind: str, rows: DataFrame) -> AbstractContextManager[None]:
+        """Like ``keep``, while the block loads the other rows. It cannot commit them until these are safe."""
+        return alongside(self.spark, lambda: self._table(kind, self.run).replace(rows))
+
     def read(self, kind: str) -> DataFrame:
         """The rows of one kind from all runs."""
         tables = (self._table(kind, run) for run in list_names(self.spark, join_path(self.path, kind)))

@@ -16,9 +16,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from keyloom.concurrency import finish_side_steps
 from keyloom.errors import TableNotFoundError, WriteConflictError
 from keyloom.functions.sql import quote_all
-from keyloom.operators.columns import Names, as_names, require_columns, require_distinct
+from keyloom.operators.columns import Names, as_names, conform, require_columns, require_distinct
 from keyloom.operators.keys import KeyProfile, profile_key
 from keyloom.operators.upsert import upsert
 from keyloom.sizes import estimated_bytes, fits_broadcast
@@ -169,12 +170,13 @@ class StoredTable:
         if estimated_bytes(rows) <= self.small_table_bytes:
             paths = (self._write(upsert(rows, changes, key, newer_by=newer_by, validate=validate)),)
         else:
-            with materialized(changes) as fixed_changes:
+            with materialized(conform(changes, current.schema)) as fixed_changes:
                 paths = self._upsert_touched_files(rows, fixed_changes, key, newer_by, validate)
         self.commit(current.followed_by(paths=paths, notes={**current.notes, **(notes or {})}))
 
     def commit(self, version: Version) -> None:
         """Make written rows visible. This is the only step that changes what readers see."""
+        finish_side_steps()
         if not filesystem.create_text(self.spark, self._record_path(version.number), version.to_json()):
             raise WriteConflictError(f"another writer committed version {version.number} of {self} first")
         self._newest_seen = version
@@ -209,9 +211,7 @@ class StoredTable:
         return folder
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return filesystem.scan_parquet(self.spark, paths, schema)
 
     def _qualified(self, path: str) -> str:
         return filesystem.qualified(self.spark, path)

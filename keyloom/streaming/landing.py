@@ -1,16 +1,16 @@
 """Landing a stream of change rows in one folder per batch date, exactly once.
 
 A redelivery may come at any later time, so streaming deduplication would have to remember every line for
-ever. The landed rows are that memory already. An increment is checked against its own dates' folders only,
-which also makes a replay after a restart harmless, even if it had been written in part.
+ever. The landed rows are that memory already. An increment is checked against the landed rows of its own dates
+and batches, which also makes a replay after a restart harmless, even if it had been written in part.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyloom.operators.columns import nan_to_null
-from keyloom.sources.files import Schema
-from keyloom.storage.filesystem import exists, join_path
+from keyloom.schemas import Schema, as_struct
+from keyloom.storage.filesystem import exists, join_path, scan_parquet
+from keyloom.streaming.memory import same_batches
 from keyloom.streaming.runner import work_off
 
 LINE = ["batch_id", "line_no"]
@@ -20,26 +20,21 @@ def land_by_date(changes: DataFrame, path: str, checkpoint: str) -> None:
     """Add the waiting rows to ``<path>/batch_date=<date>``, dropping every line that was delivered before."""
 
     def apply(increment: DataFrame, _number: int) -> None:
-        fresh = _not_landed(increment, path)
-        nan_to_null(fresh).hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(path, "append")
+        with same_batches(_lines_of_same_dates(increment, path), increment) as landed:
+            fresh = nan_to_null(increment.dropDuplicates(LINE).join(landed, LINE, "anti"))
+            # A busy date is split among many tasks, and a few late rows make one file instead of one per task.
+            fresh.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(path, "append")
 
     work_off(changes, checkpoint, apply)
 
 
 def read_landed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Everything landed so far, in the schema's column order, with ``batch_date`` taken from the folders."""
-    nothing = spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path).select(nothing.columns) if exists(spark, path) else nothing
+    """Everything landed so far, with ``batch_date`` taken from the folders."""
+    return scan_parquet(spark, [path] if exists(spark, path) else [], schema).to(as_struct(schema))
 
 
-def _not_landed(increment: DataFrame, path: str) -> DataFrame:
+def _lines_of_same_dates(increment: DataFrame, path: str) -> DataFrame:
     spark = increment.sparkSession
-    lines = increment.dropDuplicates(LINE)
-    if not exists(spark, path):
-        return lines
-    dates, lowest, highest = increment.select(F.collect_set("batch_date"), F.min("batch_id"), F.max("batch_id")).first()
-    folders = [folder for day in dates if exists(spark, folder := join_path(path, f"batch_date={day}"))]
-    if not folders:
-        return lines
-    landed = spark.read.schema(increment.select(LINE).schema).parquet(*folders)
-    return lines.join(landed.where(F.col("batch_id").between(lowest, highest)), LINE, "anti")
+    dates = increment.select("batch_date").distinct().collect() if exists(spark, path) else []
+    folders = (join_path(path, f"batch_date={row.batch_date}") for row in dates)
+    return scan_parquet(spark, [folder for folder in folders if exists(spark, folder)], increment.select(LINE).schema)

@@ -1,8 +1,5 @@
 """Running reports on a stream of change rows, kept in tables that can be read at any time."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,20 +7,12 @@ from pyspark.sql.types import StructType
 from keyloom.errors import WriteConflictError
 from keyloom.operators.keys import violation
 from keyloom.schemas import KEY, typed
-from keyloom.session import default_settings
 from keyloom.storage.table import StoredTable
+from keyloom.streaming.memory import same_batches
 from keyloom.streaming.runner import work_off
 
 _COUNTS = ("n_rows", "n_existing", "n_new", "n_null_key", "n_late")
 
-# State that grows with the feed belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def count_by_date(changes: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Per ``batch_date``: all rows, those with a known, a new and a null key, and those that landed late.
@@ -54,39 +43,45 @@ def track_daily_counts(changes: DataFrame, known_keys: DataFrame, counts: Stored
     counts.create(StructType.fromDDL(f"batch_date date, {typed(_COUNTS, 'bigint')}"), "batch_date")
 
     def apply(increment: DataFrame, number: int) -> None:
-        added = counts.version().notes.get(checkpoint, -1)
-        if number < added:
-            raise WriteConflictError(f"{counts} is ahead of {checkpoint}; a new checkpoint needs a new table")
-        if number > added:
+        stream = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = counts.version().notes
+        if progress.get("stream", stream) != stream:
+            raise WriteConflictError(f"{counts} holds the sums of another stream; a new checkpoint needs a new table")
+        if number > progress.get("increment", -1):
             both = counts.read().unionByName(count_by_date(increment, known_keys))
             totals = both.groupBy("batch_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            counts.replace(totals, "batch_date", validate=False, notes={**counts.version().notes, checkpoint: number})
+            counts.replace(totals, "batch_date", validate=False, notes={"stream": stream, "increment": number})
 
     work_off(changes.select("batch_date", "landed_at", KEY), checkpoint, apply)
 
 
-def track_key_violations(changes: DataFrame, violations: StoredTable, checkpoint: str) -> None:
-    """Keep a table of the null and repeated keys within each batch, however far apart its rows arrive.
+def batch_key_violations(lines: DataFrame) -> DataFrame:
+    """The null and repeated keys within each batch, with ``n_lines`` and ``first_line``. Redeliveries count once."""
+    return (
+        lines.groupBy("batch_id", KEY)
+        .agg(F.expr("count(DISTINCT line_no) AS n_lines"), F.expr("min(DISTINCT line_no) AS first_line"))
+        .selectExpr("batch_id", KEY, f"{violation(KEY, 'n_lines')} AS violation", "n_lines", "first_line")
+        .where("violation IS NOT NULL")
+    )
+
+
+def track_key_violations(changes: DataFrame, seen: StoredTable, violations: StoredTable, checkpoint: str) -> None:
+    """Keep ``batch_key_violations`` current in a table, however far apart the rows of a batch arrive.
 
-    Nothing tells when a batch is complete, so the state holds a few numbers for every line ever seen.
+    Nothing tells when a batch is complete, so the keys of all lines must be remembered. They go to the table
+    ``seen`` at a few bytes each, not to a state store that would outgrow the executors. An increment recounts
+    only the batches that it has rows of, which makes replaying it harmless.
     """
-    groups = (
-        _distinct_within_tasks(changes.select("batch_id", "line_no", KEY))
-        .dropDuplicates(["batch_id", "line_no"])
-        .groupBy("batch_id", KEY)
-        .agg(F.expr("count(*) AS n_lines"), F.expr("min(line_no) AS first_line"))
-    )
-    flagged = groups.selectExpr(
-        "batch_id",
-        KEY,
-        f"{violation(KEY, 'n_lines')} AS violation",
-        "n_lines",
-        "first_line",
-        f"coalesce(string({KEY}), '') AS key_text",  # a primary key cannot be null
-    ).where("violation IS NOT NULL")
-    violations.create(flagged.schema, ("batch_id", "key_text"))
-    with default_settings(changes.sparkSession, _STATE_ON_DISK):
-        work_off(flagged, checkpoint, lambda updated, _number: violations.upsert(updated, validate=False), "update")
+    lines = changes.select("batch_id", "line_no", KEY)
+    seen.create(lines.schema)
+    violations.create(_keyed(batch_key_violations(seen.read())).schema, ("batch_id", "key_text"))
+
+    def apply(increment: DataFrame, _number: int) -> None:
+        with same_batches(seen.read(), increment) as earlier:
+            violations.upsert(_keyed(batch_key_violations(increment.union(earlier))), validate=False)
+        seen.append(increment)
+
+    work_off(lines, checkpoint, apply)
 
 
 def read_key_violations(violations: StoredTable) -> DataFrame:
@@ -94,11 +89,6 @@ def read_key_violations(violations: StoredTable) -> DataFrame:
     return violations.read().drop("key_text")
 
 
-def _distinct_within_tasks(rows: DataFrame) -> DataFrame:
-    """Thin out copies before they are shuffled, which streaming deduplication does not do by itself."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+def _keyed(violations: DataFrame) -> DataFrame:
+    """Add a stand-in for the key that is never null, and so can be part of a primary key."""
+    return violations.selectExpr("*", f"coalesce(string({KEY}), '') AS key_text")

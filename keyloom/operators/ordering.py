@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyloom.errors import SchemaError
 from keyloom.functions import seeded
 from keyloom.functions.sql import literal, quote, quote_all
+from keyloom.inspection import row_origin, task_count
 from keyloom.operators.columns import Names, as_names, require_columns, require_distinct, value_of
 from keyloom.operators.sketches import key_boundaries
 from keyloom.storage.scratch import materialize
@@ -27,11 +28,11 @@ _PART_FILE = re.compile(r"(?P<folder>.*)/part-(?P<partition>\d+)-[^/]*[-.]c(?P<c
 def sort_rows(rows: DataFrame, by: Names, ascending: Directions = True) -> DataFrame:
     """Sort on one or more columns, with one direction for all or one each. Null and NaN always come last.
 
-    Rows that tie are divided by the input partition they came from, so even a flood of identical rows is
-    spread over many tasks. Unlike a random salt, that number is the same when a lost task runs again.
+    Rows that tie are divided by where they came from, so even a flood of identical rows is spread over many tasks.
     """
-    keys = _sort_keys(rows, by, ascending)
-    return rows.selectExpr("*", "spark_partition_id() AS __origin").orderBy(*keys, "__origin").drop("__origin")
+    keys = [*_sort_keys(rows, by, ascending), "__origin"]
+    ranges = rows.selectExpr("*", f"{row_origin(rows)} AS __origin").repartitionByRange(task_count(rows), *keys)
+    return ranges.sortWithinPartitions(*keys).drop("__origin")
 
 
 def number_rows(rows: DataFrame, by: Names, ascending: Directions = True, name: str = "position") -> DataFrame:

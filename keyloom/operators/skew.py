@@ -9,12 +9,13 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from keyloom.functions.sql import call, is_in, quote, quote_all
+from keyloom.inspection import fits_broadcast, row_origin
 from keyloom.operators.columns import Names, as_names
 from keyloom.operators.sketches import hot_keys
 from keyloom.session import parallelism
-from keyloom.sizes import fits_broadcast
 
 SALT = "__salt"
 
@@ -71,11 +72,11 @@ def _hot_hashes(rows: DataFrame, key_hash: str) -> dict[int, int]:
 
 
 def _with_salt(rows: DataFrame, key_hash: str, split: Collection[int], copied: Collection[int]) -> DataFrame:
-    # The input partition is the salt. It separates even identical rows, and unlike a random number it is
-    # the same when a lost task runs again.
     salts = parallelism(rows.sparkSession)
+    content = quote_all(field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType)))
+    salt = f"pmod({call('hash', [row_origin(rows), *content])}, {salts})"
     own_salts = f"""CASE
-        WHEN {is_in(key_hash, sorted(split))} THEN array(spark_partition_id() % {salts})
+        WHEN {is_in(key_hash, sorted(split))} THEN array({salt})
         WHEN {is_in(key_hash, sorted(copied))} THEN sequence(0, {salts - 1})
         ELSE array(0) END"""
     return rows.withColumn(SALT, F.expr(own_salts)).withColumn(SALT, F.explode(SALT))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import TableNotFoundError
 from keyloom.functions import tokens
+from keyloom.inspection import task_count
 from keyloom.operators.skew import lookup
-from keyloom.session import parallelism
 from keyloom.sources import exports
 from keyloom.storage.filesystem import join_path, scan_parquet
 from keyloom.storage.quarantine import Quarantine
@@ -44,7 +44,7 @@ class InferredTables:
             materialized(_describe_tables(exports.infer_columns(records))) as tables,
         ):
             part_no = F.expr(f"record_no DIV {_RECORDS_PER_PART}")
-            parts = _typed_records(records, tables).repartition(parallelism(self.spark), "table_name", part_no)
+            parts = _typed_records(records, tables).repartition(task_count(files), "table_name", part_no)
             parts.sortWithinPartitions("table_name", "record_no").write.partitionBy("table_name").parquet(folder)
             self.catalog.replace(tables.drop("names", "types"), "file_id", validate=False, notes={_FOLDER: folder})
 

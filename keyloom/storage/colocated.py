@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.errors import SchemaError
 from keyloom.functions.sql import is_in, literal, quote
+from keyloom.inspection import estimated_bytes, fits_broadcast
 from keyloom.operators.columns import keep_columns
 from keyloom.operators.joins import inner_join
 from keyloom.operators.sketches import hot_keys
 from keyloom.operators.skew import HOT_ROWS, HOT_SHARE
-from keyloom.sizes import estimated_bytes, fits_broadcast
 from keyloom.storage.filesystem import join_path
 
 BUCKET_BYTES = 1024**3

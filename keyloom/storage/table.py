@@ -19,10 +19,10 @@ from pyspark.sql.types import StructField, StructType
 from keyloom.concurrency import finish_side_steps
 from keyloom.errors import TableNotFoundError, WriteConflictError
 from keyloom.functions.sql import quote_all
+from keyloom.inspection import estimated_bytes, fits_broadcast
 from keyloom.operators.columns import Names, as_names, conform, require_columns, require_distinct
 from keyloom.operators.keys import KeyProfile, profile_key
 from keyloom.operators.upsert import upsert
-from keyloom.sizes import estimated_bytes, fits_broadcast
 from keyloom.storage import filesystem
 from keyloom.storage.filesystem import join_path
 from keyloom.storage.scratch import materialized

@@ -46,6 +46,12 @@ def keep_columns(rows: DataFrame, names: Names | None = None) -> DataFrame:
     return rows.selectExpr(*(quote(name) for name in rows.columns if name in wanted))
 
 
+def move_to_front(rows: DataFrame, names: Names) -> DataFrame:
+    """Put the named columns first, in the order given."""
+    first = as_names(names)
+    return rows.selectExpr(*quote_all([*first, *(name for name in rows.columns if name not in first)]))
+
+
 def drop_matching(rows: DataFrame, pattern: str = LABEL_PATTERN) -> DataFrame:
     """Drop the columns whose name contains a match; by default the row labels left in re-saved CSV files."""
     return rows.selectExpr(*quote_all(name for name in rows.columns if not re.search(pattern, name)))

@@ -1,24 +1,16 @@
 """Inner joins of large tables, and what they would lose or multiply."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import SchemaError
 from keyloom.functions.sql import all_of, any_null, quote, quote_all
+from keyloom.inspection import fits_broadcast, task_count
 from keyloom.operators.columns import Names, as_names, require_columns, require_distinct
 from keyloom.operators.keys import violation
 from keyloom.operators.skew import SALT, salt_hot_keys
 
 
-class OneToOne(NamedTuple):
-    """A join's rows that can go into a keyed table, and the keys that cannot."""
-
-    rows: DataFrame
-    violations: DataFrame
-
-
 def inner_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,7 +46,7 @@ def inner_join(
 
     equals = "<=>" if nulls_match else "="
     conditions = [f"l.{quote(ours)} {equals} r.{quote(theirs)}" for ours, theirs in pairs]
-    if split_hot_keys:
+    if split_hot_keys and not (fits_broadcast(right) or fits_broadcast(left)):
         left, right = salt_hot_keys(left, right, left_key, right_key)
         if SALT in left.columns:
             conditions.append(f"l.{SALT} = r.{SALT}")
@@ -62,20 +54,35 @@ def inner_join(
     return joined.selectExpr(*(f"{source} AS {quote(name)}" for source, name in output.items()))
 
 
-def join_one_to_one(left: DataFrame, right: DataFrame, key: Names) -> OneToOne:
-    """Inner-join two tables and keep only the keys that are valid as the result's primary key.
+def join_in_key_order(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
+    """Inner-join two tables whose keys are unique and whose other columns differ, giving the rows in key order.
 
-    ``violations`` lists the null and repeated keys of the plain join with the ``n_rows`` they would have
-    had. Those rows are counted, never built, so a key that floods both sides costs nothing extra.
+    A join followed by a sort would shuffle every row twice. Here both tables are divided into the same key
+    ranges once, and the two rows of each key are merged where they meet.
     """
     key = as_names(key)
-    rows = inner_join(_sole_rows(left, key), _sole_rows(right, key), key, nulls_match=False, split_hot_keys=False)
-    violations = (
-        _count_sides(left, right, key)
-        .selectExpr(*quote_all(key), f"{violation(key, 'n_joined')} AS violation", "n_joined AS n_rows")
-        .where("n_rows > 0 AND violation IS NOT NULL")
+    values = [name for side in (left, right) for name in side.columns if name not in key]
+    require_distinct([*key, *values])
+    both = left.unionByName(right, allowMissingColumns=True)
+    return (
+        both.repartitionByRange(task_count(both), *quote_all(key))
+        .groupBy(*quote_all(key))
+        .agg(F.expr("count(*) AS __sides"), *(F.expr(f"max({name}) AS {name}") for name in quote_all(values)))
+        .where("__sides = 2")
+        .drop("__sides")
+        .sortWithinPartitions(*quote_all(key))
     )
-    return OneToOne(rows, violations)
+
+
+def unfit_keys(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
+    """The keys that are null or repeated on a side, with that ``violation`` and the ``n_rows`` a join gives them.
+
+    Those rows are counted, never built, so a key that floods both sides costs nothing extra.
+    """
+    key = as_names(key)
+    fault = violation(key, "greatest(n_left, n_right)")
+    counted = _count_sides(left, right, key).selectExpr(*quote_all(key), f"{fault} AS violation", "n_joined AS n_rows")
+    return counted.where("violation IS NOT NULL")
 
 
 def reconcile_join(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
@@ -99,14 +106,3 @@ def _count_sides(left: DataFrame, right: DataFrame, key: tuple[str, ...]) -> Dat
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         .selectExpr("*", "n_left * n_right AS n_joined")
     )
-
-
-def _sole_rows(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The rows whose key occurs once. They stay partitioned by key, so joining them needs no more shuffle."""
-    values = (F.expr(f"first({quote(name)}) AS {quote(name)}") for name in rows.columns if name not in key)
-    return (
-        rows.groupBy(*quote_all(key))
-        .agg(F.expr("count(*) AS __copies"), *values)
-        .where("__copies = 1")
-        .drop("__copies")
-    )

@@ -34,10 +34,8 @@ def salt_hot_keys(
     """Prepare two tables for an equi-join. If they come back with a ``SALT`` column, join on that too.
 
     Rows of a hot key are dealt out over many salts and the other side's rows of that key are copied to each,
-    so every pair still meets exactly once. Nothing is done when Spark will broadcast a side anyway.
+    so every pair still meets exactly once.
     """
-    if fits_broadcast(right) or fits_broadcast(left):
-        return left, right
     key_types = left.select(*quote_all(left_key)).union(right.select(*quote_all(right_key))).dtypes
     left_hash, right_hash = _key_hash(left_key, key_types), _key_hash(right_key, key_types)
     left_hot = _hot_hashes(left, left_hash)
@@ -55,7 +53,8 @@ def salt_hot_keys(
 def lookup(rows: DataFrame, table: DataFrame, key: Names, how: str = "inner") -> DataFrame:
     """Join possibly skewed rows to a table with one row per key: ``inner``, ``left``, ``semi`` or ``anti``."""
     key = as_names(key)
-    rows, table = salt_hot_keys(rows, table, key, key, right_is_unique=True)
+    if not fits_broadcast(table):
+        rows, table = salt_hot_keys(rows, table, key, key, right_is_unique=True)
     if SALT not in rows.columns:
         return rows.join(table, list(key), how)
     return rows.join(table, [*key, SALT], how).drop(SALT)

@@ -8,9 +8,10 @@ from keyloom.plans.inferred_tables import UNSUPPORTED_FILES, InferredTables
 from keyloom.plans.initial_load import MALFORMED_LINES
 from keyloom.queries import sql_parts as sql
 from keyloom.queries.inputs import read_table
-from keyloom.schemas import KEY, LEFT_MEASURES, LEFT_PREFIX, NUMBERED_MEASURES, RIGHT_PREFIX
+from keyloom.schemas import KEY, LEFT_MEASURES, LEFT_PREFIX, RIGHT_PREFIX
 from keyloom.sources import exports, extracts, fixed_width
 from keyloom.sources.uploads import validate_uploads
+from keyloom.storage.scratch import materialize
 from keyloom.storage.warehouse import Warehouse
 
 
@@ -50,15 +51,10 @@ def load_inferred_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_labelled_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The well-formed lines of both CSV extracts, typed, with the row label kept apart from the data."""
     lines = read_table(spark, sf_dir, "base_csv_lines")
-    left, right = extracts.lines_of(lines, LEFT_PREFIX), extracts.lines_of(lines, RIGHT_PREFIX)
-    columns = (KEY, *NUMBERED_MEASURES)
-    malformed = extracts.malformed_lines(left.union(right), len(columns))
+    parsed = extracts.parse_sides(extracts.lines_of(lines, LEFT_PREFIX), extracts.lines_of(lines, RIGHT_PREFIX))
+    rows, malformed = extracts.screen_lines(parsed)
     Warehouse.temporary(spark).quarantine.keep(MALFORMED_LINES, malformed)
-    return (
-        extracts.parse_extract(left, columns)
-        .selectExpr("'left' AS side", "*")
-        .union(extracts.parse_extract(right, columns).selectExpr("'right' AS side", "*"))
-    )
+    return rows
 
 
 CSV_LABELLED_SCAN_SQL = f"WITH {sql.EXTRACT_LINES} SELECT * FROM good"
@@ -66,7 +62,7 @@ CSV_LABELLED_SCAN_SQL = f"WITH {sql.EXTRACT_LINES} SELECT * FROM good"
 
 def csv_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The extract lines that cannot be loaded, with place and reason, as read back from the quarantine."""
-    malformed = extracts.malformed_lines(read_table(spark, sf_dir, "base_csv_lines"), 1 + len(LEFT_MEASURES))
+    malformed = extracts.malformed_lines(read_table(spark, sf_dir, "base_csv_lines"))
     return Warehouse.temporary(spark).quarantine.keep(MALFORMED_LINES, malformed)
 
 
@@ -104,7 +100,8 @@ SELECT file_id, 'all_lines', * EXCLUDE (file_id) FROM ({sql.fixed_width_columns(
 def fixed_width_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed data lines of the fixed-width files, each file cut as its first 100 lines suggest."""
     lines = read_table(spark, sf_dir, "fixed_width_lines")
-    return fixed_width.parse_fixed_width(lines, fixed_width.infer_layouts(lines), (KEY, *LEFT_MEASURES), ["tag"])
+    layouts = materialize(fixed_width.infer_layouts(lines))
+    return fixed_width.parse_fixed_width(lines, layouts, (KEY, *LEFT_MEASURES), ["tag"])
 
 
 FIXED_WIDTH_SCAN_SQL = f"WITH {sql.FIXED_WIDTH_ROWS} SELECT * FROM typed"

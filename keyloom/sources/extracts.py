@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from keyloom.functions import tokens
 from keyloom.functions.sql import literal, quote
-from keyloom.schemas import LABEL
+from keyloom.operators.changes import Screened
+from keyloom.schemas import KEY, LABEL, NUMBERED_MEASURES
+
+N_COLUMNS = 1 + len(NUMBERED_MEASURES)
 
 _IS_DATA = "line_no != 0 AND line_text != ''"
 _VALUE = tokens.or_missing(tokens.INTEGER)
@@ -21,25 +24,40 @@ def lines_of(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.where(f"startswith(file_name, {literal(prefix)})")
 
 
-def parse_extract(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The well-formed lines as ``row_label`` and the given bigint columns.
+def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every data line as ``row_label``, the given bigint columns, and ``malformed``.
 
-    A line is well formed if it has a label of any text and then one integer or missing token per column.
-    A label that is no integer becomes null.
+    A line is well formed if it has a label of any text and then one integer or missing token per column;
+    a label that is no integer becomes null. For any other line, ``malformed`` holds the input row.
     """
     values = (
         f"try_cast({tokens.null_if_missing(f'get(fields, {number})')} AS BIGINT) AS {quote(name)}"
         for number, name in enumerate(columns, start=1)
     )
+    malformed = f"IF({_is_well_formed(len(columns))}, NULL, struct(file_id, line_no, line_text)) AS malformed"
     return (
-        lines.where(f"{_IS_DATA} AND {_is_well_formed(len(columns))}")
-        .selectExpr("split(line_text, ',') AS fields")
-        .selectExpr(f"{tokens.parse_integer('get(fields, 0)')} AS {LABEL}", *values)
+        lines.where(_IS_DATA)
+        .selectExpr("split(line_text, ',') AS fields", malformed)
+        .selectExpr(f"{tokens.parse_integer('get(fields, 0)')} AS {LABEL}", *values, "malformed")
+    )
+
+
+def parse_sides(left_lines: DataFrame, right_lines: DataFrame) -> DataFrame:
+    """The lines of both extracts as one table: ``side``, then ``parse_lines`` with the measures numbered."""
+    left, right = (parse_lines(lines, (KEY, *NUMBERED_MEASURES)) for lines in (left_lines, right_lines))
+    return left.selectExpr("'left' AS side", "*").union(right.selectExpr("'right' AS side", "*"))
+
+
+def screen_lines(parsed: DataFrame, n_columns: int = N_COLUMNS) -> Screened:
+    """Divide parsed lines into the typed rows and the report of ``malformed_lines``."""
+    return Screened(
+        accepted=parsed.where("malformed IS NULL").drop("malformed"),
+        rejected=malformed_lines(parsed.where("malformed IS NOT NULL").select("malformed.*"), n_columns),
     )
 
 
-def malformed_lines(lines: DataFrame, n_columns: int) -> DataFrame:
-    """The data lines that ``parse_extract`` leaves out, with what a sender needs to repair them.
+def malformed_lines(lines: DataFrame, n_columns: int = N_COLUMNS) -> DataFrame:
+    """The data lines that are not well formed, with what a sender needs to repair them.
 
     ``reason`` is ``field_count`` or ``bad_value``; for the latter, ``bad_field`` is the first field at fault,
     the label being field 0.

@@ -8,8 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from keyloom.errors import SchemaError
-from keyloom.operators.joins import inner_join, join_one_to_one
+from keyloom.operators.joins import inner_join, join_in_key_order, unfit_keys
 from keyloom.operators.skew import lookup
+from keyloom.plans.initial_load import KEY_VIOLATIONS, load_extracts
 from keyloom.storage.colocated import read_colocated, store_colocated
 from tests.support import AS_IF_LARGE, FEW_EXAMPLES, assert_rows, frame, partition_sizes, plan_of, settings
 
@@ -63,12 +64,23 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how, first_key):
         assert_rows(lookup(rows, table, "k", how), rows.join(table, "k", how))
 
 
-def test_a_key_that_floods_both_sides_is_counted_without_being_multiplied(spark):
+def test_a_key_that_floods_both_sides_is_counted_without_being_multiplied(spark, warehouse):
     left = flooded(spark, n_rows=2_000_000).union(frame(spark, "k bigint, v bigint", [(None, 1), (-1, 1), (-1, 2)]))
     right = flooded(spark, n_rows=2_000_000).union(frame(spark, "k bigint, v bigint", [(None, 1)]))
-    rows, violations = join_one_to_one(left, right, "k")
-    assert rows.columns == ["k", "v_x", "v_y"] and rows.count() == 999_999
-    assert_rows(violations, [(7, "repeated_key", 1_000_001**2), (None, "null_key", 1)])
+    violations = [(7, "repeated_key", 1_000_001**2), (None, "null_key", 1)]
+    assert_rows(unfit_keys(left, right, "k"), [*violations, (-1, "repeated_key", 0)])
+    table = warehouse.table("joined")
+    load_extracts(left, right.toDF("k", "w"), table, warehouse.quarantine, "k")
+    assert table.schema.names == ["k", "v", "w"] and table.read().count() == 999_999
+    assert_rows(warehouse.quarantine.read(KEY_VIOLATIONS), violations)
+
+
+def test_a_join_in_key_order_shuffles_once(spark):
+    left = spark.range(900).selectExpr("900 - id AS k", "nullif(id, 5) AS v")
+    right = spark.range(100, 1000).selectExpr("id AS k", "string(id) AS w")
+    joined = join_in_key_order(left, right, "k")
+    assert plan_of(joined).count("Exchange") == 1
+    assert joined.collect() == left.join(right, "k").orderBy("k").collect()
 
 
 def colocate(warehouse, rows):

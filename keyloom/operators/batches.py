@@ -1,6 +1,6 @@
 """Change batches that succeed or fail as a whole, like one database statement each.
 
-Whether a batch fails depends only on its own rows. All batches are therefore judged at once, and applying
+Whether a batch fails depends only on its own rows. All batches are therefore checked at once, and applying
 them one after another comes down to one comparison of arrival times per key.
 """
 
@@ -19,7 +19,7 @@ APPLIED = "applied"
 ARRIVAL_ORDER = ("arrived_at", "batch_id")
 
 
-def judge_batches(changes: DataFrame, key: Names, columns: Sequence[str], target: StructType) -> DataFrame:
+def check_batches(changes: DataFrame, key: Names, columns: Sequence[str], target: StructType) -> DataFrame:
     """One row per ``batch_id``: its ``status``, its earliest landing time ``arrived_at`` and its ``n_keys``.
 
     The status is the first fault among ``null_key``, ``out_of_range`` and ``conflicting_key`` (one key with
@@ -51,24 +51,24 @@ def judge_batches(changes: DataFrame, key: Names, columns: Sequence[str], target
     )
 
 
-def applied_rows(changes: DataFrame, verdicts: DataFrame) -> DataFrame:
+def applied_rows(changes: DataFrame, statuses: DataFrame) -> DataFrame:
     """The rows of the batches without a fault, each with its batch's ``arrived_at``."""
-    return lookup(changes, verdicts.where(f"status = '{APPLIED}'").select(*ARRIVAL_ORDER), "batch_id")
+    return lookup(changes, statuses.where(f"status = '{APPLIED}'").select(*ARRIVAL_ORDER), "batch_id")
 
 
-def refused_rows(changes: DataFrame, verdicts: DataFrame) -> DataFrame:
+def refused_rows(changes: DataFrame, statuses: DataFrame) -> DataFrame:
     """The rows of the batches with a fault, each with that fault as its ``reason``."""
-    refused = verdicts.where(f"status != '{APPLIED}'").selectExpr("batch_id", "status AS reason")
+    refused = statuses.where(f"status != '{APPLIED}'").selectExpr("batch_id", "status AS reason")
     return lookup(changes, refused, "batch_id")
 
 
-def run_log(changes: DataFrame, verdicts: DataFrame, target: DataFrame, key: Names) -> DataFrame:
+def run_log(changes: DataFrame, statuses: DataFrame, target: DataFrame, key: Names) -> DataFrame:
     """Per batch: ``status``, distinct lines, and the keys it inserts and replaces when applied in turn.
 
     A key that the target lacks is inserted by the first applied batch that has it; all later ones replace it.
     """
     key = as_names(key)
-    touches = applied_rows(changes.select("batch_id", *quote_all(key)), verdicts)
+    touches = applied_rows(changes.select("batch_id", *quote_all(key)), statuses)
     inserts = (
         touches.groupBy(*quote_all(key))
         .agg(F.min_by("batch_id", F.struct(*ARRIVAL_ORDER)).alias("batch_id"))
@@ -78,7 +78,7 @@ def run_log(changes: DataFrame, verdicts: DataFrame, target: DataFrame, key: Nam
     )
     lines = changes.groupBy("batch_id").agg(F.expr("count(DISTINCT line_no) AS n_rows"))
     return (
-        verdicts.join(lines, "batch_id")
+        statuses.join(lines, "batch_id")
         .join(inserts, "batch_id", "left")
         .selectExpr(
             "batch_id",

@@ -72,9 +72,9 @@ def apply_strict_batches(
 ) -> None:
     """Upsert batches in the order they arrived, each all or nothing: one bad key or value refuses its batch."""
     key = require_key(target)
-    with materialized(batches.judge_batches(changes, key, columns, target.schema)) as verdicts:
-        rows = batches.applied_rows(keep_columns(changes, ("batch_id", *key, *columns)), verdicts)
-        with quarantine.keeping(REFUSED_BATCHES, batches.refused_rows(changes, verdicts)):
+    with materialized(batches.check_batches(changes, key, columns, target.schema)) as statuses:
+        rows = batches.applied_rows(keep_columns(changes, ("batch_id", *key, *columns)), statuses)
+        with quarantine.keeping(REFUSED_BATCHES, batches.refused_rows(changes, statuses)):
             upsert_newest(target, latest_per_key(rows, key, batches.ARRIVAL_ORDER), batches.ARRIVAL_ORDER)
 
 
@@ -82,8 +82,8 @@ def write_run_log(
     changes: DataFrame, table: DataFrame, log: Target, key: Names = KEY, columns: Sequence[str] = MEASURES
 ) -> None:
     """Store for each batch whether ``apply_strict_batches`` applies it to a table, and what it changes there."""
-    with materialized(batches.judge_batches(changes, key, columns, table.schema)) as verdicts:
-        log.replace(batches.run_log(changes, verdicts, table, key), "batch_id", validate=False)
+    with materialized(batches.check_batches(changes, key, columns, table.schema)) as statuses:
+        log.replace(batches.run_log(changes, statuses, table, key), "batch_id", validate=False)
 
 
 def apply_fixed_width(lines: DataFrame, target: Target, quarantine: Quarantine, columns: Sequence[str]) -> None:

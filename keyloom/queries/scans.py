@@ -77,7 +77,7 @@ def daily_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validate_uploads(read_table(spark, sf_dir, "daily_files"))
 
 
-DAILY_FILE_VALIDATION_SQL = f"WITH {sql.UPLOADS} SELECT file_id, batch_date, status, n_rows FROM verdicts"
+DAILY_FILE_VALIDATION_SQL = f"WITH {sql.UPLOADS} SELECT file_id, batch_date, status, n_rows FROM statuses"
 
 
 def fixed_width_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,3 +105,17 @@ def fixed_width_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 FIXED_WIDTH_SCAN_SQL = f"WITH {sql.FIXED_WIDTH_ROWS} SELECT * FROM typed"
+
+
+def fixed_width_lost_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that ``fixed_width_scan`` silently cuts, because they outgrow their file's first 100 lines."""
+    lines = read_table(spark, sf_dir, "fixed_width_lines")
+    beyond_sample = lines.where(f"line_no >= {fixed_width.SAMPLE_LINES}")
+    return fixed_width.lines_losing_text(beyond_sample, materialize(fixed_width.infer_layouts(lines)))
+
+
+FIXED_WIDTH_LOST_TEXT_SQL = f"""WITH {sql.FIXED_WIDTH_ROWS},
+characters AS (SELECT *, unnest(range(length(line_text))) AS place FROM fixed_width_lines WHERE line_no > 0)
+SELECT file_id, line_no, count(*)::INT AS n_lost, line_text
+FROM characters ANTI JOIN (SELECT *, unnest(range(span_start, span_end)) AS place FROM layout) USING (file_id, place)
+WHERE substring(line_text, place + 1, 1) NOT IN (' ', chr(9)) GROUP BY file_id, line_no, line_text"""

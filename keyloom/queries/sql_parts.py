@@ -99,7 +99,7 @@ cells AS (
     FROM (SELECT file_id, header, string_split(unnest(lines[2:]), ',') AS fields FROM files)),
 numbers AS (
     SELECT DISTINCT file_id, {integer("id")} AS id, {each("try_cast({m} AS DECIMAL(38, 22)) AS {m}")} FROM cells),
-verdicts AS (
+statuses AS (
     SELECT file_id, batch_date, landed_at, greatest(len(lines) - 1, 0) AS n_rows,
         CASE WHEN header IS NULL
                 OR {each("len([name FOR name IN header IF name = upper('{m}')]) != 1", ("id", *MEASURES), " OR ")}
@@ -119,7 +119,7 @@ def upload_winners(condition: str = "true") -> str:
     return f"""{UPLOADS},
 winners AS (
     SELECT id, batch_date, {each("round({m})::BIGINT AS {m}")}
-    FROM numbers JOIN verdicts USING (file_id) WHERE status = 'accepted' AND {condition}
+    FROM numbers JOIN statuses USING (file_id) WHERE status = 'accepted' AND {condition}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_date DESC, landed_at DESC, file_id DESC) = 1)"""
 
 

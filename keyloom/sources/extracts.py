@@ -1,6 +1,6 @@
 """Base extracts: very large CSV files of integers behind an unnamed row label, read line by line.
 
-The input has ``file_id``, ``line_no`` (0 is the header) and ``line_text``. Every line is judged on its own,
+The input has ``file_id``, ``line_no`` (0 is the header) and ``line_text``. Every line is checked on its own,
 so nothing is shuffled and the size of a file does not matter.
 """
 

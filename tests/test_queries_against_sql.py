@@ -34,6 +34,7 @@ EXPECTED = {
     scans.csv_labelled_scan: scans.CSV_LABELLED_SCAN_SQL,
     scans.daily_file_validation: scans.DAILY_FILE_VALIDATION_SQL,
     scans.fixed_width_layout: scans.FIXED_WIDTH_LAYOUT_SQL,
+    scans.fixed_width_lost_text: scans.FIXED_WIDTH_LOST_TEXT_SQL,
     scans.fixed_width_scan: scans.FIXED_WIDTH_SCAN_SQL,
     shaping.dense_row_number: shaping.DENSE_ROW_NUMBER_SQL,
     shaping.keep_columns: shaping.KEEP_COLUMNS_SQL,

@@ -11,8 +11,8 @@ from keyloom.errors import KeyloomError
 from keyloom.operators.columns import drop_matching
 from keyloom.operators.joins import inner_join
 from keyloom.operators.ordering import preview, sort_rows
-from keyloom.plans import daily_load, generate, initial_load
-from keyloom.schemas import KEY, MEASURES
+from keyloom.plans import changes, daily_load, generate, initial_load
+from keyloom.schemas import CHANGES_SCHEMA, KEY, MEASURES
 from keyloom.session import build_session
 from keyloom.sinks.publish import DatasetStore
 from keyloom.sources.exports import FORMATS
@@ -25,8 +25,8 @@ from keyloom.storage.jdbc import Database
 from keyloom.storage.quarantine import Quarantine
 from keyloom.storage.table import StoredTable
 from keyloom.storage.target import Target
-from keyloom.streaming.ingest import ingest_uploads
-from keyloom.streaming.runner import upload_stream
+from keyloom.streaming.ingest import ingest_changes, ingest_uploads
+from keyloom.streaming.runner import parquet_stream, upload_stream
 
 Options = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -72,6 +72,26 @@ def run_daily_flow(spark: SparkSession, options: Options) -> None:
     daily_load.generate_and_load_day(options.date, options.seed, store, target, options.rows, options.key_space)
 
 
+def run_apply_changes(spark: SparkSession, options: Options) -> None:
+    """Upsert a Parquet feed of change rows, the newest change of each key winning."""
+    apply = changes.apply_strict_batches if options.strict else changes.apply_changes
+    feed = spark.read.parquet(options.changes)
+    apply(feed, _target(spark, options), Quarantine(spark, options.quarantine), options.columns)
+
+
+def run_ingest_changes(spark: SparkSession, options: Options) -> None:
+    """Upsert the Parquet files of change rows that arrived since the last run."""
+    feed = parquet_stream(spark, options.changes, CHANGES_SCHEMA)
+    ingest_changes(feed, _target(spark, options), Quarantine(spark, options.quarantine), options.checkpoint)
+
+
+def run_rebuild(spark: SparkSession, options: Options) -> None:
+    """Rebuild the table from two Parquet extracts and the whole feed of change rows."""
+    left, right = initial_load.with_row_index(spark.read.parquet(options.left), spark.read.parquet(options.right))
+    feed = spark.read.parquet(options.changes)
+    initial_load.rebuild(left, right, feed, _target(spark, options), Quarantine(spark, options.quarantine))
+
+
 def run_publish(spark: SparkSession, options: Options) -> None:
     """Publish a delimited or fixed-width file as a named CSV dataset."""
     _store(spark, options).publish(_read(spark, options.source, options), options.name)
@@ -132,11 +152,16 @@ def build_parser() -> Parser:
     job.add_argument("--first", type=datetime.date.fromisoformat, help="first date (default: the earliest)")
     job.add_argument("--last", type=datetime.date.fromisoformat, help="last date (default: the latest)")
 
-    job = command(run_ingest, _upload_options, _target_options, _quarantine_option)
-    job.add_argument("--checkpoint", required=True, help="shared folder that keeps the progress")
-
+    command(run_ingest, _upload_options, _target_options, _quarantine_option, _checkpoint_option)
     command(run_daily_flow, _store_options, _date_option, _batch_options, _target_options)
 
+    job = command(run_apply_changes, _changes_option, _target_options, _quarantine_option)
+    job.add_argument("--columns", nargs="+", default=MEASURES, help="the columns to change")
+    job.add_argument("--strict", action="store_true", help="apply whole batches in arrival order instead")
+
+    command(run_ingest_changes, _changes_option, _target_options, _quarantine_option, _checkpoint_option)
+    command(run_rebuild, _side_options, _changes_option, _target_options, _quarantine_option)
+
     job = command(run_publish, _source_option, _file_options, _store_options)
     job.add_argument("--name", required=True, help="name of the dataset")
 
@@ -225,6 +250,14 @@ def _quarantine_option(job: Parser) -> None:
     job.add_argument("--quarantine", required=True, help="folder for what cannot be loaded")
 
 
+def _changes_option(job: Parser) -> None:
+    job.add_argument("--changes", required=True, help="Parquet file or folder of change rows")
+
+
+def _checkpoint_option(job: Parser) -> None:
+    job.add_argument("--checkpoint", required=True, help="shared folder that keeps the progress")
+
+
 def _date_option(job: Parser) -> None:
     job.add_argument("--date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="default: today")
 

@@ -8,6 +8,8 @@ from keyloom.session import parallelism
 
 _INPUT_BYTES_PER_TASK = 16 * 1024**2
 
+# Sources that give their rows in a fixed order.
+_ORDERED_SOURCE = re.compile(r"FileScan |Range \(")
 # Plan steps after which a task that runs again may get the same rows in another order.
 _REORDERING = re.compile(r"\bExchange|JDBCRelation|ExistingRDD|InMemoryTableScan")
 
@@ -40,5 +42,5 @@ def row_origin(rows: DataFrame) -> str:
     partition is certain. A random number would lose or double rows when an executor is lost.
     """
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    in_fixed_order = "FileScan" in plan and not _REORDERING.search(plan)
+    in_fixed_order = _ORDERED_SOURCE.search(plan) and not _REORDERING.search(plan)
     return "monotonically_increasing_id()" if in_fixed_order else "spark_partition_id()"

@@ -22,6 +22,8 @@ SALT = "__salt"
 # A key is salted if it holds this share of its table and this many rows. The share bounds how many can be.
 HOT_SHARE = 0.002
 HOT_ROWS = 10_000
+# Salts reach tasks by hash, so a handful of them would fall unevenly.
+_FEWEST_SALTS = 256
 
 
 def salt_hot_keys(
@@ -71,7 +73,7 @@ def _hot_hashes(rows: DataFrame, key_hash: str) -> dict[int, int]:
 
 
 def _with_salt(rows: DataFrame, key_hash: str, split: Collection[int], copied: Collection[int]) -> DataFrame:
-    salts = parallelism(rows.sparkSession)
+    salts = max(parallelism(rows.sparkSession), _FEWEST_SALTS)
     content = quote_all(field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType)))
     salt = f"pmod({call('hash', [row_origin(rows), *content])}, {salts})"
     own_salts = f"""CASE

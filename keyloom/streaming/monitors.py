@@ -9,7 +9,7 @@ from keyloom.operators.keys import violation
 from keyloom.schemas import KEY, typed
 from keyloom.storage.table import StoredTable
 from keyloom.streaming.memory import same_batches
-from keyloom.streaming.runner import work_off
+from keyloom.streaming.runner import stream_id, work_off
 
 _COUNTS = ("n_rows", "n_existing", "n_new", "n_null_key", "n_late")
 
@@ -43,8 +43,7 @@ def track_daily_counts(changes: DataFrame, known_keys: DataFrame, counts: Stored
     counts.create(StructType.fromDDL(f"batch_date date, {typed(_COUNTS, 'bigint')}"), "batch_date")
 
     def apply(increment: DataFrame, number: int) -> None:
-        stream = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        progress = counts.version().notes
+        stream, progress = stream_id(increment), counts.version().notes
         if progress.get("stream", stream) != stream:
             raise WriteConflictError(f"{counts} holds the sums of another stream; a new checkpoint needs a new table")
         if number > progress.get("increment", -1):

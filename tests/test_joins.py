@@ -56,6 +56,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot, hot_side):
         assert max(partition_sizes(plain)) > 30_000 > 2 * max(partition_sizes(salted))
 
 
+def test_a_hot_key_that_an_earlier_shuffle_gathered_is_spread_again(spark):
+    gathered = spark.range(60_000).selectExpr("IF(id % 2 = 0, 7, id) AS k", "id AS v").repartition(8, "k")
+    with settings(spark, AS_IF_LARGE):
+        assert max(partition_sizes(inner_join(gathered, spark.range(30_000).toDF("k"), "k"))) < 15_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("first_key", [0, 100])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how, first_key):

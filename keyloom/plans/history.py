@@ -45,16 +45,16 @@ class DailyHistory:
         finished = self.finished_dates()
         next_day = finished[-1] + datetime.timedelta(days=1) if finished else None
         waiting = dated_between(changes, next_day, None).select("batch_date").distinct()
-        pending = sorted(row.batch_date for row in waiting.collect())
+        pending = sorted(row.batch_date for row in waiting.collect())  # one row per calendar day
         for start in range(0, len(pending), days_per_commit):
             dates = pending[start : start + days_per_commit]
             finished += dates
             newest, rejected = net_changes(
                 dated_between(changes, dates[0], dates[-1]), (*self.key, "batch_date"), self.days.schema, _WITHIN_DAY
             )
-            quarantine.for_run(dates[0]).keep(REJECTED_CHANGES, rejected)
-            rows = conform(newest.drop(*_WITHIN_DAY), self.days.schema).sortWithinPartitions("batch_date")
-            self.days.append(rows, {_FINISHED: [day.isoformat() for day in finished]})
+            rows = conform(newest, self.days.schema).sortWithinPartitions("batch_date")
+            with quarantine.for_run(dates[0]).keeping(REJECTED_CHANGES, rejected):
+                self.days.append(rows, {_FINISHED: [day.isoformat() for day in finished]})
 
     def as_of(self, day: datetime.date) -> DataFrame:
         """The whole table after the changes of that day."""

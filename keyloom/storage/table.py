@@ -184,6 +184,7 @@ class StoredTable:
     def _upsert_touched_files(
         self, rows: DataFrame, changes: DataFrame, key: tuple[str, ...], newer_by: Sequence[str], validate: bool
     ) -> tuple[str, ...]:
+        """The paths of the next version. Only file names are collected, as Spark's own listing does."""
         changed_keys = changes.select(*quote_all(key))
         located = rows.selectExpr(*quote_all(key), "_metadata.file_path AS __file")
         holding = located.join(changed_keys, list(key), "semi").select("__file").distinct()

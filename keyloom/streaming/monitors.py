@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyloom.concurrency import alongside
 from keyloom.errors import WriteConflictError
 from keyloom.operators.keys import violation
 from keyloom.schemas import KEY, typed
@@ -76,9 +77,9 @@ def track_key_violations(changes: DataFrame, seen: StoredTable, violations: Stor
     violations.create(_keyed(batch_key_violations(seen.read())).schema, ("batch_id", "key_text"))
 
     def apply(increment: DataFrame, _number: int) -> None:
-        with same_batches(seen.read(), increment) as earlier:
+        remembering = alongside(seen.spark, lambda: seen.append(increment))
+        with same_batches(seen.read(), increment) as earlier, remembering:
             violations.upsert(_keyed(batch_key_violations(increment.union(earlier))), validate=False)
-        seen.append(increment)
 
     work_off(lines, checkpoint, apply)
 

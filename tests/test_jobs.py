@@ -10,6 +10,7 @@ from keyloom.plans import daily_load, initial_load
 from keyloom.plans.history import DailyHistory
 from keyloom.plans.inferred_tables import UNSUPPORTED_FILES, InferredTables
 from keyloom.queries import sql_parts as sql
+from keyloom.queries.drills import PlannedStop
 from keyloom.queries.inputs import live_table, read_table
 from keyloom.queries.upserts import DAILY_TABLE_VERSIONS_SQL, UPSERT_LATEST_WINS_SQL
 from keyloom.schemas import EXPORTS_SCHEMA, FIXED_WIDTH_LINES_SCHEMA, UPLOADS_SCHEMA
@@ -26,15 +27,11 @@ SELECT batch_id, line_no, IF(id IS NULL, 'null_key', 'out_of_range') AS reason
 FROM changes WHERE id IS NULL OR {sql.too_large()}"""
 
 
-class Stopped(Exception):
-    """Stands for the job being killed."""
-
-
 def stopping_at(table, version_number):
     class Stopping(StoredTable):
         def commit(self, version):
             if version.number == version_number:
-                raise Stopped
+                raise PlannedStop
             super().commit(version)
 
     return Stopping(table.spark, table.path)
@@ -84,7 +81,7 @@ def test_rerunning_the_generated_day_changes_nothing(spark, warehouse, awkward_d
 
 def test_a_stopped_upsert_shows_nothing_and_one_retry_finishes_it(spark, warehouse, awkward_dir):
     table, changes = live_table(warehouse, awkward_dir), read_table(spark, awkward_dir, "daily_changes")
-    with pytest.raises(Stopped):
+    with pytest.raises(PlannedStop):
         jobs.apply_changes(changes, stopping_at(table, 2), warehouse.quarantine)
     assert_matches_sql(table.read(), awkward_dir, "FROM keyed_numbers")
     jobs.apply_changes(changes, table, warehouse.quarantine)
@@ -122,7 +119,7 @@ def test_fixed_width_files_without_a_column_and_lines_without_a_key_are_kept(spa
 def test_a_history_resumes_after_its_last_finished_date(spark, warehouse, awkward_dir):
     base, changes = read_table(spark, awkward_dir, "keyed_numbers"), read_table(spark, awkward_dir, "daily_changes")
     days = warehouse.table("history")
-    with pytest.raises(Stopped):
+    with pytest.raises(PlannedStop):
         DailyHistory(base, stopping_at(days, 3)).advance(changes, warehouse.quarantine, days_per_commit=2)
 
     history = DailyHistory(base, days)

@@ -2,10 +2,11 @@
 
 import pytest
 
-from keyloom.queries import joins, loads, outputs, reports, scans, shaping, streams, upserts
+from keyloom.queries import drills, joins, loads, outputs, reports, scans, shaping, streams, upserts
 from tests.support import assert_matches_sql
 
 EXPECTED = {
+    drills.daily_load_restart: drills.DAILY_LOAD_RESTART_SQL,
     joins.colocated_key_join: joins.COLOCATED_KEY_JOIN_SQL,
     joins.composite_key_violations: joins.COMPOSITE_KEY_VIOLATIONS_SQL,
     joins.declare_primary_key: joins.DECLARE_PRIMARY_KEY_SQL,

@@ -27,13 +27,18 @@ def integer(text: str) -> str:
     return f"CASE WHEN {is_integer(text)} THEN try_cast({text} AS BIGINT) END"
 
 
+def without_nan(name: str) -> str:
+    """A column with NaN as null. DuckDB would optimize ``isnan`` away by Parquet statistics, which ignore NaN."""
+    return f"CASE WHEN {name}::VARCHAR NOT LIKE '%nan' THEN {name} END AS {name}"
+
+
 def too_large(names: Sequence[str] = MEASURES) -> str:
     return f"coalesce({each('{m} < -pow(2, 63) OR {m} >= pow(2, 63)', names, ' OR ')}, false)"
 
 
 # The change rows with NaN as null.
 CHANGES = f"""changes AS (
-    SELECT batch_id, line_no, batch_date, landed_at, id, {each("CASE WHEN NOT isnan({m}) THEN {m} END AS {m}")}
+    SELECT batch_id, line_no, batch_date, landed_at, id, {each(without_nan("{m}"))}
     FROM daily_changes)"""
 
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB on ordinary, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from keyloom.queries import drills, joins, loads, outputs, reports, scans, shaping, streams, upserts
@@ -64,3 +66,8 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_gives_what_its_sql_states(spark, tables_dir, query):
     assert_matches_sql(query(spark, tables_dir), tables_dir, EXPECTED[query])
+
+
+def test_nan_counts_as_missing_where_file_statistics_hide_it(spark, sample_dir):
+    smallest = str(Path(sample_dir).with_name("sf0.001"))
+    assert_matches_sql(reports.measure_cast_report(spark, smallest), smallest, reports.MEASURE_CAST_REPORT_SQL)

@@ -1,12 +1,15 @@
 """What Spark's plan says about a DataFrame, for choosing between ways to process it. No job is run."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame
 
 from keyloom.session import parallelism
 
-_INPUT_BYTES_PER_TASK = 16 * 1024**2
+_LEAST_BYTES_PER_TASK = 16 * 1024**2
+# Spark gives a source that cannot tell its size the greatest bigint.
+_UNKNOWN_SIZE = 2**63 - 1
 
 # Sources that give their rows in a fixed order.
 _ORDERED_SOURCE = re.compile(r"FileScan |Range \(")
@@ -25,14 +28,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all sources that the rows come from. One of unknown size counts as filling every shuffle partition."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
+    assumed = parallelism(rows.sparkSession) * _LEAST_BYTES_PER_TASK
+    return sum(size if size < _UNKNOWN_SIZE else assumed for size in sizes)
+
+
 def task_count(rows: DataFrame) -> int:
-    """How many tasks to spread rows over: one per core, and more for large inputs, up to the shuffle partitions.
+    """How many tasks to spread rows over: at least one per core, and never so few that one gets more than an input split.
 
     Adaptive execution would go by compressed bytes, and so put any number of near-identical rows in one task.
     """
-    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
-    return min(max(input_bytes // _INPUT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism), parallelism(spark))
+    spark, size = rows.sparkSession, input_bytes(rows)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    worth_starting = min(size // _LEAST_BYTES_PER_TASK, parallelism(spark))
+    return max(spark.sparkContext.defaultParallelism, worth_starting, math.ceil(size / split_bytes))
 
 
 def row_origin(rows: DataFrame) -> str:

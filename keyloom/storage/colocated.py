@@ -21,7 +21,7 @@ from keyloom.operators.skew import HOT_ROWS, HOT_SHARE
 from keyloom.storage.filesystem import join_path
 
 BUCKET_BYTES = 1024**3
-_MOST_BUCKETS = 100_000
+MOST_BUCKETS = 100_000
 _LAYOUT_PROPERTY = "keyloom.layout"
 
 
@@ -64,7 +64,7 @@ class Colocated:
 def bucket_count(tables: Sequence[DataFrame]) -> int:
     """A number of buckets that suits all the tables: about a gigabyte each, and at least one per core."""
     by_size = math.ceil(max(map(estimated_bytes, tables)) / BUCKET_BYTES)
-    return min(max(by_size, tables[0].sparkSession.sparkContext.defaultParallelism), _MOST_BUCKETS)
+    return min(max(by_size, tables[0].sparkSession.sparkContext.defaultParallelism), MOST_BUCKETS)
 
 
 def store_colocated(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> Colocated:

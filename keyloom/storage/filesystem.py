@@ -58,24 +58,34 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     files, hadoop_path = resolve(spark, path)
     stream = files.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a file that appears whole or not at all. Gives false, and changes nothing, if it exists."""
-    folder = path.rpartition("/")[0]
-    files, final = resolve(spark, path)
-    _, draft = resolve(spark, join_path(folder, f".draft-{uuid.uuid4().hex}"))
-    stream = files.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    files, hadoop_path = resolve(spark, path)
+    stream = files.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    return not files.exists(final) and files.rename(draft, final)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file that appears whole or not at all. Gives false, and changes nothing, if it exists."""
+    draft = join_path(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}")
+    write_bytes(spark, draft, text.encode())
+    files, final = resolve(spark, path)
+    return not files.exists(final) and files.rename(resolve(spark, draft)[1], final)

@@ -11,8 +11,9 @@ from keyloom.errors import SchemaError
 from keyloom.operators.joins import inner_join, join_in_key_order, unfit_keys
 from keyloom.operators.skew import lookup
 from keyloom.plans.initial_load import KEY_VIOLATIONS, load_extracts
+from keyloom.session import settings
 from keyloom.storage.colocated import read_colocated, store_colocated
-from tests.support import AS_IF_LARGE, FEW_EXAMPLES, assert_rows, frame, partition_sizes, plan_of, settings
+from tests.support import AS_IF_LARGE, FEW_EXAMPLES, assert_rows, frame, partition_sizes, plan_of
 
 SMALL_TABLES = st.lists(st.tuples(*[st.none() | st.integers(0, 2)] * 3), max_size=12)
 

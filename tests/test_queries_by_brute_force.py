@@ -11,8 +11,9 @@ import pytest
 from keyloom.queries import loads, outputs, reports, scans, shaping
 from keyloom.queries import sql_parts as sql
 from keyloom.schemas import MEASURES, NUMBERED_MEASURES
+from keyloom.session import settings
 from tests.brute_force import cell, named_cell, read_export, type_of, typed
-from tests.support import AS_IF_LARGE, assert_rows, records, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_rows, records, run_sql
 
 
 def exports(tables_dir, *suffixes):

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import bpe
 from keyloom.llm.decontamination import mark_contamination
+from keyloom.llm.language_id import fit_language_model
 from keyloom.llm.near_dedup import group_near_duplicates
+from keyloom.llm.pii import replace_pii
 from keyloom.llm.quality_ranker import QualityRanker, fit_to_labels
+from keyloom.llm.quality_rules import judge_documents
 from keyloom.llm.substring_dedup import remove_repeated_passages
 from keyloom.queries.inputs import read_table
 
+PII_KEY_SETTING = "spark.keyloom.pii.secret"
+# Anyone can read this key here, so it only serves trial runs. Set PII_KEY_SETTING for real data.
+_TRIAL_PII_KEY = "keyloom trial key"
+
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many words go as later copies of 20-word passages, and a digest of the words that stay."""
@@ -42,12 +49,37 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the base counts and tokenizer measures, and whether it passes the rules and its language's bands."""
+    judged = judge_documents(read_table(spark, sf_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of every document. A quarter of the documents is held out for judging the predictions."""
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    model = fit_language_model(documents.where("NOT held_out"))
+    return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document. A third of the labels is held out for judging the scores."""
     scored = train_quality_ranker(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
     return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", "predicted")
 
 
+def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data and secrets, and the kinds that were replaced."""
+    replaced = replace_pii(read_table(spark, sf_dir, "documents"), pii_key(spark))
+    return replaced.select("doc_id", "text", F.size("replacements").alias("n_replaced"), F.col("replacements.kind").alias("kinds"))
+
+
+def pii_key(spark: SparkSession) -> bytes:
+    """The key that surrogates are drawn with."""
+    return spark.conf.get(PII_KEY_SETTING, _TRIAL_PII_KEY).encode()
+
+
 def train_quality_ranker(spark: SparkSession, sf_dir: str) -> QualityRanker:
     """The ranker that the labels outside the held-out third give."""
     labels = read_table(spark, sf_dir, "labels").where(~_in_fold(1, of=3))

@@ -1,12 +1,19 @@
-"""Finding the files of public tokenizers and handing them to executors."""
+"""Finding the files of public tokenizers and opening them on executors."""
 
+import base64
+import functools
 import os
 
+import sentencepiece
+import tiktoken
 from pyspark.sql import SparkSession
 
 from keyloom.errors import KeyloomError
 from keyloom.storage.filesystem import join_path, read_bytes
 
+# How byte-level vocabularies in the rank format cut a text before merging.
+RANK_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
     """The content of a tokenizer's file, a few megabytes, so that executors need no copy of their own.
@@ -18,3 +25,16 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
             raise KeyloomError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
         folder = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     return read_bytes(spark, join_path(folder, name))
+
+
+@functools.lru_cache(maxsize=1)
+def piece_model(content: bytes) -> sentencepiece.SentencePieceProcessor:
+    """A SentencePiece model, parsed once per process."""
+    return sentencepiece.SentencePieceProcessor(model_proto=content)
+
+
+@functools.lru_cache(maxsize=1)
+def rank_encoding(content: bytes) -> tiktoken.Encoding:
+    """A byte-level vocabulary from lines of a Base64 token and its rank, parsed once per process."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=RANK_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

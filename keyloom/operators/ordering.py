@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keyloom.errors import SchemaError
@@ -20,6 +20,8 @@ Directions = bool | Sequence[bool]
 
 # A top-k ends in one task, so a larger k goes through a full sort instead.
 TOP_K_IN_ONE_TASK = 100_000
+# The offsets of this many files, which hold half a petabyte, make a broadcast of about 128 MB.
+_MOST_BROADCAST_FILES = 4_000_000
 
 # Spark names an output file after the partition that wrote it and a counter within that partition.
 _PART_FILE = re.compile(r"(?P<folder>.*)/part-(?P<partition>\d+)-[^/]*[-.]c(?P<counter>\d+)\.[^/]*")
@@ -53,9 +55,10 @@ def with_stored_position(stored: DataFrame, name: str = "position") -> DataFrame
     require_distinct([name, *stored.columns])
     if len(stored.inputFiles()) <= 1:
         return stored.selectExpr(f"_metadata.row_index AS {quote(name)}", "*")
-    placed = stored.selectExpr("*", "_metadata.file_path AS __file", "_metadata.row_index AS __index")
-    offsets = _file_offsets(dict(placed.groupBy("__file").count().collect()))
-    return placed.join(stored.sparkSession.createDataFrame(offsets), "__file").selectExpr(
+    counts = stored.groupBy("_metadata.file_path").count().selectExpr("*", "xxhash64(file_path) AS number").collect()
+    offsets = stored.sparkSession.createDataFrame(_file_offsets(counts))
+    placed = stored.selectExpr("*", "xxhash64(_metadata.file_path) AS __file", "_metadata.row_index AS __index")
+    return placed.join(F.broadcast(offsets) if len(counts) <= _MOST_BROADCAST_FILES else offsets, "__file").selectExpr(
         f"__offset + __index AS {quote(name)}", *quote_all(stored.columns)
     )
 
@@ -124,13 +127,14 @@ def _write_order(path: str) -> tuple[str, int, int]:
     return part["folder"], int(part["partition"]), int(part["counter"])
 
 
-def _file_offsets(rows_per_file: dict[str, int]) -> pa.Table:
-    """For each file, how many rows the files before it in the same folder hold."""
-    paths = sorted(rows_per_file, key=_write_order)
+def _file_offsets(counts: Sequence[Row]) -> pa.Table:
+    """For each file's number, how many rows the files before it in the same folder hold."""
     rows_so_far: Counter[str] = Counter()
-    offsets = []
-    for path in paths:
+    offsets = {}
+    for path, n_rows, number in sorted(counts, key=lambda file: _write_order(file.file_path)):
         folder = path.rpartition("/")[0]
-        offsets.append(rows_so_far[folder])
-        rows_so_far[folder] += rows_per_file[path]
-    return pa.table({"__file": pa.array(paths, pa.string()), "__offset": pa.array(offsets, pa.int64())})
+        offsets[number] = rows_so_far[folder]
+        rows_so_far[folder] += n_rows
+    if len(offsets) < len(counts):
+        raise ValueError("the paths of two files have the same hash; write the rows again under new names")
+    return pa.table({"__file": pa.array(offsets.keys(), pa.int64()), "__offset": pa.array(offsets.values(), pa.int64())})

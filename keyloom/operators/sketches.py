@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sql import call, quote
+from keyloom.inspection import task_count
+
+# No task merges more than about this many sketches, which are up to 200 KB each.
+MERGE_FAN_IN = 500
 
 # A KLL sketch of this size misplaces a quantile by about 0.04% of the rows.
 _QUANTILE_SKETCH_SIZE = 8192
@@ -21,12 +25,15 @@ def key_boundaries(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     Gives ``boundary_no`` from 1 to ``ranges - 1`` and ``boundary``, always a value that occurs; no rows if
     there is no key. The sketch keeps bigints exact, where ``percentile_approx`` rounds them to doubles.
     """
+    sketched = _sketch(
+        rows.where(f"{quote(key)} IS NOT NULL"),
+        build=f"kll_sketch_agg_bigint({quote(key)}, {_QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE})",
+    )
     shares = call("array", (f"{number / ranges!r}D" for number in range(1, ranges)))
     quantiles = f"kll_sketch_get_quantile_bigint(sketch, CAST({shares} AS ARRAY<DOUBLE>))"
-    return (
-        rows.selectExpr(f"kll_sketch_agg_bigint({quote(key)}, {_QUANTILE_SKETCH_SIZE}) AS sketch")
-        .selectExpr(f"posexplode(IF(kll_sketch_get_n_bigint(sketch) > 0, {quantiles}, NULL))")
-        .selectExpr("pos + 1 AS boundary_no", "col AS boundary")
+    return sketched.selectExpr(f"posexplode(IF(n_rows > 0, {quantiles}, NULL))").selectExpr(
+        "pos + 1 AS boundary_no", "col AS boundary"
     )
 
 
@@ -36,12 +43,14 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     Every key holding at least ``share`` of the non-null rows appears, and none holding less than half of
     that, so the result never has more than ``2 / share`` rows.
     """
-    most = math.ceil(2 / share)
-    top = f"approx_top_k({quote(key)}, {most}, {math.ceil(_TRACKED_PER_HOT_KEY / share)})"
+    tracked = math.ceil(_TRACKED_PER_HOT_KEY / share)
+    sketched = _sketch(
+        rows.where(f"{quote(key)} IS NOT NULL"),
+        build=f"approx_top_k_accumulate({quote(key)}, {tracked})",
+        merge=f"approx_top_k_combine(sketch, {tracked})",
+    )
     return (
-        rows.where(f"{quote(key)} IS NOT NULL")
-        .selectExpr("count(*) AS n_rows", f"{top} AS top")
-        .selectExpr("n_rows", "inline(top)")
+        sketched.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(f"count >= {0.75 * share!r}D * n_rows")
         .selectExpr(f"item AS {quote(key)}", "count AS approx_rows")
     )
@@ -60,3 +69,16 @@ def distinct_keys_by_day(rows: DataFrame, key: str, day: str) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("approx_keys"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("approx_keys_so_far"),
     )
+
+
+def _sketch(rows: DataFrame, build: str, merge: str) -> DataFrame:
+    """One row of ``n_rows`` and their ``sketch``. The tasks' sketches are merged as a tree, as deep as they need."""
+    n_parts, parts = task_count(rows), rows.withColumn("__part", F.spark_partition_id())
+    totals = "count(*) AS n_rows", f"{build} AS sketch"
+    while n_parts > MERGE_FAN_IN:
+        n_parts = math.ceil(n_parts / MERGE_FAN_IN)
+        parts = parts.groupBy(F.expr(f"__part % {n_parts} AS __part")).agg(*map(F.expr, totals))
+        # The sketch of no rows tells the next merge what kind to expect, should there be no other.
+        parts = parts.union(rows.limit(0).selectExpr("0", "count(*)", build))
+        totals = "sum(n_rows) AS n_rows", f"{merge} AS sketch"
+    return parts.selectExpr(*totals)

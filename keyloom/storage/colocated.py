@@ -16,8 +16,8 @@ from keyloom.functions.sql import is_in, literal, quote
 from keyloom.inspection import estimated_bytes, fits_broadcast
 from keyloom.operators.columns import keep_columns
 from keyloom.operators.joins import inner_join
-from keyloom.operators.sketches import hot_keys
-from keyloom.operators.skew import HOT_ROWS, HOT_SHARE
+from keyloom.operators.keys import count_keys
+from keyloom.operators.skew import HOT_ROWS
 from keyloom.storage.filesystem import join_path
 
 BUCKET_BYTES = 1024**3
@@ -73,9 +73,7 @@ def store_colocated(rows: DataFrame, name: str, path: str, key: str, buckets: in
     Tables that are to be joined need the same number of ``buckets``.
     """
     spark = rows.sparkSession
-    hot = []
-    if not fits_broadcast(rows):
-        hot = sorted(row[key] for row in hot_keys(rows, key, HOT_SHARE).where(f"approx_rows >= {HOT_ROWS}").collect())
+    hot = [] if fits_broadcast(rows) else _bucket_filling_keys(rows, key, buckets)
     is_hot = is_in(quote(key), hot)
     if hot:
         rows.where(is_hot).write.saveAsTable(_hot_table(name), "parquet", path=join_path(path, "hot"))
@@ -94,6 +92,13 @@ def read_colocated(spark: SparkSession, name: str) -> Colocated:
     return _open(spark, name, layout["key"], layout["hot_keys"])
 
 
+def _bucket_filling_keys(rows: DataFrame, key: str, buckets: int) -> list:
+    """The keys with more rows than half of an even bucket, of which there are at most two per bucket."""
+    least_rows = max(rows.count() // (2 * buckets), HOT_ROWS)
+    counted = count_keys(rows.where(f"{quote(key)} IS NOT NULL"), key)
+    return sorted(row[key] for row in counted.where(f"n_rows > {least_rows}").collect())
+
+
 def _open(spark: SparkSession, name: str, key: str, hot: Sequence) -> Colocated:
     bucketed = spark.table(name)
     return Colocated(key, bucketed, spark.table(_hot_table(name)) if hot else bucketed.limit(0), frozenset(hot))

@@ -12,6 +12,7 @@ from keyloom.operators.joins import inner_join, join_in_key_order, unfit_keys
 from keyloom.operators.skew import lookup
 from keyloom.plans.initial_load import KEY_VIOLATIONS, load_extracts
 from keyloom.session import settings
+from keyloom.storage import colocated
 from keyloom.storage.colocated import read_colocated, store_colocated
 from tests.support import AS_IF_LARGE, FEW_EXAMPLES, assert_rows, frame, partition_sizes, plan_of
 
@@ -112,3 +113,12 @@ def test_hot_keys_stay_out_of_the_buckets_and_still_join(spark, warehouse):
         assert (first.hot_keys, second.hot_keys, third.hot_keys) == ({7}, {9}, set())
         assert first.bucketed.where("k = 7").isEmpty()
         assert_rows(first.join(second).join(third).rows(), tables[0].join(tables[1], "k").join(tables[2], "k"))
+
+
+def test_a_key_is_hot_by_the_size_of_a_bucket(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(colocated, "HOT_ROWS", 1)
+    rows = spark.range(1000).selectExpr("IF(id < 50, 0, id) AS k")
+    for buckets, hot in ((2, set()), (20, {0})):
+        name = f"table_{uuid.uuid4().hex}"
+        with settings(spark, AS_IF_LARGE):
+            assert store_colocated(rows, name, warehouse.path(name), "k", buckets).hot_keys == hot

@@ -2,6 +2,8 @@
 
 import argparse
 import datetime
+import hashlib
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.errors import KeyloomError
 from keyloom.operators.columns import drop_matching
 from keyloom.operators.joins import inner_join
-from keyloom.operators.ordering import preview, sort_rows
+from keyloom.operators.ordering import sort_rows
 from keyloom.plans import changes, daily_load, generate, initial_load
 from keyloom.schemas import CHANGES_SCHEMA, KEY, MEASURES
 from keyloom.session import build_session
@@ -18,9 +20,9 @@ from keyloom.sinks.publish import DatasetStore
 from keyloom.sources.exports import FORMATS
 from keyloom.sources.files import read_file
 from keyloom.sources.generators import BATCH_ROWS, KEY_SPACE
-from keyloom.sources.text import read_lines
 from keyloom.sources.uploads import UploadFormat, read_uploads
 from keyloom.storage.database import DatabaseTable
+from keyloom.storage.filesystem import qualified
 from keyloom.storage.jdbc import Database
 from keyloom.storage.quarantine import Quarantine
 from keyloom.storage.table import StoredTable
@@ -44,8 +46,8 @@ def run_generate_batch(spark: SparkSession, options: Options) -> None:
 
 def run_initial_load(spark: SparkSession, options: Options) -> None:
     """Build the keyed table from two sets of labelled CSV files."""
-    left, right = read_lines(spark, options.left), read_lines(spark, options.right)
-    initial_load.initial_load(left, right, _target(spark, options), Quarantine(spark, options.quarantine))
+    quarantine = _quarantine(spark, options, options.left, options.right)
+    initial_load.load_extract_files(spark, options.left, options.right, _target(spark, options), quarantine)
 
 
 def run_daily_load(spark: SparkSession, options: Options) -> None:
@@ -69,14 +71,16 @@ def run_ingest(spark: SparkSession, options: Options) -> None:
 def run_daily_flow(spark: SparkSession, options: Options) -> None:
     """Generate a daily batch, publish it, read it back and upsert it."""
     store, target = _store(spark, options), _target(spark, options)
-    daily_load.generate_and_load_day(options.date, options.seed, store, target, options.rows, options.key_space)
+    daily_load.generate_and_load_day(
+        options.date, options.seed, store, target, options.rows, options.key_space, options.key
+    )
 
 
 def run_apply_changes(spark: SparkSession, options: Options) -> None:
     """Upsert a Parquet feed of change rows, the newest change of each key winning."""
     apply = changes.apply_strict_batches if options.strict else changes.apply_changes
     feed = spark.read.parquet(options.changes)
-    apply(feed, _target(spark, options), Quarantine(spark, options.quarantine), options.columns)
+    apply(feed, _target(spark, options), _quarantine(spark, options, options.changes), options.columns)
 
 
 def run_ingest_changes(spark: SparkSession, options: Options) -> None:
@@ -88,8 +92,8 @@ def run_ingest_changes(spark: SparkSession, options: Options) -> None:
 def run_rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild the table from two Parquet extracts and the whole feed of change rows."""
     left, right = initial_load.with_row_index(spark.read.parquet(options.left), spark.read.parquet(options.right))
-    feed = spark.read.parquet(options.changes)
-    initial_load.rebuild(left, right, feed, _target(spark, options), Quarantine(spark, options.quarantine))
+    quarantine = _quarantine(spark, options, options.left, options.right, options.changes)
+    initial_load.rebuild(left, right, spark.read.parquet(options.changes), _target(spark, options), quarantine)
 
 
 def run_publish(spark: SparkSession, options: Options) -> None:
@@ -123,8 +127,7 @@ def run_declare_key(spark: SparkSession, options: Options) -> None:
 
 def run_head(spark: SparkSession, options: Options) -> None:
     """Show a table's first rows, by its key if it has one."""
-    target = _target(spark, options)
-    preview(target.read(), options.rows, target.key or None).show(options.rows, truncate=False)
+    _target(spark, options).head(options.rows).show(options.rows, truncate=False)
 
 
 def build_parser() -> Parser:
@@ -145,7 +148,7 @@ def build_parser() -> Parser:
     job.add_argument("--seed", type=int, default=0)
 
     command(run_generate_batch, _store_options, _date_option, _batch_options)
-    command(run_initial_load, _side_options, _target_options, _quarantine_option)
+    command(run_initial_load, _side_options, _target_options, _run_options)
     command(run_daily_load, _date_option, _upload_options, _target_options, _quarantine_option)
 
     job = command(run_backfill, _upload_options, _target_options, _quarantine_option)
@@ -153,14 +156,16 @@ def build_parser() -> Parser:
     job.add_argument("--last", type=datetime.date.fromisoformat, help="last date (default: the latest)")
 
     command(run_ingest, _upload_options, _target_options, _quarantine_option, _checkpoint_option)
-    command(run_daily_flow, _store_options, _date_option, _batch_options, _target_options)
 
-    job = command(run_apply_changes, _changes_option, _target_options, _quarantine_option)
+    job = command(run_daily_flow, _store_options, _date_option, _batch_options, _target_options)
+    job.add_argument("--key", default=KEY, help="the table's name for the batch's ID")
+
+    job = command(run_apply_changes, _changes_option, _target_options, _run_options)
     job.add_argument("--columns", nargs="+", default=MEASURES, help="the columns to change")
     job.add_argument("--strict", action="store_true", help="apply whole batches in arrival order instead")
 
     command(run_ingest_changes, _changes_option, _target_options, _quarantine_option, _checkpoint_option)
-    command(run_rebuild, _side_options, _changes_option, _target_options, _quarantine_option)
+    command(run_rebuild, _side_options, _changes_option, _target_options, _run_options)
 
     job = command(run_publish, _source_option, _file_options, _store_options)
     job.add_argument("--name", required=True, help="name of the dataset")
@@ -227,10 +232,11 @@ def _file_options(job: Parser) -> None:
     job.add_argument("--format", choices=FORMATS, help="default: the last three characters of the path")
     job.add_argument("--sep", default=",")
     job.add_argument("--columns", nargs="+", help="columns to keep (default: all but row labels)")
+    job.add_argument("--sample-lines", type=int, help="find fixed-width columns in so many lines, and cut wider values")
 
 
 def _read(spark: SparkSession, path: str, options: Options) -> DataFrame:
-    return drop_matching(read_file(spark, path, options.columns, options.sep, options.format))
+    return drop_matching(read_file(spark, path, options.columns, options.sep, options.format, options.sample_lines))
 
 
 def _source_option(job: Parser) -> None:
@@ -250,6 +256,18 @@ def _quarantine_option(job: Parser) -> None:
     job.add_argument("--quarantine", required=True, help="folder for what cannot be loaded")
 
 
+def _run_options(job: Parser) -> None:
+    _quarantine_option(job)
+    job.add_argument("--run", help="a run supersedes the rejects of one so named (default: named after its sources)")
+
+
+def _quarantine(spark: SparkSession, options: Options, *sources: str) -> Quarantine:
+    origin = "\n".join([options.table, *(qualified(spark, source) for source in sources)])
+    readable = re.sub(r"[^A-Za-z0-9]+", "-", Path(sources[0]).name)
+    run = options.run or f"{readable}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
+    return Quarantine(spark, options.quarantine, run)
+
+
 def _changes_option(job: Parser) -> None:
     job.add_argument("--changes", required=True, help="Parquet file or folder of change rows")
 

@@ -27,3 +27,7 @@ class TableNotFoundError(KeyloomError):
 
 class WriteConflictError(KeyloomError):
     """A write cannot be committed because the table is not in the state that the writer started from."""
+
+
+class OutOfOrderError(KeyloomError):
+    """Loading an older date would undo a newer one that is loaded already."""

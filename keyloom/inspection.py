@@ -41,10 +41,15 @@ def task_count(rows: DataFrame) -> int:
 
     Adaptive execution would go by compressed bytes, and so put any number of near-identical rows in one task.
     """
-    spark, size = rows.sparkSession, input_bytes(rows)
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    worth_starting = min(size // _LEAST_BYTES_PER_TASK, parallelism(spark))
-    return max(spark.sparkContext.defaultParallelism, worth_starting, math.ceil(size / split_bytes))
+    spark = rows.sparkSession
+    worth_starting = min(input_bytes(rows) // _LEAST_BYTES_PER_TASK, parallelism(spark))
+    return max(spark.sparkContext.defaultParallelism, worth_starting, split_count(rows))
+
+
+def split_count(rows: DataFrame) -> int:
+    """How many full input splits the rows' sources would make; at least one."""
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(math.ceil(input_bytes(rows) / split_bytes), 1)
 
 
 def row_origin(rows: DataFrame) -> str:

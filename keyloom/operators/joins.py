@@ -1,5 +1,8 @@
 """Inner joins of large tables, and what they would lose or multiply."""
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,21 +58,25 @@ def inner_join(
 
 
 def join_in_key_order(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
-    """Inner-join two tables whose keys are unique and whose other columns differ, giving the rows in key order.
+    """Inner-join two tables whose keys are unique and whose other columns differ, giving the rows in key order."""
+    marked = [left.selectExpr("*", "true AS __left"), right.selectExpr("*", "true AS __right")]
+    return merge_in_key_order(marked, key).where("__left AND __right").drop("__left", "__right")
+
+
+def merge_in_key_order(tables: Sequence[DataFrame], key: Names) -> DataFrame:
+    """The full outer join of tables whose keys are unique and whose other columns differ, in key order.
 
-    A join followed by a sort would shuffle every row twice. Here both tables are divided into the same key
-    ranges once, and the two rows of each key are merged where they meet.
+    A join followed by a sort would shuffle every row twice. Here all tables are divided into the same key
+    ranges once, and the rows of each key are merged where they meet.
     """
     key = as_names(key)
-    values = [name for side in (left, right) for name in side.columns if name not in key]
+    values = [name for table in tables for name in table.columns if name not in key]
     require_distinct([*key, *values])
-    both = left.unionByName(right, allowMissingColumns=True)
+    stacked = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables)
     return (
-        both.repartitionByRange(task_count(both), *quote_all(key))
+        stacked.repartitionByRange(task_count(stacked), *quote_all(key))
         .groupBy(*quote_all(key))
-        .agg(F.expr("count(*) AS __sides"), *(F.expr(f"max({name}) AS {name}") for name in quote_all(values)))
-        .where("__sides = 2")
-        .drop("__sides")
+        .agg(*(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in quote_all(values)))
         .sortWithinPartitions(*quote_all(key))
     )
 

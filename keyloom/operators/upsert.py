@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keyloom.functions.sql import call, literal, quote, quote_all
+from keyloom.functions.sql import all_of, call, literal, quote, quote_all
+from keyloom.inspection import fits_broadcast
 from keyloom.operators.columns import Names, as_names, conform, require_columns
+from keyloom.operators.joins import merge_in_key_order
 from keyloom.operators.keys import profile_key
 
+_IS_CHANGED = "__changed"
+
 
 def upsert(
     target: DataFrame, changes: DataFrame, key: Names, *, newer_by: Sequence[str] = (), validate: bool = True
@@ -19,26 +25,47 @@ def upsert(
 
     With ``newer_by``, a change only replaces a row that is not greater on those columns, nulls lowest.
     A null or repeated key in the changes raises ``KeyViolationError``; turn ``validate`` off to save that
-    pass when they are unique by construction.
+    pass when they are unique by construction. Changes that fit a broadcast leave the target's rows where they are.
     """
     key = as_names(key)
     require_columns(changes.columns, (*key, *newer_by), "the batch")
     changes = conform(changes, target.schema)
     if validate:
         profile_key(changes, key).require_valid()
+    if fits_broadcast(changes):
+        return replace_rows(target, changes, key, newer_by).union(new_rows(target, changes, key))
+    joined = target.join(_set_apart(changes, key), list(key), "full")
+    return joined.selectExpr(*_outcome(target.columns, changes.columns, key, newer_by))
+
+
+def replace_rows(target: DataFrame, changes: DataFrame, key: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
+    """One half of ``upsert``: the target's own rows after changes that have its types and one row per key."""
+    joined = target.join(_set_apart(changes, key), list(key), "left")
+    return joined.selectExpr(*_outcome(target.columns, changes.columns, key, newer_by))
+
 
-    replaces = f"new.{quote(key[0])} IS NOT NULL"
-    if newer_by:
-        new, old = (call("struct", (f"{side}.{quote(name)}" for name in newer_by)) for side in ("new", "old"))
-        replaces += f" AND {new} >= {old}"
+def new_rows(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The other half: the rows that are inserted. The target's keys are first cut down to those that change."""
+    present = target.select(*quote_all(key)).join(changes, list(key), "semi")
+    return target.limit(0).unionByName(changes.join(present, list(key), "anti"), allowMissingColumns=True)
 
-    def value(name: str) -> str:
-        if name in key or name not in changes.columns:
-            return quote(name)
-        return f"IF({replaces}, new.{quote(name)}, old.{quote(name)}) AS {quote(name)}"
 
-    joined = target.alias("old").join(changes.alias("new"), list(key), "full")
-    return joined.selectExpr(*map(value, target.columns))
+def upsert_in_key_order(
+    sides: Sequence[DataFrame], changes: DataFrame, key: Names, newer_by: Sequence[str] = ()
+) -> DataFrame:
+    """``upsert`` with the result sorted by key, in one shuffle, for changes that have one row per key.
+
+    The target is one table, or the inner join of several whose keys are unique.
+    """
+    key = as_names(key)
+    schema = StructType(list({field.name: field for side in sides for field in side.schema}.values()))
+    marked = [side.selectExpr("*", f"true AS __side_{number}") for number, side in enumerate(sides)]
+    in_target = all_of(f"__side_{number}" for number in range(len(sides)))
+    merged = merge_in_key_order([*marked, _set_apart(conform(changes, schema), key)], key)
+    if len(sides) > 1:
+        whole = {name: F.expr(f"IF({in_target}, {quote(name)}, NULL)") for name in schema.names if name not in key}
+        merged = merged.where(f"{in_target} OR {_IS_CHANGED}").withColumns(whole)
+    return merged.selectExpr(*_outcome(schema.names, changes.columns, key, newer_by))
 
 
 def preview_upsert(target: DataFrame, changes: DataFrame, key: Names, carry: Sequence[str] = ()) -> DataFrame:
@@ -71,3 +98,26 @@ def preview_upsert(target: DataFrame, changes: DataFrame, key: Names, carry: Seq
             "size(differing) AS n_changed",
         )
     )
+
+
+def _new(name: str) -> str:
+    return quote(f"__new_{name}")
+
+
+def _set_apart(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes under names that can stand beside the target's."""
+    values = (f"{quote(name)} AS {_new(name)}" for name in changes.columns if name not in key)
+    return changes.selectExpr(*quote_all(key), *values, f"true AS {_IS_CHANGED}")
+
+
+def _outcome(columns: Sequence[str], changed: Sequence[str], key: Sequence[str], newer_by: Sequence[str]) -> list[str]:
+    """SQL for each of the target's columns, given a row of the target beside its change."""
+    replaces = _IS_CHANGED
+    if order := [name for name in newer_by if name not in key]:
+        replaces += f" AND {call('struct', map(_new, order))} >= {call('struct', quote_all(order))}"
+    return [
+        f"IF({replaces}, {_new(name)}, {quote(name)}) AS {quote(name)}"
+        if name in changed and name not in key
+        else quote(name)
+        for name in columns
+    ]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.errors import TableNotFoundError
 from keyloom.functions.numeric import all_zero
@@ -13,62 +14,71 @@ from keyloom.operators.changes import latest_per_key
 from keyloom.operators.columns import Names, as_names, conform
 from keyloom.operators.upsert import upsert
 from keyloom.plans.changes import REJECTED_CHANGES, net_changes
-from keyloom.schemas import CHANGE_ORDER, KEY, MEASURES
+from keyloom.schemas import CHANGE_ORDER, CHANGES_SCHEMA, KEY, MEASURES, as_struct
 from keyloom.sources.uploads import dated_between
+from keyloom.storage.filesystem import join_path
 from keyloom.storage.quarantine import Quarantine
 from keyloom.storage.table import StoredTable
 
+# For each finished date, a fingerprint of the changes that it was last computed from.
 _FINISHED = "finished_dates"
 _WITHIN_DAY = tuple(name for name in CHANGE_ORDER if name != "batch_date")
 
 
 class DailyHistory:
-    """Daily versions of a table, kept as its base plus each day's net changes.
+    """Daily versions of a table, kept as a copy of its base plus each day's net changes.
 
     A full copy per day would cost the table's size every day. Here a day costs only the rows it changed,
-    and because days do not depend on each other, many can be added in one pass.
+    and because days do not depend on each other, many can be added in one pass and any can be revised.
     """
 
-    def __init__(self, base: DataFrame, days: StoredTable, key: Names = KEY, measures: Sequence[str] = MEASURES):
-        self.base = base
+    def __init__(self, days: StoredTable, key: Names = KEY, measures: Sequence[str] = MEASURES):
         self.days = days
+        self.base = StoredTable(days.spark, join_path(days.path, "base"))
         self.key = as_names(key)
         self.measures = measures
-        days.create(base.selectExpr(*quote_all((*self.key, *measures)), "CAST(NULL AS DATE) AS batch_date").schema)
+
+    def start(self, base: DataFrame) -> None:
+        """Store the table as it was before any change, unless the history has begun already."""
+        if not self.base.exists():
+            self.base.replace(base, self.key)
+        order = [field for field in as_struct(CHANGES_SCHEMA) if field.name in CHANGE_ORDER]
+        self.days.create(StructType([*(self.base.schema[name] for name in (*self.key, *self.measures)), *order]))
 
     def finished_dates(self) -> list[datetime.date]:
         """The dates that have a version, ascending."""
-        return [datetime.date.fromisoformat(day) for day in self.days.version().notes.get(_FINISHED, [])]
+        return sorted(map(datetime.date.fromisoformat, self.days.version().notes.get(_FINISHED, {})))
 
-    def advance(self, changes: DataFrame, quarantine: Quarantine, days_per_commit: int = 31) -> None:
-        """Add a version for every date after the last finished one. A stopped run resumes from its last commit."""
-        finished = self.finished_dates()
-        next_day = finished[-1] + datetime.timedelta(days=1) if finished else None
-        waiting = dated_between(changes, next_day, None).select("batch_date").distinct()
-        pending = sorted(row.batch_date for row in waiting.collect())  # one row per calendar day
+    def advance(self, changes: DataFrame, quarantine: Quarantine, days_per_commit: int = 7) -> None:
+        """Add a version for every new date, and revise the finished dates for which other changes have come.
+
+        ``changes`` may be the whole feed or only what is new. A stopped run resumes from its last commit. A revision
+        is a run of its own in the quarantine.
+        """
+        finished = dict(self.days.version().notes.get(_FINISHED, {}))
+        pending = sorted(_fingerprints(changes).items() - finished.items())
         for start in range(0, len(pending), days_per_commit):
-            dates = pending[start : start + days_per_commit]
-            finished += dates
-            newest, rejected = net_changes(
-                dated_between(changes, dates[0], dates[-1]), (*self.key, "batch_date"), self.days.schema, _WITHIN_DAY
-            )
+            dates = dict(pending[start : start + days_per_commit])
+            finished |= dates
+            chosen = changes.where(F.col("batch_date").isin(list(map(datetime.date.fromisoformat, dates))))
+            newest, rejected = net_changes(chosen, (*self.key, "batch_date"), self.days.schema, _WITHIN_DAY)
             rows = conform(newest, self.days.schema).sortWithinPartitions("batch_date")
-            with quarantine.for_run(dates[0]).keeping(REJECTED_CHANGES, rejected):
-                self.days.append(rows, {_FINISHED: [day.isoformat() for day in finished]})
+            with quarantine.for_run("_".join(pending[start])).keeping(REJECTED_CHANGES, rejected):
+                self.days.append(rows, {_FINISHED: dict(finished)})
 
     def as_of(self, day: datetime.date) -> DataFrame:
         """The whole table after the changes of that day."""
         finished = self.finished_dates()
         if not finished or day > finished[-1]:
             raise TableNotFoundError(f"the history in {self.days} has not reached {day}")
-        newest = latest_per_key(dated_between(self.days.read(), None, day), self.key, "batch_date")
-        return upsert(self.base, newest.drop("batch_date"), self.key, validate=False)
+        newest = latest_per_key(dated_between(self.days.read(), None, day), self.key, CHANGE_ORDER)
+        return upsert(self.base.read(), newest.drop(*CHANGE_ORDER), self.key, validate=False)
 
     def summary(self) -> DataFrame:
         """Per finished date: keys inserted and updated, and the version's rows in all and with only zeros."""
         totals = ("n_inserted", "n_updated", "n_more_zero")
         finished = literals(day.isoformat() for day in self.finished_dates())
-        every_date = self.base.sparkSession.sql(f"SELECT explode(CAST(array({finished}) AS ARRAY<DATE>)), 0, 0, 0")
+        every_date = self.days.spark.sql(f"SELECT explode(CAST(array({finished}) AS ARRAY<DATE>)), 0, 0, 0")
         per_date = self._effects().union(every_date).groupBy("batch_date").agg(*(F.sum(n).alias(n) for n in totals))
         # The window sees one row per calendar day. The base, which has no date, sorts first.
         so_far = Window.orderBy("batch_date")
@@ -84,9 +94,9 @@ class DailyHistory:
         """What each base row and net change did to the table. A key has at most one of them per day."""
         key = quote_all(self.key)
         zero = f"int({all_zero(self.measures)}) AS zero"
-        states = self.base.selectExpr(*key, "CAST(NULL AS DATE) AS batch_date", zero).union(
-            self.days.read().selectExpr(*key, "batch_date", zero)
-        )
+        daily = latest_per_key(self.days.read().selectExpr(*key, *CHANGE_ORDER, zero), (*self.key, "batch_date"), _WITHIN_DAY)
+        base = self.base.read().selectExpr(*key, "CAST(NULL AS DATE) AS batch_date", zero)
+        states = base.union(daily.select(*key, "batch_date", "zero"))
         by_date = Window.partitionBy(*key).orderBy("batch_date")
         return states.withColumn("before", F.lag("zero").over(by_date)).selectExpr(
             "batch_date",
@@ -94,3 +104,10 @@ class DailyHistory:
             "int(before IS NOT NULL) AS n_updated",
             "zero - coalesce(before, 0) AS n_more_zero",
         )
+
+
+def _fingerprints(changes: DataFrame) -> dict[str, str]:
+    """For each calendar day, a text that changes whenever its rows do. Only the order columns are read."""
+    total = f"sum(CAST(xxhash64({', '.join(_WITHIN_DAY)}) AS DECIMAL(28)))"
+    per_date = changes.groupBy("batch_date").agg(F.expr(f"left(sha1(count(*) || ' ' || {total}), 16)"))
+    return {day.isoformat(): fingerprint for day, fingerprint in per_date.collect()}

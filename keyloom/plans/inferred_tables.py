@@ -1,30 +1,49 @@
-"""Loading every file of a mixed store into a typed table of its own.
+"""Reading every file of a mixed store with the columns and types that all of its own lines show.
 
-One Spark job per file, or per distinct schema, would not scale to a large store. A record is therefore
-stored as a VARIANT object, which carries its own names and types, and one job writes all tables. The Parquet
-writer shreds each table's records back into typed columns.
+One Spark job or one folder per file would not scale to a large store. A record is therefore a VARIANT object, which
+carries its own names and types, and one job stores the records of all files in a few large ones, sorted by file.
 """
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.errors import TableNotFoundError
 from keyloom.functions import tokens
-from keyloom.inspection import task_count
+from keyloom.inspection import split_count
 from keyloom.operators.skew import lookup
+from keyloom.schemas import as_struct
 from keyloom.sources import exports
 from keyloom.storage.filesystem import join_path, scan_parquet
 from keyloom.storage.quarantine import Quarantine
-from keyloom.storage.scratch import materialized
+from keyloom.storage.scratch import materialize
 from keyloom.storage.table import StoredTable
 
 UNSUPPORTED_FILES = "unsupported_files"
+SURPLUS_FIELDS = "surplus_fields"
 
 _FOLDER = "tables_folder"
-_STORED_COLUMNS = "record_no bigint, record variant"
-_RECORDS_PER_PART = 1_000_000
+
+
+def read_typed_cells(
+    spark: SparkSession, path: str, quarantine: Quarantine, sep: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per record and column of the files at or below a path, each file read as its suffix says.
+
+    Gives ``file_id`` (the file's path), ``record_no``, ``column_no``, ``column_name``, ``column_type``, and the cell in
+    that one of the ``<type>_value`` columns. ``columns`` keeps only those names, where a file has them. Unsupported
+    files and surplus fields are reported in the quarantine.
+    """
+    records, layouts = _parse(exports.read_exports(spark, path, sep), quarantine)
+    cells = lookup(records, layouts.select("file_id", "columns"), "file_id").selectExpr("*", "inline(columns)")
+    if columns is not None:
+        cells = cells.where(F.col("column_name").isin(list(columns)))
+    cell = tokens.null_if_missing("get(cells, column_no)")
+    values = (f"IF(column_type = '{kind}', CAST({cell} AS {kind}), NULL) AS {kind}_value" for kind in tokens.INFERRED_TYPES)
+    return cells.selectExpr("file_id", "record_no", "column_no", "column_name", "column_type", *values)
 
 
 class InferredTables:
@@ -35,58 +54,61 @@ class InferredTables:
         self.spark = catalog.spark
 
     def load(self, files: DataFrame, quarantine: Quarantine) -> None:
-        """Replace the catalog with the tables of these files. A file without even a header gives no table."""
-        supported, unsupported = exports.screen_formats(files)
-        records = exports.split_records(supported)
-        folder = join_path(self.catalog.path, "tables", uuid.uuid4().hex)
-        with (
-            quarantine.keeping(UNSUPPORTED_FILES, unsupported),
-            materialized(_describe_tables(exports.infer_columns(records))) as tables,
-        ):
-            part_no = F.expr(f"record_no DIV {_RECORDS_PER_PART}")
-            parts = _typed_records(records, tables).repartition(task_count(files), "table_name", part_no)
-            parts.sortWithinPartitions("table_name", "record_no").write.partitionBy("table_name").parquet(folder)
-            self.catalog.replace(tables.drop("names", "types"), "file_id", validate=False, notes={_FOLDER: folder})
+        """Replace the catalog with the tables of these files. A file without even a header gives no table.
+
+        Unsupported files and surplus fields are reported in the quarantine.
+        """
+        records, layouts = _parse(files, quarantine)
+        tables, folder = _describe_tables(layouts), join_path(self.catalog.path, "tables", uuid.uuid4().hex)
+        parts = _typed_records(records, tables).repartitionByRange(split_count(records), "file_id", "record_no")
+        parts.sortWithinPartitions("file_id", "record_no").write.parquet(folder)
+        self.catalog.replace(tables.drop("names", "types"), "file_id", validate=False, notes={_FOLDER: folder})
 
     def read(self, file_id: int | str) -> DataFrame:
-        """The table of one file, with that file's own columns and types."""
-        entry = self.catalog.read().where(F.col("file_id") == file_id).first()
+        """The table of one file, with that file's own columns and types. Parquet's statistics skip the others."""
+        is_wanted = F.col("file_id") == file_id
+        entry = self.catalog.read().where(is_wanted).first()
         if entry is None:
             raise TableNotFoundError(f"no table was loaded from file {file_id}")
-        folder = join_path(self._folder(), f"table_name={entry.table_name}")
-        records = scan_parquet(self.spark, [folder] if entry.n_rows else [], _STORED_COLUMNS)
-        return records.selectExpr(f"CAST(record AS STRUCT<{entry.table_schema}>) AS typed").select("typed.*")
+        typed = self._records().where(is_wanted).selectExpr(f"CAST(record AS STRUCT<{entry.table_schema}>) AS typed")
+        return typed.select("typed.*")
 
     def read_all(self) -> DataFrame:
         """Every stored record with its ``file_id``, ``table_name``, ``table_schema`` and ``record_no``."""
-        records = scan_parquet(self.spark, [self._folder()], f"{_STORED_COLUMNS}, table_name string")
-        return lookup(records, self.catalog.read(), "table_name").select(
+        return lookup(self._records(), self.catalog.read(), "file_id").select(
             "file_id", "table_name", "table_schema", "record_no", "record"
         )
 
-    def _folder(self) -> str:
-        return self.catalog.version().notes[_FOLDER]
+    def _records(self) -> DataFrame:
+        version = self.catalog.version()
+        schema = StructType([version.schema["file_id"], *as_struct("record_no bigint, record variant")])
+        return scan_parquet(self.spark, [version.notes[_FOLDER]], schema)
 
 
-def _describe_tables(columns: DataFrame) -> DataFrame:
-    """One row per file from its inferred columns, which are as many as its header has."""
-    ddl = "zip_with(names, types, (name, kind) -> '`' || replace(name, '`', '``') || '` ' || kind)"
-    return (
-        columns.groupBy("file_id")
-        .agg(
+def _parse(files: DataFrame, quarantine: Quarantine) -> tuple[DataFrame, DataFrame]:
+    """The data records, split once, and per file its ``n_rows`` and inferred ``columns``, as many as its header has."""
+    supported, unsupported = exports.screen_formats(files)
+    with quarantine.keeping(UNSUPPORTED_FILES, unsupported):
+        records = materialize(exports.split_records(supported))
+        layouts = exports.infer_columns(records).groupBy("file_id").agg(
             F.expr("sort_array(collect_list(struct(column_no, column_name, column_type))) AS columns"),
             F.expr("max(n_values + n_missing) AS n_rows"),
         )
-        .selectExpr("*", f"{_made_distinct('columns.column_name')} AS names", "columns.column_type AS types")
-        .selectExpr(
-            "file_id",
-            # An id that is a path could not be a folder name.
-            "'file_' || IF(string(file_id) RLIKE '^[0-9]+$', string(file_id), sha1(string(file_id))) AS table_name",
-            f"array_join({ddl}, ', ') AS table_schema",
-            "n_rows",
-            "names",
-            "types",
-        )
+        with quarantine.keeping(SURPLUS_FIELDS, exports.overlong_records(records)):
+            return records.where("record_no IS NOT NULL").select("file_id", "record_no", "cells"), materialize(layouts)
+
+
+def _describe_tables(layouts: DataFrame) -> DataFrame:
+    ddl = "zip_with(names, types, (name, kind) -> '`' || replace(name, '`', '``') || '` ' || kind)"
+    named = layouts.selectExpr("*", f"{_made_distinct('columns.column_name')} AS names", "columns.column_type AS types")
+    return named.selectExpr(
+        "file_id",
+        # An id that is a path could not be a name.
+        "'file_' || IF(string(file_id) RLIKE '^[0-9]+$', string(file_id), sha1(string(file_id))) AS table_name",
+        f"array_join({ddl}, ', ') AS table_schema",
+        "n_rows",
+        "names",
+        "types",
     )
 
 
@@ -103,7 +125,5 @@ def _typed_records(records: DataFrame, tables: DataFrame) -> DataFrame:
     cell = tokens.null_if_missing("get(cells, place)")
     casts = " ".join(f"WHEN '{kind}' THEN CAST(CAST({cell} AS {kind}) AS VARIANT)" for kind in tokens.INFERRED_TYPES)
     record = f"to_variant_object(map_from_arrays(names, transform(types, (kind, place) -> CASE kind {casts} END)))"
-    layouts = tables.select("file_id", "table_name", "names", "types")
-    return lookup(records.where("record_no IS NOT NULL"), layouts, "file_id").selectExpr(
-        "table_name", "record_no", f"{record} AS record"
-    )
+    layouts = tables.select("file_id", "names", "types")
+    return lookup(records, layouts, "file_id").selectExpr("file_id", "record_no", f"{record} AS record")

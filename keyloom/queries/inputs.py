@@ -7,7 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keyloom import schemas
 from keyloom.errors import KeyloomError
@@ -60,8 +59,7 @@ def newest_date(rows: DataFrame) -> datetime.date:
 def live_table(warehouse: Warehouse, sf_dir: str) -> StoredTable:
     """A stored copy of ``keyed_numbers``, whose key is known to be valid."""
     table = warehouse.table("numbers")
-    schema = StructType.fromDDL(schemas.KEYED_SCHEMA)
-    table.clone(table_path(sf_dir, "keyed_numbers"), schema, schemas.KEY, validate=False)
+    table.replace(read_table(warehouse.spark, sf_dir, "keyed_numbers"), schemas.KEY, validate=False)
     return table
 
 

@@ -1,17 +1,24 @@
 """Reading and checking delimited and fixed-width text."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyloom.concurrency import map_concurrently
 from keyloom.functions import tokens
+from keyloom.functions.sql import is_in
 from keyloom.plans.daily_load import REFUSED_FILES
-from keyloom.plans.inferred_tables import UNSUPPORTED_FILES, InferredTables
+from keyloom.plans.inferred_tables import UNSUPPORTED_FILES, InferredTables, read_typed_cells
 from keyloom.plans.initial_load import MALFORMED_LINES
 from keyloom.queries import sql_parts as sql
 from keyloom.queries.inputs import read_table
-from keyloom.schemas import KEY, LEFT_MEASURES, LEFT_PREFIX, RIGHT_PREFIX
+from keyloom.schemas import KEY, LEFT_MEASURES
+from keyloom.sinks.files import restore_files
 from keyloom.sources import exports, extracts, fixed_width
 from keyloom.sources.uploads import validate_uploads
-from keyloom.storage.scratch import materialize
+from keyloom.storage.filesystem import join_path, list_names
+from keyloom.storage.scratch import materialize, scratch_folder
 from keyloom.storage.warehouse import Warehouse
 
 
@@ -33,11 +40,30 @@ def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_by_extension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two columns of every export, read as its suffix says. An unsupported file is reported and gives one row."""
+    """Two columns of every export, read as its suffix says. An unsupported file is reported and gives one row.
+
+    Fixed-width files are cut as their first 100 lines suggest.
+    """
     supported, unsupported = exports.screen_formats(read_table(spark, sf_dir, "export_files"))
     reported = Warehouse.temporary(spark).quarantine.keep(UNSUPPORTED_FILES, unsupported)
-    records = exports.pick_columns(exports.split_records(supported), {"id_text": "ID", "a_text": "A"})
-    return records.unionByName(reported.select("file_id", "file_format"), allowMissingColumns=True)
+    records = exports.split_records(supported, fixed_width.SAMPLE_LINES)
+    picked = exports.pick_columns(records, {"id_text": "ID", "a_text": "A"})
+    return picked.unionByName(reported.select("file_id", "file_format"), allowMissingColumns=True)
+
+
+def read_path_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every cell of every export with its column's type, read from real files in one folder per separator."""
+    root, quarantine = scratch_folder(spark), Warehouse.temporary(spark).quarantine
+    folder = f"hex(IF({is_in('sep', exports.SEPARATORS)}, sep, ','))"
+    name = "file_id || '.' || regexp_replace(right(file_name, 3), '[^A-Za-z0-9]', '-')"
+    restore_files(read_table(spark, sf_dir, "export_files").selectExpr(f"{folder} || '/' || {name} AS path", "*"), root)
+
+    def read(sep_in_hex: str) -> DataFrame:
+        sep = bytes.fromhex(sep_in_hex).decode() or None
+        return read_typed_cells(spark, join_path(root, sep_in_hex), quarantine.for_run(f"sep_{sep_in_hex}"), sep)
+
+    cells = functools.reduce(DataFrame.union, map_concurrently(spark, read, list_names(spark, root) or [""]))
+    return cells.withColumn("file_id", F.regexp_extract("file_id", r"/(-?\d+)\.[^/]*$", 1).cast("bigint"))
 
 
 def load_inferred_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,11 +76,9 @@ def load_inferred_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_labelled_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The well-formed lines of both CSV extracts, typed, with the row label kept apart from the data."""
-    lines = read_table(spark, sf_dir, "base_csv_lines")
-    parsed = extracts.parse_sides(extracts.lines_of(lines, LEFT_PREFIX), extracts.lines_of(lines, RIGHT_PREFIX))
-    rows, malformed = extracts.screen_lines(parsed)
-    Warehouse.temporary(spark).quarantine.keep(MALFORMED_LINES, malformed)
-    return rows
+    lines = extracts.with_side(read_table(spark, sf_dir, "base_csv_lines"))
+    Warehouse.temporary(spark).quarantine.keep(MALFORMED_LINES, extracts.malformed_lines(lines))
+    return extracts.screen_lines(extracts.parse_sides(lines)).accepted
 
 
 CSV_LABELLED_SCAN_SQL = f"WITH {sql.EXTRACT_LINES} SELECT * FROM good"

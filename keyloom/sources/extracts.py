@@ -4,14 +4,19 @@ The input has ``file_id``, ``line_no`` (0 is the header) and ``line_text``. Ever
 so nothing is shuffled and the size of a file does not matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyloom.errors import SchemaError
 from keyloom.functions import tokens
-from keyloom.functions.sql import literal, quote
+from keyloom.functions.sql import literal, quote, quote_all
 from keyloom.operators.changes import Screened
-from keyloom.schemas import KEY, LABEL, NUMBERED_MEASURES
+from keyloom.schemas import KEY, LABEL, LEFT_PREFIX, NUMBERED_MEASURES, RIGHT_PREFIX
+from keyloom.sources.text import PLACE, number_lines, scan_lines
+from keyloom.storage.scratch import materialized
 
 N_COLUMNS = 1 + len(NUMBERED_MEASURES)
 
@@ -19,33 +24,43 @@ _IS_DATA = "line_no != 0 AND line_text != ''"
 _VALUE = tokens.or_missing(tokens.INTEGER)
 
 
-def lines_of(lines: DataFrame, prefix: str) -> DataFrame:
-    """The lines of the files whose ``file_name`` starts with a prefix."""
-    return lines.where(f"startswith(file_name, {literal(prefix)})")
+def with_side(lines: DataFrame) -> DataFrame:
+    """The lines of both extracts with their ``side``, ``left`` or ``right``, as each ``file_name`` begins."""
+    is_left, is_right = (f"startswith(file_name, {literal(prefix)})" for prefix in (LEFT_PREFIX, RIGHT_PREFIX))
+    return lines.where(f"{is_left} OR {is_right}").selectExpr("*", f"IF({is_left}, 'left', 'right') AS side")
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every data line as ``row_label``, the given bigint columns, and ``malformed``.
+def parse_sides(lines: DataFrame) -> DataFrame:
+    """Every data line as its ``side``, ``row_label``, ``id``, the numbered measures and ``malformed``.
 
     A line is well formed if it has a label of any text and then one integer or missing token per column;
     a label that is no integer becomes null. For any other line, ``malformed`` holds the input row.
     """
-    values = (
-        f"try_cast({tokens.null_if_missing(f'get(fields, {number})')} AS BIGINT) AS {quote(name)}"
-        for number, name in enumerate(columns, start=1)
-    )
-    malformed = f"IF({_is_well_formed(len(columns))}, NULL, struct(file_id, line_no, line_text)) AS malformed"
+    malformed = f"IF({_is_well_formed(N_COLUMNS)}, NULL, struct(file_id, line_no, line_text)) AS malformed"
+    label = f"{tokens.parse_integer('get(fields, 0)')} AS {LABEL}"
     return (
         lines.where(_IS_DATA)
-        .selectExpr("split(line_text, ',') AS fields", malformed)
-        .selectExpr(f"{tokens.parse_integer('get(fields, 0)')} AS {LABEL}", *values, "malformed")
+        .selectExpr("side", "split(line_text, ',') AS fields", malformed)
+        .selectExpr("side", label, *_values((KEY, *NUMBERED_MEASURES)), "malformed")
     )
 
 
-def parse_sides(left_lines: DataFrame, right_lines: DataFrame) -> DataFrame:
-    """The lines of both extracts as one table: ``side``, then ``parse_lines`` with the measures numbered."""
-    left, right = (parse_lines(lines, (KEY, *NUMBERED_MEASURES)) for lines in (left_lines, right_lines))
-    return left.selectExpr("'left' AS side", "*").union(right.selectExpr("'right' AS side", "*"))
+@contextmanager
+def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> Iterator[Screened]:
+    """Within the block, the typed rows and the ``malformed_lines`` of an extract's files on storage.
+
+    The text is read once, and only lines that are not well formed get a number. A file that does not begin with a
+    label and the ``columns``, in that order and in either case, raises ``SchemaError``.
+    """
+    odd_text = f"IF({_is_well_formed(len(columns))}, NULL, line_text) AS line_text"
+    lines = scan_lines(spark, path).selectExpr(*PLACE, "split(line_text, ',') AS fields", odd_text)
+    with materialized(lines.selectExpr(*PLACE, "line_text", *_values(columns))) as parsed:
+        odd = number_lines(parsed.where("line_text IS NOT NULL").select(*PLACE, "line_text"), parsed)
+        names = ",".join(columns).upper()
+        headed = odd.where((F.col("line_no") == 0) & (F.upper(F.regexp_replace("line_text", "^[^,]*,", "")) == names))
+        if wrong := parsed.select("file_id").distinct().join(headed, "file_id", "anti").first():
+            raise SchemaError(f"{wrong.file_id} does not begin with the header ,{names}")
+        yield Screened(parsed.where("line_text IS NULL").select(*quote_all(columns)), malformed_lines(odd, len(columns)))
 
 
 def screen_lines(parsed: DataFrame, n_columns: int = N_COLUMNS) -> Screened:
@@ -78,5 +93,12 @@ def malformed_lines(lines: DataFrame, n_columns: int = N_COLUMNS) -> DataFrame:
     )
 
 
+def _values(columns: Sequence[str]) -> list[str]:
+    return [
+        f"try_cast({tokens.null_if_missing(f'get(fields, {number})')} AS BIGINT) AS {quote(name)}"
+        for number, name in enumerate(columns, start=1)
+    ]
+
+
 def _is_well_formed(n_columns: int) -> str:
     return tokens.matches("line_text", f"[^,]*+(?:,{_VALUE}){{{n_columns}}}")

@@ -2,10 +2,12 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.errors import WriteConflictError
 from keyloom.schemas import Schema
 from keyloom.session import java_class
 
@@ -55,7 +57,7 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> D
     """The rows of some Parquet files or folders. Without any, an empty table that the optimizer prunes away."""
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -89,3 +91,23 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     write_bytes(spark, draft, text.encode())
     files, final = resolve(spark, path)
     return not files.exists(final) and files.rename(resolve(spark, draft)[1], final)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path beside an existing one, whose place it takes once the block has succeeded.
+
+    What was there is kept as ``.<name>.superseded-<id>``, which Spark's readers skip, until its owner removes it.
+    """
+    folder, _, name = qualified(spark, path).rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex
+    draft, superseded = (f"{folder}/.{name}.{state}-{run}" for state in ("draft", "superseded"))
+    files, final = resolve(spark, path)
+    new, old = resolve(spark, draft)[1], resolve(spark, superseded)[1]
+    try:
+        yield draft
+    except BaseException:
+        files.delete(new, True)
+        raise
+    if not (files.rename(final, old) and files.rename(new, final)):
+        raise WriteConflictError(f"could not put {draft} in place of {path}; the old output is there or in {superseded}")

@@ -6,30 +6,29 @@ No file is ever changed or removed, which keeps every earlier version readable.
 a time; a second one fails at its commit.
 """
 
+import datetime
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from keyloom.concurrency import finish_side_steps
 from keyloom.errors import TableNotFoundError, WriteConflictError
-from keyloom.functions.sql import quote_all
-from keyloom.inspection import estimated_bytes, fits_broadcast
 from keyloom.operators.columns import Names, as_names, conform, require_columns, require_distinct
 from keyloom.operators.keys import KeyProfile, profile_key
-from keyloom.operators.upsert import upsert
+from keyloom.operators.ordering import preview
 from keyloom.storage import filesystem
 from keyloom.storage.filesystem import join_path
+from keyloom.storage.rewrite import rewrite_touched_files
 from keyloom.storage.scratch import materialized
 from keyloom.storage.target import require_key
 
-# Rewriting a table below this size is quicker than first finding out which of its files an upsert touches.
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
+_LOADED_DATES = "loaded_dates"
 
 
 @dataclass(frozen=True)
@@ -59,10 +58,9 @@ class Version:
 class StoredTable:
     """A versioned Parquet table at any Hadoop path or URI."""
 
-    def __init__(self, spark: SparkSession, path: str, small_table_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.small_table_bytes = small_table_bytes
         self._newest_seen: Version | None = None
 
     def __repr__(self) -> str:
@@ -89,11 +87,19 @@ class StoredTable:
     def key(self) -> tuple[str, ...]:
         return self.version().key
 
+    @property
+    def loaded_dates(self) -> set[datetime.date]:
+        return set(map(datetime.date.fromisoformat, self.version().notes.get(_LOADED_DATES, ())))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest or of an earlier version. Later commits do not change the result."""
         state = self.version(version)
         return self._scan(state.schema, state.paths)
 
+    def head(self, n: int = 5) -> DataFrame:
+        """The first rows by the key, or any if there is none."""
+        return preview(self.read(), n, self.key or None)
+
     def create(self, schema: StructType, key: Names = ()) -> None:
         """Start an empty table, unless there is a table already."""
         require_distinct(schema.names)
@@ -109,17 +115,10 @@ class StoredTable:
         The key is checked on the written files; turn ``validate`` off if it is unique by construction.
         """
         require_columns(rows.columns, as_names(key))
-        number = self._newest_number() + 1
-        self._commit_keyed(Version(number, rows.schema, (self._write(rows),), as_names(key), notes or {}), validate)
-
-    def clone(self, source: str, schema: StructType, key: Names = (), *, validate: bool = True) -> None:
-        """Make the table a copy of a Parquet file or unpartitioned folder, without moving its rows.
-
-        Upserts write changed files into the table's own folder and never touch the source, which must in
-        turn stay as it is.
-        """
-        version = Version(self._newest_number() + 1, schema, (self._qualified(source),), as_names(key))
-        self._commit_keyed(version, validate)
+        version = Version(self._newest_number() + 1, rows.schema, (self._write(rows),), as_names(key), notes or {})
+        if version.key and validate:
+            profile_key(self._scan(version.schema, version.paths), version.key).require_valid()
+        self.commit(version)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows to a table without a primary key."""
@@ -158,21 +157,22 @@ class StoredTable:
         *,
         newer_by: Sequence[str] = (),
         validate: bool = True,
-        notes: Mapping[str, Any] | None = None,
+        dates: Collection[datetime.date] = (),
     ) -> None:
         """Insert or replace by primary key, by the rules of ``keyloom.operators.upsert.upsert``.
 
-        Of a large table only the key column is read in full, and only files with a changed key are rewritten.
+        Only the files that the changes touch are rewritten, in key order; without changes, none is.
         """
-        key = require_key(self)
-        current = self.version()
-        rows = self._scan(current.schema, current.paths)
-        if estimated_bytes(rows) <= self.small_table_bytes:
-            paths = (self._write(upsert(rows, changes, key, newer_by=newer_by, validate=validate)),)
-        else:
-            with materialized(conform(changes, current.schema)) as fixed_changes:
-                paths = self._upsert_touched_files(rows, fixed_changes, key, newer_by, validate)
-        self.commit(current.followed_by(paths=paths, notes={**current.notes, **(notes or {})}))
+        key, current, seen = require_key(self), self.version(), Observation()
+        require_columns(changes.columns, (*key, *newer_by), "the batch")
+        paths = current.paths
+        with materialized(conform(changes, current.schema).observe(seen, F.count("*").alias("n_rows"))) as batch:
+            if validate:
+                profile_key(batch, key).require_valid()
+            if seen.get["n_rows"]:
+                paths = rewrite_touched_files(self._scan(current.schema, paths), batch, key, newer_by, self._new_folder())
+        loaded = sorted(day.isoformat() for day in self.loaded_dates.union(dates))
+        self.commit(current.followed_by(paths=paths, notes={**current.notes, _LOADED_DATES: loaded}))
 
     def commit(self, version: Version) -> None:
         """Make written rows visible. This is the only step that changes what readers see."""
@@ -181,42 +181,17 @@ class StoredTable:
             raise WriteConflictError(f"another writer committed version {version.number} of {self} first")
         self._newest_seen = version
 
-    def _upsert_touched_files(
-        self, rows: DataFrame, changes: DataFrame, key: tuple[str, ...], newer_by: Sequence[str], validate: bool
-    ) -> tuple[str, ...]:
-        """The paths of the next version. Only file names are collected, as Spark's own listing does."""
-        changed_keys = changes.select(*quote_all(key))
-        located = rows.selectExpr(*quote_all(key), "_metadata.file_path AS __file")
-        holding = located.join(changed_keys, list(key), "semi").select("__file").distinct()
-        touched = {self._qualified(unquote(path)) for (path,) in holding.collect()}
-        untouched = {self._qualified(unquote(path)) for path in rows.inputFiles()} - touched
-
-        affected = self._scan(rows.schema, sorted(touched))
-        if fits_broadcast(changed_keys):
-            # Few keys change, so their neighbours are copied straight through instead of being shuffled.
-            replaced = affected.join(changed_keys, list(key), "semi")
-            merged = upsert(replaced, changes, key, newer_by=newer_by, validate=validate)
-            merged = merged.unionByName(affected.join(changed_keys, list(key), "anti"))
-        else:
-            merged = upsert(affected, changes, key, newer_by=newer_by, validate=validate)
-        return (*sorted(untouched), self._write(merged))
-
-    def _commit_keyed(self, version: Version, validate: bool) -> None:
-        if version.key and validate:
-            profile_key(self._scan(version.schema, version.paths), version.key).require_valid()
-        self.commit(version)
+    def _new_folder(self) -> str:
+        return filesystem.qualified(self.spark, join_path(self.path, "data", uuid.uuid4().hex))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = self._qualified(join_path(self.path, "data", uuid.uuid4().hex))
+        folder = self._new_folder()
         rows.write.parquet(folder)
         return folder
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return filesystem.scan_parquet(self.spark, paths, schema)
 
-    def _qualified(self, path: str) -> str:
-        return filesystem.qualified(self.spark, path)
-
     def _record_path(self, number: int) -> str:
         return join_path(self.path, "versions", f"{number:010d}.json")
 

@@ -1,6 +1,7 @@
 """What a job needs from the table that it loads."""
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Collection, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,16 @@ class Target(Protocol):
     def key(self) -> tuple[str, ...]:
         """The declared primary key; empty if there is none."""
 
+    @property
+    def loaded_dates(self) -> set[datetime.date]:
+        """The batch dates that upserts have named since the table was last replaced."""
+
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def head(self, n: int = 5) -> DataFrame:
+        """The first rows by the key, or any if there is none."""
+
     def replace(self, rows: DataFrame, key: Names = (), *, validate: bool = True) -> None:
         """Make the table hold exactly these rows and columns, with this primary key."""
 
@@ -33,8 +41,15 @@ class Target(Protocol):
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add those of the columns that the table lacks, filled with nulls."""
 
-    def upsert(self, changes: DataFrame, *, newer_by: Sequence[str] = (), validate: bool = True) -> None:
-        """Insert or replace by primary key, by the rules of ``keyloom.operators.upsert.upsert``."""
+    def upsert(
+        self,
+        changes: DataFrame,
+        *,
+        newer_by: Sequence[str] = (),
+        validate: bool = True,
+        dates: Collection[datetime.date] = (),
+    ) -> None:
+        """Insert or replace by the rules of ``keyloom.operators.upsert.upsert``, and record ``dates`` as loaded."""
 
 
 def require_key(table: Target) -> tuple[str, ...]:

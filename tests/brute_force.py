@@ -14,10 +14,10 @@ TYPE_PATTERNS = {
 CONVERTERS = {"bigint": int, "double": float, "boolean": lambda text: text.lower() == "true", "string": str}
 
 
-def read_export(file: dict) -> list[list[str]]:
+def read_export(file: dict, sample_lines: int | None = None) -> list[list[str]]:
     """The header and the records of a delimited or fixed-width file."""
     if file["file_name"].endswith("fwf"):
-        return _fixed_width(file["file_text"])
+        return _fixed_width(file["file_text"], sample_lines)
     sep = file["sep"] if file["sep"] in (";", "|", "\t") else ","
     # The csv module ends a record at a lone CR, so a private-use character stands in for it meanwhile.
     text = re.sub(r"\r(?!\n)", "\ue000", file["file_text"])
@@ -25,9 +25,9 @@ def read_export(file: dict) -> list[list[str]]:
     return [[field.replace("\ue000", "\r") for field in record] for record in parsed if record]
 
 
-def _fixed_width(text: str) -> list[list[str]]:
+def _fixed_width(text: str, sample_lines: int | None) -> list[list[str]]:
     lines = re.split(r"\r?\n", text)
-    used = {place for line in lines[:100] for place, character in enumerate(line) if character not in " \t"}
+    used = {place for line in lines[:sample_lines] for place, character in enumerate(line) if character not in " \t"}
     starts = sorted(place for place in used if place - 1 not in used)
     ends = sorted(place + 1 for place in used if place + 1 not in used)
     return [[line[start:end].strip(" \t") for start, end in zip(starts, ends)] for line in lines if line.strip(" \t")]

@@ -2,9 +2,10 @@
 
 import io
 import math
-from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from itertools import chain, takewhile
 from pathlib import Path
 
 import duckdb
@@ -72,3 +73,31 @@ def plan_of(rows: DataFrame) -> str:
 
 def partition_sizes(rows: DataFrame) -> list[int]:
     return list(bag(rows.selectExpr("spark_partition_id()")).values())
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the plans of all that ran in it."""
+    bus, history = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        bus.waitUntilEmpty()
+        runs = history.executionsList()
+        return (runs.apply(place) for place in reversed(range(runs.size())))
+
+    plans, last_before = [], next((run.executionId() for run in newest_first()), -1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last_before, newest_first())]
+
+
+def keys_by_file(rows: DataFrame, key: str = "id") -> list[list]:
+    """The keys of each file of a Parquet scan as they are stored, and the files by their first keys."""
+    files = defaultdict(list)
+    for path, _, value in sorted(rows.select("_metadata.file_path", "_metadata.row_index", key).collect()):
+        files[path].append(value)
+    return sorted(files.values())
+
+
+def assert_stored_in_key_order(rows: DataFrame, key: str = "id") -> None:
+    keys = list(chain.from_iterable(keys_by_file(rows, key)))
+    assert keys == sorted(keys)

@@ -3,22 +3,24 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from keyloom.errors import SchemaError, TableNotFoundError
+from keyloom.errors import OutOfOrderError, SchemaError, TableNotFoundError
 from keyloom.plans import changes as jobs
 from keyloom.plans import daily_load, initial_load
 from keyloom.plans.history import DailyHistory
-from keyloom.plans.inferred_tables import UNSUPPORTED_FILES, InferredTables
+from keyloom.plans.inferred_tables import SURPLUS_FIELDS, UNSUPPORTED_FILES, InferredTables, read_typed_cells
 from keyloom.queries import sql_parts as sql
 from keyloom.queries.drills import PlannedStop
 from keyloom.queries.inputs import live_table, read_table
 from keyloom.queries.upserts import DAILY_TABLE_VERSIONS_SQL, UPSERT_LATEST_WINS_SQL
 from keyloom.schemas import EXPORTS_SCHEMA, FIXED_WIDTH_LINES_SCHEMA, UPLOADS_SCHEMA
+from keyloom.session import settings
 from keyloom.sinks.publish import DatasetStore
 from keyloom.sources import exports
-from keyloom.sources.uploads import UploadFormat
+from keyloom.sources.uploads import UploadFormat, read_uploads
 from keyloom.storage.table import StoredTable
-from tests.support import assert_matches_sql, assert_rows, bag, frame
+from tests.support import assert_matches_sql, assert_rows, bag, frame, plan_of, plans_run
 
 DAY = dt.date(2024, 3, 1)
 EVENING = dt.datetime(2024, 3, 1, 21, 40)
@@ -43,11 +45,12 @@ def lines_of(spark, *files):
 
 
 def test_the_first_load_accounts_for_every_line(spark, target, warehouse):
-    def extract(*ids):
-        return lines_of(spark, ["header", *(f"0,{key}" + ",5" * 10 for key in ids)])
+    def extract(side, *ids):
+        return lines_of(spark, ["header", *(f"0,{key}" + ",5" * 10 for key in ids)]).selectExpr("*", f"'{side}' AS side")
 
+    lines = extract("left", 1, 2, 2, "", "x", 8).union(extract("right", 1, 2, "NA", 9))
     for _ in range(2):
-        initial_load.initial_load(extract(1, 2, 2, "", "x", 8), extract(1, 2, "NA", 9), target, warehouse.quarantine)
+        initial_load.initial_load(lines, target, warehouse.quarantine)
     assert target.key == ("id",)
     assert_rows(target.read(), [(1, *[5] * 20)])
     kept = warehouse.quarantine.read
@@ -57,6 +60,60 @@ def test_the_first_load_accounts_for_every_line(spark, target, warehouse):
     assert_rows(kept(initial_load.VIOLATING_ROWS).select("side", "id"), set_aside)
 
 
+def test_extract_files_are_read_once_and_need_the_right_header(spark, warehouse, tmp_path):
+    table, left, right = warehouse.table("numbers"), tmp_path / "left.csv", tmp_path / "right.csv"
+    lines = [f"{key},{key}" + ",5" * 10 for key in range(300)]
+    left.write_text("\n".join([",ID,A,B,C,D,E,F,G,H,I,J", *lines[:250], "", "junk", *lines[250:]]))
+    right.write_text("\r\n".join([",ID,Z,Y,X,W,V,U,T,S,R,Q", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}), plans_run(spark) as plans:
+        initial_load.load_extract_files(spark, str(left), str(right), table, warehouse.quarantine)
+    assert sum("Scan text" in plan for plan in plans) == 2 and table.read().count() == 300
+    assert_rows(warehouse.quarantine.read(initial_load.MALFORMED_LINES).select("line_no", "line_text"), [(252, "junk")])
+
+    for first_line in (",ID,B,A,C,D,E,F,G,H,I,J", lines[0]):
+        left.write_text("\n".join([first_line, lines[1]]))
+        with pytest.raises(SchemaError, match="left.csv does not begin with the header"):
+            initial_load.load_extract_files(spark, str(left), str(right), table, warehouse.quarantine)
+    assert table.version().number == 1
+
+
+def test_loading_a_missed_date_never_undoes_a_newer_one(spark, target, warehouse):
+    target.replace(frame(spark, "id bigint, a bigint"), "id")
+    later, form = dt.date(2024, 3, 10), UploadFormat("id", ["a"])
+    texts = {DAY: "ID,A\n1,1\n2,1\n", dt.date(2024, 3, 5): "ID,A\n2,5\n", later: "ID,A\n1,10\n"}
+    uploads = frame(spark, UPLOADS_SCHEMA, [(day.day, day, EVENING, "name", text) for day, text in texts.items()])
+    daily_load.daily_load(later, uploads, target, warehouse.quarantine, form)
+    with pytest.raises(OutOfOrderError):
+        daily_load.daily_load(DAY, uploads.where("file_id = 1"), target, warehouse.quarantine, form)
+    with pytest.raises(OutOfOrderError):
+        daily_load.generate_and_load_day(DAY, 1, DatasetStore(spark, warehouse.path("store")), target)
+    daily_load.backfill(DAY, DAY, uploads, target, warehouse.quarantine, form)
+    assert_rows(target.read(), [(1, 10), (2, 1)])
+
+
+def test_the_parts_of_an_upload_are_refused_together_and_empty_files_are_reported(spark, warehouse, tmp_path):
+    uploads = {
+        "good": ["ID,A\n1,1\n", "A,ID\n1.0,1\n2,2\n"],
+        "conflict": ["ID,A\n3,1\n", "ID,A\n3,2\n"],
+        "junk part": ["ID,A\n4,1\n", "ID,A\n5,junk\n"],
+        "empty": [""],
+    }
+    for feed, parts in uploads.items():
+        folder = tmp_path / "in" / feed / f"new_data_{DAY}.csv"
+        folder.mkdir(parents=True)
+        for number, text in enumerate(parts):
+            (folder / f"part-{number}").write_text(text)
+    table = warehouse.table("numbers")
+    table.replace(frame(spark, "id bigint, a bigint"), "id")
+    with plans_run(spark) as plans:
+        source = read_uploads(spark, str(tmp_path / "in"))
+        daily_load.daily_load(DAY, source, table, warehouse.quarantine, UploadFormat("id", ["a"]))
+    assert_rows(table.read(), [(1, 1), (2, 2)])
+    reasons = ["conflicting_id"] * 2 + ["bad_measure"] * 2 + ["bad_header"]
+    assert_rows(warehouse.quarantine.read(daily_load.REFUSED_FILES).select("reason"), zip(reasons))
+    assert sum("block_no" in plan for plan in plans) == 1
+
+
 def test_a_daily_load_takes_its_separator_key_and_columns(spark, target, warehouse):
     target.replace(frame(spark, "code bigint, a int, b int", [(1, 0, 0)]), "code")
     texts = [(DAY, "B;CODE;note\n2.5;1;x,y\n4;2;\n"), (DAY, "CODE;B\n3;1,5\n"), (dt.date(2024, 3, 2), "CODE;B\n4;4\n")]
@@ -119,15 +176,16 @@ def test_fixed_width_files_without_a_column_and_lines_without_a_key_are_kept(spa
 def test_a_history_resumes_after_its_last_finished_date(spark, warehouse, awkward_dir):
     base, changes = read_table(spark, awkward_dir, "keyed_numbers"), read_table(spark, awkward_dir, "daily_changes")
     days = warehouse.table("history")
+    DailyHistory(days).start(base)
     with pytest.raises(PlannedStop):
-        DailyHistory(base, stopping_at(days, 3)).advance(changes, warehouse.quarantine, days_per_commit=2)
+        DailyHistory(stopping_at(days, 3)).advance(changes, warehouse.quarantine, days_per_commit=2)
 
-    history = DailyHistory(base, days)
+    history = DailyHistory(days)
     assert len(history.finished_dates()) == 2
     with pytest.raises(TableNotFoundError):
         history.as_of(DAY)
     for _ in range(2):
-        history.advance(changes, warehouse.quarantine)
+        history.advance(changes, warehouse.quarantine, days_per_commit=31)
     assert days.version().number == 3
     assert_matches_sql(history.summary(), awkward_dir, DAILY_TABLE_VERSIONS_SQL)
     for day in history.finished_dates()[::4]:
@@ -137,6 +195,39 @@ def test_a_history_resumes_after_its_last_finished_date(spark, warehouse, awkwar
     assert_matches_sql(rejected.select("batch_id", "line_no", "reason"), awkward_dir, REJECTED_SQL)
 
 
+@pytest.mark.parametrize("second_feed", ["batch_id % 2 = 1", "true"], ids=["only the late rows", "the whole feed"])
+def test_a_history_takes_in_late_changes_of_finished_dates(spark, warehouse, awkward_dir, second_feed):
+    history, changes = DailyHistory(warehouse.table("history")), read_table(spark, awkward_dir, "daily_changes")
+    history.start(read_table(spark, awkward_dir, "keyed_numbers"))
+    for feed in ("batch_id % 2 = 0", second_feed):
+        history.advance(changes.where(feed), warehouse.quarantine, days_per_commit=31)
+    assert_matches_sql(history.summary(), awkward_dir, DAILY_TABLE_VERSIONS_SQL)
+    assert_matches_sql(history.as_of(history.finished_dates()[-1]), awkward_dir, UPSERT_LATEST_WINS_SQL)
+
+
+def test_inferred_tables_cut_nothing_and_share_their_files(spark, warehouse):
+    wide_at_the_end = "ID    A\n" + " 1    2\n" * 150 + " 7 9505\n 8 null\n"
+    files = [(0, "a.fwf", None, wide_at_the_end), *((n, "b.csv", None, "ID\n1\n") for n in range(1, 50))]
+    tables = InferredTables(warehouse.table("exports"))
+    tables.load(frame(spark, EXPORTS_SCHEMA, [*files, (50, "c.csv", None, "ID\n1\n2,x,\n")]), warehouse.quarantine)
+    assert_rows(tables.read(0).where("ID > 1"), [(7, 9505), (8, None)])
+    assert len(tables.read(0).inputFiles()) == 1 and "EqualTo(file_id,0)" in plan_of(tables.read(0))
+    assert warehouse.quarantine.read(SURPLUS_FIELDS).collect() == [(50, 1, ["x", ""])]
+
+
+def test_reading_a_path_reports_what_it_cannot_use(spark, warehouse, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, text in {"a.csv": "ID;A\n1;x;extra\n", "b.csv.gz": "made up: not gzip", "c.txt": ""}.items():
+        (folder / name).write_text(text)
+    cells = read_typed_cells(spark, str(folder), warehouse.quarantine, ";", ["A"])
+    assert_rows(cells.drop("file_id"), [(0, 1, "A", "string", None, None, None, "x")])
+    assert_rows(warehouse.quarantine.read(UNSUPPORTED_FILES).select("file_name"), [("b.csv.gz",), ("c.txt",)])
+    assert warehouse.quarantine.read(SURPLUS_FIELDS).first().surplus_fields == ["extra"]
+    with pytest.raises(AnalysisException, match="does not exist"):
+        read_typed_cells(spark, str(folder / "absent.csv"), warehouse.quarantine)
+
+
 def test_each_file_becomes_a_table_with_its_own_columns(spark, warehouse):
     files = [
         (1, "a.csv", "|", '|n|N|"odd `name`.x"|ok\n0|1|2|x|True\n1||2.0|007|false\n'),

@@ -8,18 +8,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from keyloom.queries import loads, outputs, reports, scans, shaping
+from keyloom.queries import joins, loads, outputs, reports, scans, shaping, upserts
 from keyloom.queries import sql_parts as sql
 from keyloom.schemas import MEASURES, NUMBERED_MEASURES
 from keyloom.session import settings
-from tests.brute_force import cell, named_cell, read_export, type_of, typed
-from tests.support import AS_IF_LARGE, assert_rows, records, run_sql
+from tests.brute_force import TYPE_PATTERNS, cell, named_cell, read_export, type_of, typed
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, records, run_sql
 
 
-def exports(tables_dir, *suffixes):
+def exports(tables_dir, *suffixes, sample_lines=None):
     """The files with one of the suffixes that have a header, each with that header and its records."""
     for file in records(tables_dir, "export_files"):
-        if file["file_name"].endswith(suffixes) and (parsed := read_export(file)):
+        if file["file_name"].endswith(suffixes) and (parsed := read_export(file, sample_lines)):
             yield file, parsed[0], parsed[1:]
 
 
@@ -61,7 +61,7 @@ def test_csv_schema_inference(spark, tables_dir):
 def test_read_by_extension(spark, tables_dir):
     expected = [
         (file["file_id"], file["file_name"][-3:], named_cell(header, row, "ID"), named_cell(header, row, "A"))
-        for file, header, rows in exports(tables_dir, "csv", "fwf")
+        for file, header, rows in exports(tables_dir, "csv", "fwf", sample_lines=100)
         for row in rows
     ]
     expected += [
@@ -87,6 +87,41 @@ def test_load_inferred_table(spark, tables_dir):
     assert not loaded
 
 
+def test_read_path_typed(spark, tables_dir):
+    expected = []
+    for file, header, rows in exports(tables_dir, "csv", "fwf"):
+        for place, name in enumerate(header):
+            kind = type_of(column_values(rows, place))
+            for record_no, row in enumerate(rows):
+                values = (typed(cell(row, place), kind) if other == kind else None for other in TYPE_PATTERNS)
+                expected.append((file["file_id"], record_no, place, name or f"Unnamed: {place}", kind, *values))
+    assert_rows(scans.read_path_typed(spark, tables_dir), expected)
+
+
+def test_small_batch_upsert(spark, tables_dir):
+    result = upserts.small_batch_upsert(spark, tables_dir)
+    assert_matches_sql(result.drop("old_file", "rewritten"), tables_dir, upserts.AFTER_NEWEST_BATCH_SQL)
+
+    changes = records(tables_dir, "daily_changes")
+    newest = max(((row["batch_date"], row["landed_at"], row["batch_id"]) for row in changes), default=None)
+    changed = {row["id"] for row in changes if row["batch_id"] == newest[-1]} - {None}
+    files = defaultdict(list)
+    for row in sorted(result.select("id", "old_file", "rewritten").collect()):
+        files[row.old_file].append(row)
+    assert all(row.rewritten and row.id in changed for row in files.pop(None, []))
+    n_before = len(records(tables_dir, "keyed_numbers"))
+    assert sum(map(len, files.values())) == n_before and (len(files) >= 100 or n_before < 600)
+    for number, rows in files.items():
+        assert number == 0 or files[number - 1][-1].id < rows[0].id
+        assert any(rows[0].id <= key <= rows[-1].id for key in changed) or not any(row.rewritten for row in rows)
+
+
+def test_database_declare_primary_key(spark, tables_dir):
+    result = joins.database_declare_primary_key(spark, tables_dir)
+    assert_matches_sql(result.drop("message"), tables_dir, joins.DATABASE_KEY_STATUSES_SQL)
+    assert all(bool(row.message) == (row.status != "declared") for row in result.collect())
+
+
 def test_read_index_join(spark, tables_dir):
     with settings(spark, AS_IF_LARGE):
         joined = loads.read_index_join(spark, tables_dir)
@@ -156,9 +191,13 @@ def test_generate_daily_batches(spark, sample_dir):
         assert abs((batches.id < quarter * 10_000_000).mean() - quarter / 4) < 3 / math.sqrt(len(batches))
 
 
-def test_daily_generate_and_load(spark, tables_dir):
+@pytest.mark.parametrize("query", [loads.daily_generate_and_load, loads.daily_generate_and_load_database])
+def test_daily_generate_and_load(spark, tables_dir, query):
     before = {row["id"]: row for row in records(tables_dir, "keyed_numbers")}
-    after = [row.asDict() for row in loads.daily_generate_and_load(spark, tables_dir).collect()]
+    after = [row.asDict() for row in query(spark, tables_dir).collect()]
+    if query is loads.daily_generate_and_load_database:
+        assert all((row["n_lines"] == 0) == (row["action"] == "kept") for row in after)
+        assert sum(row.pop("n_lines") for row in after) == 100
     actions = Counter(row["action"] for row in after)
     assert len({row["id"] for row in after}) == len(after) == len(before) + actions["inserted"]
     assert (75 if len(before) >= 600 else 1) <= actions["inserted"] + actions["updated"] <= 100

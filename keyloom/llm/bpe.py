@@ -63,8 +63,9 @@ class BytePairCodec:
             raise UnsupportedFormatError(f"{name} is not a deterministic BPE model")
         if parts["decoder"] and parts["decoder"]["type"] != "ByteLevel":
             raise UnsupportedFormatError(f"the {parts['decoder']['type']} decoder of {name} is not supported")
-        words = split_words(pa.array([_PROBE]), codec.keeps_space)
-        if codec.encode_words(words.distinct).take(words.codes).flatten() != codec.encode_words(pa.array([_PROBE])).values:
+        probe = pa.array([_PROBE])
+        words = split_words(probe, codec.keeps_space)
+        if codec.encode_words(words.distinct).take(words.codes).flatten() != codec.encode_words(probe).values:
             raise UnsupportedFormatError(f"the pieces of {name} reach across words")
         return codec
 
@@ -84,8 +85,8 @@ class BytePairCodec:
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word by itself."""
-        encode = self.tokenizer.encode
-        return pa.array((encode(word, add_special_tokens=False).ids for word in words.to_pylist()), pa.list_(pa.int32()))
+        encode = functools.partial(self.tokenizer.encode, add_special_tokens=False)
+        return pa.array((encode(word).ids for word in words.to_pylist()), pa.list_(pa.int32()))
 
     def pieces(self) -> pa.Table:
         """The bytes that each id decodes to."""
@@ -184,7 +185,9 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes(map(byte_of.get, piece)) if set(piece) <= byte_of.keys() else piece.encode()
 
 
-def _split_into_blocks(batches: Iterable[pa.RecordBatch], keep_space: bool, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _split_into_blocks(
+    batches: Iterable[pa.RecordBatch], keep_space: bool, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
     block, pages, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
         for part in text_chunks(batch["text"], min(_PAGE_BYTES, block_bytes)):

@@ -17,6 +17,7 @@ _SAMPLED_POSITIONS = 3
 _FEWEST_SAMPLERS = 16
 _LEAST_TRIALS = 400
 _SEED = 20160619
+_INSERT, _DELETE = 0, 1
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,7 @@ def _odd_numbers(random: np.random.Generator, shape: int | tuple[int, ...]) -> n
 def _edited(random: np.random.Generator, symbols: np.ndarray, size: int, edits: int) -> list[int]:
     """The first ``size`` symbols after random insertions, deletions and substitutions among them."""
     edited = symbols.tolist()
-    for place, kind, symbol in zip(random.integers(size, size=edits), random.integers(3, size=edits), _odd_numbers(random, edits)):
-        edited[place : place + (kind != 0)] = [] if kind == 1 else [int(symbol)]
+    places, kinds = random.integers(size, size=edits), random.integers(3, size=edits)
+    for place, kind, symbol in zip(places, kinds, _odd_numbers(random, edits)):
+        edited[place : place + (kind != _INSERT)] = [] if kind == _DELETE else [int(symbol)]
     return edited[:size]

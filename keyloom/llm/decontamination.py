@@ -68,7 +68,8 @@ def mark_contamination(
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2, **options) -> DataFrame:
     """The documents, with all their columns, in which ``mark_contamination`` finds nothing."""
-    marked = mark_contamination(documents.select(F.struct("*").alias("row"), "text"), benchmark, max_edit_share, **options)
+    wrapped = documents.select(F.struct("*").alias("row"), "text")
+    marked = mark_contamination(wrapped, benchmark, max_edit_share, **options)
     return marked.where(F.size("matches") == 0).select("row.*")
 
 
@@ -130,20 +131,13 @@ class _SizeClass:
         return cls(size, int(edits.max()), int((lengths + edits).max()), least_pairs, walks, keys, owners, _HashSet.of(keys))
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The distinct (start, item) rows for windows that share a key with an item. Equal windows are embedded once."""
+        """The distinct (start, item) rows of windows that collide with an item. Equal windows are embedded once."""
         contents = functools.reduce(arrays.combine, (symbols.take(starts + n, mode="clip") for n in range(self.size)))
         order = np.argsort(contents)
         starts, copies = starts[order], np.append(np.flatnonzero(arrays.run_starts(contents[order])), len(starts))
-        step = max(_SYMBOLS_PER_EMBEDDING // self.size, 1)
-        windows, items = np.divmod(
-            np.concatenate(
-                [
-                    self._probe(symbols, starts[copies[:-1][first : first + step]]) + (first << 32)
-                    for first in range(0, len(copies) - 1, step)
-                ]
-            ),
-            1 << 32,
-        )
+        distinct, step = starts[copies[:-1]], max(_SYMBOLS_PER_EMBEDDING // self.size, 1)
+        found = [self._probe(symbols, distinct[n : n + step]) + (n << 32) for n in range(0, len(distinct), step)]
+        windows, items = np.divmod(np.concatenate(found), 1 << 32)
         counts = np.diff(copies)[windows]
         return np.column_stack([starts[arrays.ranges(copies[windows], counts)], np.repeat(items, counts)])
 
@@ -155,7 +149,8 @@ class _SizeClass:
             # A key of 0 samples nothing but the padding after a window.
             places = np.flatnonzero(self.key_set.may_hold(keys) & (keys != 0))
             first, after = (np.searchsorted(self.keys, keys[places], side) for side in ("left", "right"))
-            found.append(np.repeat(places % len(starts) << 32, after - first) | self.items[arrays.ranges(first, after - first)])
+            windows = np.repeat(places % len(starts), after - first)
+            found.append(windows << 32 | self.items[arrays.ranges(first, after - first)])
         return np.unique(np.concatenate(found))
 
 
@@ -194,7 +189,8 @@ class ItemIndex:
                 start = cgk.passage_start(pattern, stretch[:end], edits)
                 match = (edits, first + start - int(bounds[owner]), end - start)
                 closest[owner][item] = min(match, closest[owner].get(item, match))
-        return pa.array([[(self.item_ids[item], *found[item]) for item in sorted(found)] for found in closest], _ARROW_MATCHES)
+        matches = [[(self.item_ids[item], *found[item]) for item in sorted(found)] for found in closest]
+        return pa.array(matches, _ARROW_MATCHES)
 
     def _collisions(self, symbols: np.ndarray) -> np.ndarray:
         """Embed and look up all windows but those with too few of the items' word pairs to begin a copy."""

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,6 +36,14 @@ _NODES = pa.schema(
     }
 )
 
+# Junk that only one side has is that side's fault. Otherwise a side is at fault if it has no sound record.
+_AT_FAULT = f"""CASE
+    WHEN left.state = '{warc.UNREADABLE}' AND right IS NULL THEN 'left'
+    WHEN right.state = '{warc.UNREADABLE}' AND left IS NULL THEN 'right'
+    WHEN left IS NULL OR left.state != '{warc.INTACT}'
+        THEN IF(right IS NULL OR right.state != '{warc.INTACT}', 'both', 'left')
+    WHEN right IS NULL OR right.state != '{warc.INTACT}' THEN 'right' END"""
+
 
 def write_trees(archive: DataFrame, path: str) -> DataFrame:
     """Hash the files of ``warc.read_archive`` in one pass without a shuffle, store the trees and read them back.
@@ -43,8 +51,8 @@ def write_trees(archive: DataFrame, path: str) -> DataFrame:
     Rows without a file name are ignored. An empty file, or one with null content, has a root and no other node.
     """
     ship_package(archive.sparkSession)
-    nodes = archive.select("file", "content").where("file IS NOT NULL").mapInArrow(_hash_files, from_arrow_schema(_NODES))
-    nodes.write.partitionBy("level").parquet(path)
+    files = archive.select("file", "content").where("file IS NOT NULL")
+    files.mapInArrow(_hash_files, from_arrow_schema(_NODES)).write.partitionBy("level").parquet(path)
     return read_trees(archive.sparkSession, path)
 
 
@@ -101,17 +109,18 @@ def _without_shifted(pairs: DataFrame) -> DataFrame:
     surplus = records.groupBy("file", "digest").agg(F.sum(F.expr("IF(side = 'left', 1, -1)")).alias("surplus"))
     unmatched = store(records.join(surplus.where("surplus != 0"), ["file", "digest"], "semi"))
     kept = unmatched.unionByName(records.join(unmatched, "file", "anti"))
-    return _pair_up(*(kept.where(F.col("side") == side).selectExpr("file", "offset", f"node AS {side}") for side in ("left", "right")))
+
+    def side(name: str) -> DataFrame:
+        return kept.where(F.col("side") == name).selectExpr("file", "offset", f"node AS {name}")
+
+    return _pair_up(side("left"), side("right"))
 
 
-def _describe(pairs: DataFrame, status) -> DataFrame:
-    left, right = (F.expr(f"{side} IS NULL OR {side}.state != '{warc.INTACT}'") for side in ("left", "right"))
-    left_junk, right_junk = (F.expr(f"{one}.state = '{warc.UNREADABLE}' AND {other} IS NULL") for one, other in (("left", "right"), ("right", "left")))
-    at_fault = F.when(left_junk, "left").when(right_junk, "right").when(left & right, "both").when(left, "left").when(right, "right")
+def _describe(pairs: DataFrame, status: Column) -> DataFrame:
     return pairs.select(
         "file",
         status.alias("status"),
-        at_fault.alias("at_fault"),
+        F.expr(_AT_FAULT).alias("at_fault"),
         "offset",
         F.greatest("left.length", "right.length").alias("length"),
         F.greatest("left.n_records", "right.n_records").alias("n_records"),

@@ -31,7 +31,7 @@ _MIXERS = np.uint32(0xCC9E2D51), np.uint32(0x85EBCA6B)
 
 @dataclass(frozen=True)
 class Ngrams:
-    """Runs of 1 to ``longest`` characters, hashed to ``2 ** bits`` features. Anything but a letter counts as a space."""
+    """Runs of 1 to ``longest`` characters, hashed to ``2 ** bits`` features. All but letters count as spaces."""
 
     longest: int = 3
     bits: int = 18
@@ -54,7 +54,8 @@ class Ngrams:
         starts = np.flatnonzero(arrays.run_starts(keys))
         distinct = keys[starts]
         features = (distinct & (2**self.bits - 1)).astype(np.int32)
-        return features, np.diff(starts, append=len(keys)), np.searchsorted(distinct >> self.bits, np.arange(len(bounds)))
+        counts = np.diff(starts, append=len(keys))
+        return features, counts, np.searchsorted(distinct >> self.bits, np.arange(len(bounds)))
 
     def tf_idf(self, texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like ``count``, with ``(1 + log count) * idf`` scaled to unit length in place of the counts."""
@@ -89,8 +90,9 @@ class LanguageModel:
     def classify(self, texts: pa.Array) -> pa.StructArray:
         chances = softmax(self.logits(*self.ngrams.tf_idf(texts, self.idf)) / self.temperature)
         has_letter = pc.match_substring_regex(texts, r"\pL")
+        likeliest = pa.array(self.languages or [UNDETERMINED]).take(chances.argmax(axis=1))
         return arrays.to_struct(
-            lang_pred=pc.if_else(has_letter, pa.array(self.languages or [UNDETERMINED]).take(chances.argmax(1)), UNDETERMINED),
+            lang_pred=pc.if_else(has_letter, likeliest, UNDETERMINED),
             score=chances.max(axis=1) * np.asarray(has_letter) * bool(self.languages),
         )
 

@@ -11,7 +11,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def fit_margins(margins: LinearMap, transposed: LinearMap, n_weights: int, penalty: float, steps: int = 25) -> np.ndarray:
+def fit_margins(
+    margins: LinearMap, transposed: LinearMap, n_weights: int, penalty: float, steps: int = 25
+) -> np.ndarray:
     """The weights that minimize ``sum(log(1 + exp(-margins(weights)))) + penalty * |weights|^2 / 2``.
 
     ``margins`` multiplies the matrix of examples, each signed so that a positive margin is right, by a vector of

@@ -93,7 +93,7 @@ class Similarity:
         )
 
     def prune(self, bands: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Compare pairs of rows of ``bands`` batch by batch, dropping a pair as soon as it is almost surely too unlike."""
+        """Compare pairs of rows of ``bands`` batch by batch, dropping each once it is almost surely too unlike."""
         hashes, matches = bands.view("<u2"), np.zeros(len(left), np.int64)
         for number, least in enumerate(self.least_matches):
             batch = np.ascontiguousarray(hashes[:, number * HASHES_PER_BATCH :][:, :HASHES_PER_BATCH])

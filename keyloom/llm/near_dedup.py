@@ -53,7 +53,8 @@ def group_near_duplicates(
     spark = documents.sparkSession
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     signature = map_texts(spark, similarity.sign, _SIGNATURE)
-    rows = spread(texts).select("doc_id", F.struct(F.xxhash64("text").alias("text_hash"), signature.alias("set")).alias("it"))
+    reading = F.struct(F.xxhash64("text").alias("text_hash"), signature.alias("set"))
+    rows = spread(texts).select("doc_id", reading.alias("it"))
     signed = store(rows.groupBy("doc_id").agg(F.max("it").alias("it")).select("doc_id", "it.text_hash", "it.set.*"))
 
     first_of_equals = F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("first")
@@ -90,8 +91,8 @@ class _Linker:
 
     def _followers(self) -> DataFrame:
         """The members of every bucket but its ``leader``, each with the share of a tile's side that it takes."""
-        load = F.greatest(F.col("n_shingles") / self.tile_shingles, F.lit(1 / _MEMBERS_PER_SIDE))
-        members = self.sets.select("doc_id", F.least(load, F.lit(1)).alias("load"), F.posexplode("bands").alias(*_BUCKET))
+        load = F.least(F.greatest(F.col("n_shingles") / self.tile_shingles, F.lit(1 / _MEMBERS_PER_SIDE)), F.lit(1))
+        members = self.sets.select("doc_id", load.alias("load"), F.posexplode("bands").alias(*_BUCKET))
         buckets = members.groupBy(*_BUCKET).agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
         leaders = store(buckets.where("n > 1").drop("n"))
         return store(lookup(members, leaders, _BUCKET).where("doc_id != leader"))
@@ -150,17 +151,20 @@ def _remaining_tiles(followers: DataFrame) -> DataFrame:
     )
     inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     own, other, n_outer = F.col("own"), F.col("other"), F.col("n_outer")
+    n_partner_blocks = n_outer + F.when(inside, 0).otherwise(F.col("n_inner"))
     placed = (
         lookup(followers, store(divided), _BUCKET)
         .withColumn("own", F.when(inside, n_outer + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, n_outer)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_outer + F.when(inside, 0).otherwise(F.col("n_inner")) - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partner_blocks - 1)))
     )
     side = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH).alias("side")
     tile = _tile(F.col("band"), F.col("key"), F.least(own, other), F.greatest(own, other))
     return placed.select(tile, side, "doc_id", "component")
 
 
-def _over_whole_tiles(step: Callable, similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _over_whole_tiles(
+    step: Callable, similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Call ``step(similarity, members, bounds)`` on batches of sorted members that hold no tile in part."""
     pending = None
     for batch in batches:
@@ -175,7 +179,7 @@ def _over_whole_tiles(step: Callable, similarity: Similarity, batches: Iterable[
 
 def _screen(similarity: Similarity, members: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
     """The members that are in a pair which survives pruning; a left one lists its ``partners``."""
-    ids, sides, components, sizes = (np.asarray(members[name]) for name in ("doc_id", "side", "component", "n_shingles"))
+    ids, sides, components, sizes = map(np.asarray, members.select(["doc_id", "side", "component", "n_shingles"]))
     bands = arrays.from_lists(members["bands"])[0].reshape(len(members), -1)
     tile_bands = np.asarray(members["tile"].field("band"))
     lefts, rights = [], []
@@ -227,6 +231,7 @@ def _verify_tile(similarity: Similarity, tile: pa.RecordBatch, sets: list[np.nda
             is_shared = marks.take(np.concatenate([sets[other] for other in others]))
             marks[sets[member]] = False
             shared = np.add.reduceat(is_shared, arrays.bounds_of(sizes[others])[:-1], dtype=np.int64)
-            joined = labels[np.append(others[similarity.reaches(shared, sizes[member] + sizes[others] - shared)], member)]
+            linked = others[similarity.reaches(shared, sizes[member] + sizes[others] - shared)]
+            joined = labels[np.append(linked, member)]
             labels[(labels[:, None] == joined).any(axis=1)] = joined.min()
     return {(old, new) for old, new in zip(before.tolist(), labels.tolist()) if old != new}

@@ -44,8 +44,9 @@ def assign_surrogates(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
     assigned = pending.selectExpr(*_ENTITY, "entity AS surrogate", "0 AS attempt").limit(0)
     for attempt in range(_MOST_ATTEMPTS):
         offers = pending.withColumn("surrogate", surrogates.draw(F.col("kind"), F.col("entity"), F.lit(attempt)))
+        # A value that is taken enters as a claim without an entity.
         claims = offers.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
-        free = claims.agg(F.min("entity").alias("entity"), F.bool_and(F.isnotnull("entity")).alias("is_free")).where("is_free")
+        free = claims.agg(F.min("entity").alias("entity"), F.expr("every(entity IS NOT NULL) AS free")).where("free")
         granted, n_granted = store_counted(free.select(*_ENTITY, "surrogate", F.lit(attempt).alias("attempt")))
         assigned, taken = assigned.union(granted), taken.union(granted.select("kind", "surrogate"))
         if n_granted == n_pending:
@@ -74,13 +75,19 @@ def _rewriting(documents: DataFrame, surrogates: Surrogates) -> tuple[DataFrame,
 def _rewritten(text: Column, surrogates: Surrogates, attempts: Column) -> Column:
     def replace(mention: Column) -> Column:
         attempt = F.coalesce(attempts[F.concat_ws(" ", mention.kind, mention.entity)], F.lit(0))
-        surrogate = let(surrogates.draw(mention.kind, mention.entity, attempt), lambda drawn: in_layout_of(mention, drawn))
+        drawn = surrogates.draw(mention.kind, mention.entity, attempt)
+        surrogate = let(drawn, lambda own: in_layout_of(mention, own))
         return mention.withField("value", F.when(mention.kind.isNull(), mention.value).otherwise(surrogate))
 
+    def report(mention: Column) -> Column:
+        return F.struct(mention.kind.alias("kind"), mention.value.alias("surrogate"))
+
     def assemble(gaps: Column, mentions: Column) -> Column:
         new_text = interleave(gaps, F.transform(mentions, lambda mention: F.concat(mention.lead, mention.value)))
-        replaced = F.filter(mentions, lambda mention: mention.kind.isNotNull())
-        listed = F.transform(replaced, lambda mention: F.struct(mention.kind.alias("kind"), mention.value.alias("surrogate")))
+        listed = F.transform(F.filter(mentions, lambda mention: mention.kind.isNotNull()), report)
         return F.struct(new_text.alias("text"), F.coalesce(listed, F.array()).alias("replacements"))
 
-    return let(find_mentions(text), lambda found: let(F.transform(found.mentions, replace), lambda new: assemble(found.gaps, new)))
+    def rewrite(found: Column) -> Column:
+        return let(F.transform(found.mentions, replace), lambda replaced: assemble(found.gaps, replaced))
+
+    return let(find_mentions(text), rewrite)

@@ -41,11 +41,11 @@ class Pattern:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
-_SECRET_WORDS = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
+_SECRET_LEAD = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
 
 PATTERNS = (
     Pattern("email", r"[\pL\pN][\pL\pM\pN._%+-]{0,63}+@(?:[\pL\pN-]{1,63}\.){1,8}\pL{2,24}"),
-    Pattern("secret", r"""(?=\S{0,3}[\pL\pN])[^\s"',;]{6,}+""", rf"""(?i:{_SECRET_WORDS})["']? {{0,3}}[:=] {{0,3}}["']?"""),
+    Pattern("secret", r"""(?=\S{0,3}[\pL\pN])[^\s"',;]{6,}+""", _SECRET_LEAD),
     Pattern("access_key", r"[A-Za-z0-9][A-Za-z0-9_-]{15,}+", r"A[KS]IA|gh[oprsu]_|sk-|xox[abp]-"),
     Pattern("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Pattern("card", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
@@ -94,7 +94,8 @@ def _describe(match: Column, names: Column) -> Column:
     def structured(pattern: Pattern) -> Column:
         whole = rf"\A({pattern.lead})({pattern.value})\z"
         lead, value = (F.regexp_extract(match, whole, group) for group in (1, 2))
-        return F.when(match.rlike(whole), mention(F.lit(pattern.kind), lead, value, _without_layout(pattern.kind, value)))
+        entity = _without_layout(pattern.kind, value)
+        return F.when(match.rlike(whole), mention(F.lit(pattern.kind), lead, value, entity))
 
     is_given = match.isin(_ALL_GIVEN)
     kind = F.when(F.array_contains(names, match), F.when(is_given, GIVEN_NAME).otherwise(NAME))

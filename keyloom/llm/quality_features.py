@@ -53,7 +53,7 @@ def _statistics(words: Words, shapes: Words, lines: Words) -> np.ndarray:
 
 
 def _shapes(words: pa.Array) -> pa.Array:
-    """Each run of capitals as ``A``, of other letters as ``a``, of digits as ``9``; other ASCII stays, the rest is ``~``."""
+    """Runs of capitals as ``A``, other letters as ``a``, digits as ``9`` and anything else beyond ASCII as ``~``."""
     points, bounds = arrays.code_points(words)
     characters = points.view("<U1")
     kinds = np.select(

@@ -67,7 +67,8 @@ def fit_ranker(
 
     wanted = spark.createDataFrame(pa.table({"doc_id": np.union1d(winners, losers)}))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(wanted), "doc_id", "semi")
-    distinct = texts.groupBy("doc_id").agg(F.max("text").alias("text")).repartition(spark.sparkContext.defaultParallelism)
+    dealt = texts.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    distinct = dealt.groupBy("doc_id").agg(F.max("text").alias("text"))
     found = distinct.select("doc_id", map_texts(spark, _feature_lists, "array<float>").alias("features")).toArrow()
     found = found.sort_by("doc_id")
     ids, features = found["doc_id"].to_numpy(), arrays.from_lists(found["features"])[0].reshape(-1, N_FEATURES)

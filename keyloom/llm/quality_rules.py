@@ -23,15 +23,16 @@ from keyloom.llm.tasks import chunks_by_size, map_texts, spread, text_chunks
 from keyloom.llm.vocabularies import piece_model, rank_encoding, read_vocabulary
 from keyloom.llm.words import Words, filled_lines
 from keyloom.operators.skew import lookup
+from keyloom.schemas import typed
 
 # Unicode's names of the scripts that are told apart; any other text is in "Other".
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Han", "Hiragana", "Katakana", "Hangul")
+SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Han Hiragana Katakana Hangul".split()
 # Entropy is averaged over windows of about this many tokens, so that it does not depend on the length of a text.
 ENTROPY_WINDOW = 128
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 _MEASURES = ("chars_per_token", "chars_per_byte_token", "byte_fallback_share", "token_entropy")
-_FIELDS = ", ".join([*(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in _MEASURES), "script string"])
+_FIELDS = f"{typed(_COUNTS, 'bigint')}, {typed(_MEASURES, 'double')}, script string"
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Tokenizers see each distinct word of this much text once.
 _SHARED_BYTES = 16 * 1024**2
@@ -63,7 +64,7 @@ def judge_documents(
         bands = store(fit_bands(measured))
     outside = (F.when(~F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), name) for name in _MEASURES)
     judged = lookup(measured, bands, "band_group", "left").withColumn("out_of_band", F.array_compact(F.array(*outside)))
-    return judged.select(*measured.columns, "out_of_band", (~F.col("base_failed") & (F.size("out_of_band") == 0)).alias("kept"))
+    return judged.selectExpr(*measured.columns, "out_of_band", "NOT base_failed AND size(out_of_band) = 0 AS kept")
 
 
 def measure_documents(
@@ -84,14 +85,17 @@ def measure_documents(
     """
     spark = documents.sparkSession
     files = spark.sparkContext.broadcast([read_vocabulary(spark, name, folder) for name in (pieces, byte_ranks)])
-    measures = map_texts(spark, lambda texts: _measure(texts, rules.repeat_window, *files.value), _FIELDS, _SHARED_BYTES)
+    window = rules.repeat_window
+    measures = map_texts(spark, lambda texts: _measure(texts, window, *files.value), _FIELDS, _SHARED_BYTES)
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     measured = spread(documents.select("doc_id", "text", lang.cast("string").alias("lang"))).withColumn("it", measures)
     derived = {"base_failed": rules.failed(), "band_group": F.coalesce("lang", "script")}
     return measured.select("doc_id", "lang", "it.*").withColumns(derived).drop("lang")
 
 
-def fit_bands(measured: DataFrame, spread_factor: float = 4.0, tolerance: float = 0.25, slack: float = 0.05) -> DataFrame:
+def fit_bands(
+    measured: DataFrame, spread_factor: float = 4.0, tolerance: float = 0.25, slack: float = 0.05
+) -> DataFrame:
     """Per ``band_group``, ``<measure>_low`` and ``<measure>_high`` from all documents that pass the base rules.
 
     A band reaches ``spread_factor`` interquartile ranges to either side of the median. So that a small or uniform
@@ -116,7 +120,7 @@ def _measure(texts: pa.Array, repeat_window: int, pieces: bytes, byte_ranks: byt
     merged = pa.concat_arrays([words.distinct for _, words in chunks]).dictionary_encode()
     model, encoding = piece_model(pieces), rank_encoding(byte_ranks)
     ids, id_bounds = _tokenize(merged.dictionary, functools.partial(model.encode, num_threads=1))
-    _, byte_bounds = _tokenize(merged.dictionary, lambda words: [encoding.encode_ordinary(f" {word}") for word in words])
+    _, byte_bounds = _tokenize(merged.dictionary, lambda some: [encoding.encode_ordinary(f" {word}") for word in some])
     n_ids, n_byte_ids, scripts = np.diff(id_bounds), np.diff(byte_bounds), _scripts(merged.dictionary)
     n_fallbacks = arrays.row_sums(_fallback_flags(pieces)[ids], id_bounds)
 

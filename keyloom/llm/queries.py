@@ -34,7 +34,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
         }
     )
-    return bpe.decode(encoded, codec).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    decoded = bpe.decode(encoded, codec)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the base counts and tokenizer measures, and whether it passes the rules and its language's bands."""
+    """Per document, the base counts and tokenizer measures, and whether it passes the rules and its bands."""
     judged = judge_documents(read_table(spark, sf_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
@@ -72,7 +73,7 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data and secrets, and the kinds that were replaced."""
     replaced = replace_pii(read_table(spark, sf_dir, "documents"), pii_key(spark))
-    return replaced.select("doc_id", "text", F.size("replacements").alias("n_replaced"), F.col("replacements.kind").alias("kinds"))
+    return replaced.selectExpr("doc_id", "text", "size(replacements) AS n_replaced", "replacements.kind AS kinds")
 
 
 def pii_key(spark: SparkSession) -> bytes:

@@ -207,7 +207,8 @@ def _by_shard(block: pa.Table, cells: np.ndarray, **columns: np.ndarray) -> pa.T
     shards = (cells >> 32).astype(np.int32)
     starts = np.flatnonzero(arrays.run_starts(shards))
     bounds = np.append(starts, len(cells))
-    lists = {name: arrays.to_lists(values, bounds) for name, values in {"keys": cells.astype(np.int32), **columns}.items()}
+    columns = {"keys": cells.astype(np.int32), **columns}
+    lists = {name: arrays.to_lists(values, bounds) for name, values in columns.items()}
     return pa.table({"shard": shards[starts], "block": pa.repeat(block["block"][0], len(starts)), **lists})
 
 

@@ -65,7 +65,7 @@ class Surrogates:
         return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
     def _given_names(self) -> Column:
-        """The names of one script and gender stand in a ring whose order the key decides, and each yields to the next."""
+        """The names of one script and gender stand in a ring that the key orders, and each yields to the next."""
         following = {}
         for names in GIVEN_NAMES.values():
             ring = sorted(names, key=lambda name: hmac.digest(self.key, name.encode(), "sha256"))
@@ -90,12 +90,16 @@ def _in_case_of(character: Column, model: Column) -> Column:
 def _scramble(text: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS) -> Column:
     def replace(character: Column, place: Column) -> Column:
         classes = (F.when(F.lower(character).rlike(members), alphabet) for members, alphabet in alphabets.items())
-        drawn = let(F.coalesce(*classes), lambda own: F.substring(own, (F.pmod(F.xxhash64(seed, place), F.length(own)) + 1).cast("int"), 1))
+        drawn = let(F.coalesce(*classes), lambda alphabet: _pick(alphabet, F.xxhash64(seed, place)))
         return F.coalesce(_in_case_of(drawn, character), character)
 
     return F.array_join(F.transform(characters(text), replace), "")
 
 
+def _pick(alphabet: Column, draw: Column) -> Column:
+    return F.substring(alphabet, (F.pmod(draw, F.length(alphabet)) + 1).cast("int"), 1)
+
+
 def _scramble_from(place: int, text: Column, seed: Column) -> Column:
     return F.concat(F.left(text, F.lit(place)), _scramble(F.substr(text, F.lit(place + 1)), seed))
 

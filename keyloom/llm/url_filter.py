@@ -48,7 +48,8 @@ class UrlFeatures:
 
     def of(self, host: Column, path: Column) -> Column:
         parts = {"host": host, "path": F.lower(path)}
-        return F.array_distinct(F.concat(*(self._hashed(name, part, size) for name, part in parts.items() for size in self.sizes)))
+        hashed = (self._hashed(name, part, size) for name, part in parts.items() for size in self.sizes)
+        return F.array_distinct(F.concat(*hashed))
 
     def _hashed(self, name: str, part: Column, size: int) -> Column:
         # A look-ahead finds overlapping matches, and takes linear time where a substring per place would not.
@@ -72,7 +73,7 @@ class UrlModel:
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
-    """The host after the first ``://``, A to Z in lower case, and the path. Both are empty without ``://`` or for null."""
+    """The host after the first ``://``, A to Z in lower case, and the path. Without ``://`` both are empty."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     return ascii_lower(host), path
 

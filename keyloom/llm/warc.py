@@ -29,6 +29,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _FIELD = re.compile(r"^([^\s:]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
+_UUID_GROUPS = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
 _INFLATE_STEP = 16 * 1024
 # A record that claims to inflate beyond what a Spark row can hold is treated as damage.
 _MOST_RECORD_BYTES = 2**30
@@ -56,11 +57,13 @@ class Record:
     block: bytes | None = None
 
 
-def write_warc(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:00:00Z", file_bytes: int = 64 * 1024**2) -> None:
+def write_warc(
+    pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:00:00Z", file_bytes: int = 64 * 1024**2
+) -> None:
     """Write one gzipped ``resource`` record per row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Files hold about ``file_bytes`` of input each, and the same rows give the same bytes. A null ``html`` is an empty
-    block, a null ``url`` is ``about:blank``, and line breaks in a URL are percent-encoded. Repeated rows are all written.
+    block, a null ``url`` is ``about:blank``, and line breaks in a URL are percent-encoded. Repeated rows all stay.
     """
     ship_package(pages.sparkSession)
     n_files = max(math.ceil(input_bytes(pages) / file_bytes), 1)
@@ -70,7 +73,7 @@ def write_warc(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:00:0
     identity = F.md5(F.concat_ws(" ", "page_id", "url"))
     headers = {
         "WARC-Type": F.lit("resource"),
-        "WARC-Record-ID": F.regexp_replace(identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"),
+        "WARC-Record-ID": F.regexp_replace(identity, _UUID_GROUPS, "<urn:uuid:$1-$2-3$3-8$4-$5>"),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": url,
         "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2(block, 256)),
@@ -78,7 +81,8 @@ def write_warc(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:00:0
         "Content-Length": F.length(block).cast("string"),
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in headers.items())
-    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary"), F.lit(_BLANK_LINE), block, F.lit(_BLANK_LINE))
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary")
+    record = F.concat(head, F.lit(_BLANK_LINE), block, F.lit(_BLANK_LINE))
     # Spark has no writer of raw bytes, but its text writer copies them and commits safely to any file system. It ends
     # each row with a separator, which here is the zero byte that every compressed record ends in anyway.
     stored = F.arrow_udf(_compress_but_last_byte, "binary")(record).cast("string")
@@ -93,7 +97,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(archive: DataFrame) -> DataFrame:
-    """The records of ``read_archive``'s files: ``file``, ``offset``, ``length``, ``state``, ``headers`` and ``block``."""
+    """The records of an archive: ``file``, ``offset``, ``length``, ``state``, ``headers`` and ``block``."""
     ship_package(archive.sparkSession)
     schema = "file string, offset bigint, length bigint, state string, headers map<string, string>, block binary"
     return archive.select("file", "content").mapInArrow(_list_records, schema)
@@ -159,7 +163,7 @@ def _inflate(stored: memoryview) -> tuple[bytes, int]:
 
 
 def _digest_fits(labelled: str, block: bytes) -> bool:
-    """Whether a digest, in hex or Base32, is that of the block. An absent one or an unknown algorithm proves nothing."""
+    """Whether a digest, in hex or Base32, is that of the block. An absent or unknown one proves nothing."""
     algorithm, _, claimed = labelled.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
@@ -176,7 +180,7 @@ _EMPTY_MEMBER = _gzip(b"")
 
 
 def _compress_but_last_byte(records: pa.Array) -> pa.Array:
-    """A gzip member ends in the high byte of its size, which is 0 below 16 MB. A larger one gets an empty one after it."""
+    """A gzip member ends in the high byte of its size, 0 below 16 MB. A larger one gets an empty one after it."""
     members = (_gzip(record.as_buffer()) for record in records)
     return pa.array(((member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members), pa.binary())
 

@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame, plan_of, records
 
 FRAGMENTS = [*" \n\t.,!'sAé1<|≯́  \x1cΣ😀", "<|endoftext|>", "'ll", "the"]
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -34,7 +35,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, codec):
 
 
 @hypothesis.settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@hypothesis.given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
+@hypothesis.given(texts=st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_cutting_into_words_changes_no_id(codec, texts):
     words = bpe.split_words(pa.array(texts), codec.keeps_space)
     per_word = codec.encode_words(words.distinct).take(words.codes)

@@ -42,7 +42,8 @@ def test_matches_are_true_and_recall_reaches_the_target(spark, item_bytes_per_pa
     rows, wanted = [], {}
     for doc_id in range(400):
         item_id, item = ITEMS[doc_id % len(ITEMS)]
-        text = f"{prose(doc_id, doc_id % 30)} {edited(item, len(words(item)) // 5, doc_id)} {prose(-doc_id, doc_id % 7)}"
+        copy = edited(item, len(words(item)) // 5, doc_id)
+        text = f"{prose(doc_id, doc_id % 30)} {copy} {prose(-doc_id, doc_id % 7)}"
         rows.append((doc_id, text))
         wanted[doc_id, item_id] = min(distances(plain(item), plain(text)))
     rows += [(1000 + n, prose(2000 + n, 300)) for n in range(50)]
@@ -88,4 +89,5 @@ def test_the_query_finds_every_verbatim_item_and_nothing_far_from_one(spark, sam
         joined = " ".join(texts[row.doc_id])
         assert {n for n, item in items.items() if " ".join(item) in joined} <= {match.item_id for match in row.matches}
         for match in row.matches:
-            assert match.edits == min(distances(items[match.item_id], texts[row.doc_id])) <= len(items[match.item_id]) / 5
+            item = items[match.item_id]
+            assert match.edits == min(distances(item, texts[row.doc_id])) <= len(item) / 5

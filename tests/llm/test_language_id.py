@@ -44,7 +44,9 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
             assert (row.lang_pred, row.score) == ("und", 0)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([("aa", "ka lo")], ("aa", 1.0))], ids=["none", "one"])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([("aa", "ka lo")], ("aa", 1.0))], ids=["none", "one"]
+)
 def test_learning_from_next_to_nothing(spark, rows, expected):
     model = fit_language_model(frame(spark, LABELLED, rows))
     assert_rows(model.predict(documents(spark, [(1, "text")])).select("lang_pred", "score"), [expected])

@@ -14,7 +14,8 @@ ITEM = prose(9000, 30)
 
 def write_tables(folder, texts: dict[int, str | None], quality: dict[int, int]) -> str:
     def table(name: str, **columns: tuple) -> None:
-        pq.write_table(pa.table({key: pa.array(*column) for key, column in columns.items()}), folder / f"{name}.parquet")
+        arrays = {key: pa.array(*column) for key, column in columns.items()}
+        pq.write_table(pa.table(arrays), folder / f"{name}.parquet")
 
     table("documents", doc_id=(list(texts), pa.int64()), text=(list(texts.values()), pa.string()))
     table("labels", doc_id=(list(quality), pa.int64()), quality=(list(quality.values()), pa.int32()))
@@ -42,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_odd_texts_pass_through_when_nothing_is_labelled(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, dict(enumerate(ODD_TEXTS)), {})).collect()
-    assert sorted((row.doc_id, row.n_tokens > 0) for row in result) == [(n, bool(words(text))) for n, text in enumerate(ODD_TEXTS)]
+    has_words = [(n, bool(words(text))) for n, text in enumerate(ODD_TEXTS)]
+    assert sorted((row.doc_id, row.n_tokens > 0) for row in result) == has_words
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):

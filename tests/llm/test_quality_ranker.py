@@ -36,7 +36,8 @@ def test_pairs_of_neighbouring_grades_teach_the_whole_order(spark, graded_ranker
 
 def test_every_text_gets_a_score_and_equal_texts_the_same(spark, graded_ranker):
     texts = [*ODD_TEXTS, prose(1, 100_000)]
-    scored = graded_ranker.score(documents(spark, [*enumerate(texts), *((None, text) for text in texts[::-1])])).collect()
+    rows = [*enumerate(texts), *((None, text) for text in texts[::-1])]
+    scored = graded_ranker.score(documents(spark, rows)).collect()
     assert len(scored) == 2 * len(texts) and len({(row.text or "", row.score) for row in scored}) == len(texts) - 1
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
@@ -52,7 +53,8 @@ def test_labels_of_one_kind_decide_for_all(spark, labels, predicted):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert fit_to_labels(documents(spark), frame(spark, LABELS, [(1, 1), (2, 0)])).score(documents(spark)).collect() == []
+    ranker = fit_to_labels(documents(spark), frame(spark, LABELS, [(1, 1), (2, 0)]))
+    assert ranker.score(documents(spark)).collect() == []
 
 
 def test_pairs_from_labels_are_bounded_and_distinct(spark):
@@ -78,4 +80,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, sample_dir):
     result = queries.quality_classifier(spark, sample_dir).collect()
     assert len(result) == len(records(sample_dir, "documents"))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in result if row.held_out and truth.get(row.doc_id) == label]) >= 0.95
+        unseen = [row for row in result if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) >= 0.95

@@ -62,11 +62,12 @@ def test_each_script_or_language_has_its_own_bands(spark):
         " ".join(draw.choices(["buy", "now", "the", "a", "to", "it"], k=300)),
     ]
     rows = documents(spark, enumerate(clean + junk))
-    assert_rows(judge_documents(rows).where("NOT kept").select("doc_id", "base_failed"), [(n, False) for n in (40, 41, 42)])
+    rejected = judge_documents(rows).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "base_failed"), [(n, False) for n in (40, 41, 42)])
 
     labelled = rows.where("doc_id < 40").withColumn("lang", F.when(F.col("doc_id") < 35, "xx"))
     bands = fit_bands(measure_documents(labelled.where("doc_id < 30")))
-    assert_rows(judge_documents(labelled, bands=bands).where("NOT kept").select("doc_id"), [(n,) for n in range(30, 35)])
+    assert_rows(judge_documents(labelled, bands=bands).where("NOT kept").select("doc_id"), zip(range(30, 35)))
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -76,7 +77,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_counts_right_keeps_good_documents_and_rejects_most_bad_ones(spark, sample_dir):
     result = queries.quality_rules(spark, sample_dir)
     assert result.columns[:8] == [*BASE_COLUMNS, "kept"]
-    assert_rows(result.select(*BASE_COLUMNS), [base_counts(row["doc_id"], row["text"]) for row in records(sample_dir, "documents")])
+    expected = [base_counts(row["doc_id"], row["text"]) for row in records(sample_dir, "documents")]
+    assert_rows(result.select(*BASE_COLUMNS), expected)
     judged = result.where("n_words >= 20").join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.97 and kept[0] <= 0.2

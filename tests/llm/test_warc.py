@@ -17,8 +17,8 @@ FILES = "file string, content binary"
 def plain_record(number: int, block: bytes | None = None) -> bytes:
     block = block or prose(number, 300).encode()
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
-    fields = f"WARC-Target-URI: http://a.test/{number}\r\nWARC-Block-Digest: sha1:{digest}\r\ncontent-length: {len(block)}"
-    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    fields = f"WARC-Target-URI: http://a.test/{number}\r\nWARC-Block-Digest: sha1:{digest}"
+    return f"WARC/1.0\r\n{fields}\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 PLAIN = [plain_record(number) for number in range(1200)]
@@ -45,7 +45,8 @@ def test_pages_come_back_from_files_that_gzip_can_read(spark, tmp_path):
     texts = [*ODD_TEXTS, "\r\n\r\nWARC/1.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n", "long " * 3_500_000]
     pages = [(n, f"http://é.test/{n}", text) for n, text in enumerate(texts)]
     folder = tmp_path / "an archive"
-    warc.write_warc(frame(spark, PAGES, [*pages, pages[3], (None, None, "x"), (1, "a\r\nb", "y")]), str(folder), file_bytes=400)
+    rows = frame(spark, PAGES, [*pages, pages[3], (None, None, "x"), (1, "a\r\nb", "y")])
+    warc.write_warc(rows, str(folder), file_bytes=400)
     found = warc.read_records(warc.read_archive(spark, str(folder)))
     expected = [*((url, text or "") for _, url, text in [*pages, pages[3]]), ("about:blank", "x"), ("a%0D%0Ab", "y")]
     assert_rows(found.where("state = 'intact'").selectExpr("headers['warc-target-uri']", "string(block)"), expected)
@@ -92,7 +93,7 @@ def test_the_audit_names_exactly_the_damaged_records(spark, tmp_path):
 
 def test_records_in_another_order_are_a_finding(spark, tmp_path):
     left, right = PLAIN[0] + PLAIN[1] + PLAIN[2], PLAIN[1] + PLAIN[0] + PLAIN[2]
-    report = fixity.audit(trees(spark, tmp_path / "left", [("f", left)]), trees(spark, tmp_path / "right", [("f", right)]))
+    report = fixity.audit(trees(spark, tmp_path / "a", [("f", left)]), trees(spark, tmp_path / "b", [("f", right)]))
     assert {row.target_uri for row in report.collect()} == {"http://a.test/0", "http://a.test/1"}
 
 

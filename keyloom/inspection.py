@@ -29,7 +29,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all sources that the rows come from. One of unknown size counts as filling every shuffle partition."""
+    """The size of all the rows' sources. One of unknown size counts as filling every shuffle partition."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
     assumed = parallelism(rows.sparkSession) * _LEAST_BYTES_PER_TASK
@@ -37,7 +37,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks to spread rows over: at least one per core, and never so few that one gets more than an input split.
+    """How many tasks to spread rows over: at least one per core, and at least one per input split.
 
     Adaptive execution would go by compressed bytes, and so put any number of near-identical rows in one task.
     """

@@ -137,4 +137,4 @@ def _file_offsets(counts: Sequence[Row]) -> pa.Table:
         rows_so_far[folder] += n_rows
     if len(offsets) < len(counts):
         raise ValueError("the paths of two files have the same hash; write the rows again under new names")
-    return pa.table({"__file": pa.array(offsets.keys(), pa.int64()), "__offset": pa.array(offsets.values(), pa.int64())})
+    return pa.table([pa.array(part, pa.int64()) for part in (offsets.keys(), offsets.values())], ["__file", "__offset"])

@@ -94,7 +94,8 @@ class DailyHistory:
         """What each base row and net change did to the table. A key has at most one of them per day."""
         key = quote_all(self.key)
         zero = f"int({all_zero(self.measures)}) AS zero"
-        daily = latest_per_key(self.days.read().selectExpr(*key, *CHANGE_ORDER, zero), (*self.key, "batch_date"), _WITHIN_DAY)
+        revisions = self.days.read().selectExpr(*key, *CHANGE_ORDER, zero)
+        daily = latest_per_key(revisions, (*self.key, "batch_date"), _WITHIN_DAY)
         base = self.base.read().selectExpr(*key, "CAST(NULL AS DATE) AS batch_date", zero)
         states = base.union(daily.select(*key, "batch_date", "zero"))
         by_date = Window.partitionBy(*key).orderBy("batch_date")

@@ -42,7 +42,9 @@ def read_typed_cells(
     if columns is not None:
         cells = cells.where(F.col("column_name").isin(list(columns)))
     cell = tokens.null_if_missing("get(cells, column_no)")
-    values = (f"IF(column_type = '{kind}', CAST({cell} AS {kind}), NULL) AS {kind}_value" for kind in tokens.INFERRED_TYPES)
+    values = (
+        f"IF(column_type = '{kind}', CAST({cell} AS {kind}), NULL) AS {kind}_value" for kind in tokens.INFERRED_TYPES
+    )
     return cells.selectExpr("file_id", "record_no", "column_no", "column_name", "column_type", *values)
 
 

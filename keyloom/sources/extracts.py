@@ -60,7 +60,8 @@ def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> Iter
         headed = odd.where((F.col("line_no") == 0) & (F.upper(F.regexp_replace("line_text", "^[^,]*,", "")) == names))
         if wrong := parsed.select("file_id").distinct().join(headed, "file_id", "anti").first():
             raise SchemaError(f"{wrong.file_id} does not begin with the header ,{names}")
-        yield Screened(parsed.where("line_text IS NULL").select(*quote_all(columns)), malformed_lines(odd, len(columns)))
+        rows = parsed.where("line_text IS NULL").select(*quote_all(columns))
+        yield Screened(rows, malformed_lines(odd, len(columns)))
 
 
 def screen_lines(parsed: DataFrame, n_columns: int = N_COLUMNS) -> Screened:

@@ -110,4 +110,4 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         files.delete(new, True)
         raise
     if not (files.rename(final, old) and files.rename(new, final)):
-        raise WriteConflictError(f"could not put {draft} in place of {path}; the old output is there or in {superseded}")
+        raise WriteConflictError(f"could not put {draft} in place of {path}, which may now be {superseded}")

@@ -170,7 +170,8 @@ class StoredTable:
             if validate:
                 profile_key(batch, key).require_valid()
             if seen.get["n_rows"]:
-                paths = rewrite_touched_files(self._scan(current.schema, paths), batch, key, newer_by, self._new_folder())
+                stored = self._scan(current.schema, paths)
+                paths = rewrite_touched_files(stored, batch, key, newer_by, self._new_folder())
         loaded = sorted(day.isoformat() for day in self.loaded_dates.union(dates))
         self.commit(current.followed_by(paths=paths, notes={**current.notes, _LOADED_DATES: loaded}))
 

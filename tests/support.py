@@ -87,7 +87,8 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
 
     plans, last_before = [], next((run.executionId() for run in newest_first()), -1)
     yield plans
-    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last_before, newest_first())]
+    in_block = takewhile(lambda run: run.executionId() > last_before, newest_first())
+    plans += [run.physicalPlanDescription() for run in in_block]
 
 
 def keys_by_file(rows: DataFrame, key: str = "id") -> list[list]:

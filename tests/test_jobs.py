@@ -46,7 +46,8 @@ def lines_of(spark, *files):
 
 def test_the_first_load_accounts_for_every_line(spark, target, warehouse):
     def extract(side, *ids):
-        return lines_of(spark, ["header", *(f"0,{key}" + ",5" * 10 for key in ids)]).selectExpr("*", f"'{side}' AS side")
+        texts = ["header", *(f"0,{key}" + ",5" * 10 for key in ids)]
+        return lines_of(spark, texts).selectExpr("*", f"'{side}' AS side")
 
     lines = extract("left", 1, 2, 2, "", "x", 8).union(extract("right", 1, 2, "NA", 9))
     for _ in range(2):

@@ -3,7 +3,7 @@
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.session import parallelism
 
@@ -48,8 +48,12 @@ def task_count(rows: DataFrame) -> int:
 
 def split_count(rows: DataFrame) -> int:
     """How many full input splits the rows' sources would make; at least one."""
-    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return max(math.ceil(input_bytes(rows) / split_bytes), 1)
+    return max(math.ceil(input_bytes(rows) / split_bytes(rows.sparkSession)), 1)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads at most: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def row_origin(rows: DataFrame) -> str:

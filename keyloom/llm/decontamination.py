@@ -4,6 +4,9 @@ Texts are compared as sequences of words, in lower case and without punctuation.
 word, are embedded and hashed by ``keyloom.llm.cgk``. Where a window collides with an item, the exact edit distance
 between the whole item and that part of the document decides.
 
+Embedding is by far the costliest step, so it is spared the windows that provably begin no copy: an edit breaks at most
+q of an item's runs of q words, and a copy must still hold all the others (Jokinen and Ukkonen's q-gram lemma).
+
 The items' hash tables are broadcast, a bounded number of items at a time, so the corpus is scanned but not shuffled.
 """
 
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import arrays, cgk
 from keyloom.llm.scratch import store
-from keyloom.llm.tasks import map_texts, spread, text_chunks, unused_name, whole_text
+from keyloom.llm.tasks import chunks_by_size, map_texts, spread, text_chunks, unused_name, whole_text
 from keyloom.llm.words import Words
 from keyloom.operators.skew import lookup
 
@@ -31,6 +34,8 @@ _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH_FIELD
 # Every step of a walk is one vector operation over all windows at hand, so it pays to have many at hand.
 _SEARCH_BYTES = 8 * 1024**2
 _SYMBOLS_PER_EMBEDDING = 200_000
+# Ordinary prose shares many pairs of words with any benchmark, but few longer runs. The most telling test comes first.
+_RUN_LENGTHS = (3, 4, 2)
 
 
 def mark_contamination(
@@ -108,12 +113,14 @@ class _HashSet:
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The hash tables of the items that are compared with windows of one size."""
+    """The hash tables of the items that are compared with windows of one size.
+
+    A copy of any of them is at most ``reach`` words long, and keeps ``least_runs[q]`` of its runs of q words.
+    """
 
     size: int
-    edits: int
     reach: int
-    least_pairs: int
+    least_runs: dict[int, int]
     walks: tuple[cgk.Walk, ...]
     keys: np.ndarray
     items: np.ndarray
@@ -126,9 +133,18 @@ class _SizeClass:
         keys = np.concatenate([walk.keys(index.symbols, index.bounds[items]) for walk in walks])
         order = np.argsort(keys, axis=None)
         keys, owners = keys.ravel()[order], items[order % len(items)].astype(np.int32)
-        # An edit breaks at most two of an item's pairs of neighbouring words.
-        least_pairs = int((lengths - 1 - 2 * edits).min())
-        return cls(size, int(edits.max()), int((lengths + edits).max()), least_pairs, walks, keys, owners, _HashSet.of(keys))
+        least_runs = {q: int((lengths - q + 1 - q * edits).min()) for q in _RUN_LENGTHS}
+        return cls(size, int((lengths + edits).max()), least_runs, walks, keys, owners, _HashSet.of(keys))
+
+    def possible_starts(self, known_before: dict[int, np.ndarray], n_words: int) -> np.ndarray:
+        """The places with enough of the items' runs after them, given how many such runs begin before each place."""
+        (q, least), *others = self.least_runs.items()
+        counts = known_before[q]
+        starts = np.flatnonzero(counts[max(self.reach - q + 1, 0) :][:n_words] - counts[:n_words] >= least)
+        for q, least in others:
+            counts = known_before[q]
+            starts = starts[counts[starts + max(self.reach - q + 1, 0)] - counts[starts] >= least]
+        return starts
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The distinct (start, item) rows of windows that collide with an item. Equal windows are embedded once."""
@@ -156,13 +172,17 @@ class _SizeClass:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Benchmark items as ragged word hashes, with the ``edits`` that each may have and their tables by size."""
+    """Benchmark items as ragged word hashes, with the ``edits`` that each may have and their tables by size.
+
+    ``runs`` are the runs of words of all items together, and ``own_pairs`` each item's pairs of words with its number.
+    """
 
     item_ids: list[int | None]
     symbols: np.ndarray
     bounds: np.ndarray
     edits: np.ndarray
-    pairs: _HashSet
+    runs: dict[int, _HashSet]
+    own_pairs: _HashSet
     classes: list[_SizeClass]
 
     @classmethod
@@ -171,7 +191,9 @@ class ItemIndex:
         symbols, bounds = _symbols(items["text"].combine_chunks())
         lengths = np.diff(bounds)
         edits = np.floor(lengths * max_edit_share + 1e-9).astype(np.int64)
-        index = cls(items["item_id"].to_pylist(), symbols, bounds, edits, _HashSet.of(arrays.window_hashes(symbols, 2)), [])
+        runs = {q: _HashSet.of(arrays.window_hashes(symbols, q)) for q in _RUN_LENGTHS}
+        own_pairs = _HashSet.of(_tagged_pairs(symbols, np.arange(len(symbols)), arrays.owners_of(bounds)))
+        index = cls(items["item_id"].to_pylist(), symbols, bounds, edits, runs, own_pairs, [])
         sizes = np.array([_window_size(length) for length in lengths.tolist()], np.int64)
         for size in np.unique(sizes[sizes > 0]).tolist():
             index.classes.append(_SizeClass.build(size, np.flatnonzero(sizes == size), index, recall))
@@ -181,7 +203,7 @@ class ItemIndex:
         """The verified matches of each text, in the order of the items."""
         symbols, bounds = _symbols(texts)
         closest: list[dict[int, tuple]] = [{} for _ in texts]
-        for owner, item, first, after in self._stretches(symbols, bounds):
+        for owner, item, first, after in self._plausible(symbols, self._stretches(symbols, bounds)):
             pattern = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
             stretch = symbols[first:after].tolist()
             edits, end = cgk.closest_passage(pattern, stretch)
@@ -193,20 +215,19 @@ class ItemIndex:
         return pa.array(matches, _ARROW_MATCHES)
 
     def _collisions(self, symbols: np.ndarray) -> np.ndarray:
-        """Embed and look up all windows but those with too few of the items' word pairs to begin a copy."""
-        is_known = self.pairs.may_hold(arrays.window_hashes(symbols, 2))
-        longest = max((size_class.reach for size_class in self.classes), default=0)
-        known_before = arrays.bounds_of(np.append(is_known, np.zeros(longest, bool))).astype(np.int32)
+        """Embed and look up all windows that could begin a copy."""
+        padding = np.zeros(max((size_class.reach for size_class in self.classes), default=0) + max(self.runs), bool)
+        is_known = {q: runs.may_hold(arrays.window_hashes(symbols, q)) for q, runs in self.runs.items()}
+        known_before = {q: arrays.bounds_of(np.append(own, padding)).astype(np.int32) for q, own in is_known.items()}
         found = [np.empty((0, 2), np.int64)]
         for size_class in self.classes:
-            known = known_before[size_class.reach - 1 :][: len(symbols)] - known_before[: len(symbols)]
-            starts = np.flatnonzero(known >= size_class.least_pairs)
+            starts = size_class.possible_starts(known_before, len(symbols))
             if len(starts):
                 found.append(size_class.collisions(symbols, starts))
         return np.concatenate(found)
 
-    def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and range of words for every stretch around collisions. Overlapping ones are merged."""
+    def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row of text, item and range of words for every stretch around collisions. Overlapping ones are merged."""
         starts, items = self._collisions(symbols).T
         order = np.lexsort((starts, items))
         starts, items = starts[order], items[order]
@@ -215,7 +236,22 @@ class ItemIndex:
         afters = np.minimum(starts + 2 * reach, bounds[owners + 1])
         opens = arrays.run_starts(items, owners) | (firsts > np.roll(afters, 1))
         closes = np.roll(opens, -1)
-        return zip(owners[opens].tolist(), items[opens].tolist(), firsts[opens].tolist(), afters[closes].tolist())
+        return np.column_stack([owners[opens], items[opens], firsts[opens], afters[closes]])
+
+    def _plausible(self, symbols: np.ndarray, stretches: np.ndarray) -> Iterator[list[int]]:
+        """The stretches that hold as many of their own item's pairs as a copy must. Common words make many others."""
+        for part in chunks_by_size(stretches[:, 3] - stretches[:, 2], _SYMBOLS_PER_EMBEDDING):
+            _, items, firsts, afters = stretches[part].T
+            lengths = afters - firsts
+            pairs = _tagged_pairs(symbols, arrays.ranges(firsts, lengths), np.repeat(items, lengths))
+            n_own = arrays.row_sums(self.own_pairs.may_hold(pairs), arrays.bounds_of(lengths))
+            yield from stretches[part][n_own >= (np.diff(self.bounds) - 1 - 2 * self.edits)[items]].tolist()
+
+
+def _tagged_pairs(symbols: np.ndarray, places: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """A hash of the word at each place, the next word and an item's number."""
+    pairs = arrays.combine(symbols[places], symbols.take(places + 1, mode="clip"))
+    return arrays.combine(pairs, items.astype(np.uint64))
 
 
 def _window_size(n_words: int) -> int:

@@ -1,11 +1,14 @@
 """Benchmark decontamination, compared with the full table of edit distances."""
 
+import random
+
 import hypothesis
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 
 from keyloom.llm import cgk, queries
-from keyloom.llm.decontamination import decontaminate, mark_contamination
+from keyloom.llm.decontamination import ItemIndex, decontaminate, mark_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 from tests.support import assert_rows, frame, plan_of, records
 
@@ -58,6 +61,28 @@ def test_matches_are_true_and_recall_reaches_the_target(spark, item_bytes_per_pa
     assert len(found) >= 0.99 * len(wanted)
 
 
+def test_copies_of_any_length_are_found_among_common_words():
+    draw = random.Random(0)
+
+    def common(count: int) -> str:
+        return " ".join(draw.choices([f"w{rank}" for rank in range(200)], [1 / n for n in range(1, 201)], k=count))
+
+    items = [common(length) for length in range(1, 31)]
+    copies = [edited(item, len(words(item)) // 5, n) for n, item in enumerate(items * 4)]
+    texts = [f"{common(n % 4)} {copy} {common(n % 3)}" for n, copy in enumerate(copies)]
+    index = ItemIndex.build(pa.table({"item_id": range(len(items)), "text": items}), 0.2, 0.99)
+    results = index.search(pa.array(texts)).to_pylist()
+    found = {(n, match["item_id"], match["edits"]) for n, matches in enumerate(results) for match in matches}
+    wanted = {
+        (n, item_id, edits)
+        for n, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (edits := min(distances(words(item), words(text)))) <= len(words(item)) // 5
+    }
+    assert found <= wanted and len(found) >= 0.99 * len(wanted)
+    assert all(edits for _, _, edits in wanted - found)
+
+
 def test_case_punctuation_and_place_do_not_hide_a_copy_but_too_many_edits_do(spark):
     item = ITEMS[5][1]
     halves = " ".join(words(item)[:20]), " ".join(words(item)[20:])

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from keyloom.inspection import split_bytes
 from keyloom.llm import arrays
 from keyloom.llm.tasks import ship_package, whole_text
 from keyloom.llm.words import Words
@@ -48,24 +49,33 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of a shard of the sketch. It only decides how many single windows are grouped needlessly."""
+    """The shape of a shard of the sketch. It only decides how many single windows are grouped needlessly.
+
+    A 32-bit key names one counter in each row. One block leaves nearly all counters at zero, so its own sketch travels
+    in sparse form, as keys and counts; dense ones would cost every block the size of the whole corpus.
+    """
 
     depth: int = 3
     counters_per_key: float = 4.0
 
-    def estimate(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Add all counts to the sketch, and give each key's least counter, which is at least its true total."""
-        width = np.uint64(max(math.ceil(self.counters_per_key * len(keys)), 1))
-        least = np.full(len(keys), np.inf)
-        for row in range(self.depth):
-            hashed = arrays.combine(keys.astype(np.uint64) ^ np.uint64(row << 40), np.uint64(row))
-            cells = ((hashed >> np.uint64(32)) * width >> np.uint64(32)).astype(np.intp)
-            np.minimum(least, np.bincount(cells, counts)[cells], out=least)
-        return least
+    def merge(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The sum of sparse sketches, as ``depth`` rows of counters that stop at 255."""
+        width = max(math.ceil(self.counters_per_key * len(keys)), 1)
+        rows = (np.bincount(self._columns(keys, row, width), counts, width) for row in range(self.depth))
+        return np.array([row.clip(max=255, out=row).astype(np.uint8) for row in rows])
+
+    def estimate(self, counters: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Each key's least counter, which is at least its true count, up to 255."""
+        return np.min([own[self._columns(keys, row, len(own))] for row, own in enumerate(counters)], axis=0)
+
+    @staticmethod
+    def _columns(keys: np.ndarray, row: int, width: int) -> np.ndarray:
+        hashed = arrays.combine(keys.astype(np.uint64) ^ np.uint64(row << 40), np.uint64(row))
+        return ((hashed >> np.uint64(32)) * np.uint64(width) >> np.uint64(32)).view(np.int64)
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window_words: int = 20, *, sketch: CountMin = CountMin(), block_bytes: int = 4 * 1024**2
+    documents: DataFrame, window_words: int = 20, *, sketch: CountMin = CountMin(), block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word that lies in a window of ``window_words`` words whose sequence also starts earlier.
 
@@ -76,6 +86,8 @@ def remove_repeated_passages(
 
     A null text stays null and has no words; a text shorter than a window is unchanged. A null ``doc_id`` comes after
     all others. Rows that share an id are separate documents in a repeatable order, so a repeated row loses its words.
+
+    A task needs about 30 times ``block_bytes`` of memory. The default is a quarter of the session's input splits.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -86,7 +98,7 @@ def remove_repeated_passages(
     )
     size = texts.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
     for_every_core = min(spark.sparkContext.defaultParallelism * _BLOCKS_PER_TASK, size // _LEAST_BLOCK_BYTES)
-    n_blocks = max(math.ceil(size / block_bytes), for_every_core)
+    n_blocks = max(math.ceil(size / (block_bytes or split_bytes(spark) / _BLOCKS_PER_TASK)), for_every_core)
     windows = _Windows(window_words, n_shards=n_blocks)
 
     def by(rows: DataFrame, key: str) -> GroupedData:
@@ -126,7 +138,8 @@ def _sketch_block(block: pa.Table, windows: _Windows) -> pa.Table:
 
 def _merge_sketches(parts: pa.Table, sketch: CountMin) -> pa.Table:
     keys, bounds = arrays.from_lists(parts["keys"])
-    repeated = sketch.estimate(keys.view(np.uint32), arrays.from_lists(parts["counts"])[0]) >= 2
+    counters = sketch.merge(keys.view(np.uint32), arrays.from_lists(parts["counts"])[0])
+    repeated = sketch.estimate(counters, keys.view(np.uint32)) >= 2
     answers = arrays.to_lists(keys[repeated], arrays.bounds_of(repeated)[bounds])
     return parts.select(["block", "shard"]).append_column("keys", answers).filter(_is_filled(answers))
 

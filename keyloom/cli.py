@@ -258,13 +258,13 @@ def _quarantine_option(job: Parser) -> None:
 
 def _run_options(job: Parser) -> None:
     _quarantine_option(job)
-    job.add_argument("--run", help="a run supersedes the rejects of one so named (default: named after its sources)")
+    job.add_argument("--run-name", help="a run supersedes the rejects of one so named (default: after its sources)")
 
 
 def _quarantine(spark: SparkSession, options: Options, *sources: str) -> Quarantine:
     origin = "\n".join([options.table, *(qualified(spark, source) for source in sources)])
     readable = re.sub(r"[^A-Za-z0-9]+", "-", Path(sources[0]).name)
-    run = options.run or f"{readable}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
+    run = options.run_name or f"{readable}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
     return Quarantine(spark, options.quarantine, run)
 
 

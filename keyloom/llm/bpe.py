@@ -36,8 +36,11 @@ from keyloom.llm.words import Words
 from keyloom.session import parallelism
 from keyloom.storage.colocated import MOST_BUCKETS
 
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
+
 _PAGE_BYTES = 1024**2
 _PAGES = "block bigint, words array<string>, doc_ids array<bigint>, n_words array<int>, slots binary"
+_BUNDLES = "block bigint, slots array<int>, n_ids array<int>, ids array<int>"
 
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
@@ -55,7 +58,7 @@ class BytePairCodec:
     definition: str
 
     @classmethod
-    def load(cls, spark: SparkSession, name: str = "word_bpe_49k.json", folder: str | None = None) -> "BytePairCodec":
+    def load(cls, spark: SparkSession, name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> "BytePairCodec":
         """Read a definition, and refuse one that cannot be applied word by word."""
         codec = cls(read_vocabulary(spark, name, folder).decode())
         parts = json.loads(codec.definition)
@@ -109,37 +112,39 @@ def encode(documents: DataFrame, codec: BytePairCodec, *, block_bytes: int = 32
     pages = store_bucketed(texts.mapInArrow(split, _PAGES), "block", buckets)
 
     slots = pages.select("block", F.posexplode("words").alias("slot", "word"))
-    table = store(word_table(slots, codec))
-    filled = store(slots.join(table, "word").select("block", "slot", "ids").sortWithinPartitions("block", "slot"))
-    blocks = pages.drop("words").groupBy("block").cogroup(filled.groupBy("block"))
+    table = store_bucketed(word_table(slots, codec, buckets), "word", buckets)
+    joined = slots.join(table.hint("shuffle_hash"), "word").select("block", "slot", "ids")
+    bundles = store(joined.mapInArrow(_bundle_by_block, _BUNDLES))
+    blocks = pages.drop("words").groupBy("block").cogroup(bundles.groupBy("block"))
     return blocks.applyInArrow(_place_ids, "doc_id bigint, ids array<int>")
 
 
-def word_table(words: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Each distinct ``word`` with its ``ids``."""
+def word_table(words: DataFrame, codec: BytePairCodec, partitions: int) -> DataFrame:
+    """Each distinct ``word`` with its ``ids``, partitioned by word."""
     ship_package(words.sparkSession)
 
     def encode_words(batch: pa.Array) -> pa.Array:
         return codec.encode_words(batch)
 
-    distinct = words.select("word").repartition(task_count(words), "word").distinct()
+    distinct = words.select("word").repartition(partitions, "word").distinct()
     return distinct.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells, special tokens included.
 
-    Ids are joined to the vocabulary, which is broadcast, so rows keep their order and nothing is shuffled. Null and
-    unknown ids spell nothing, a null or empty list gives an empty text, and broken UTF-8 becomes U+FFFD.
+    Each row's distinct ids are joined to the vocabulary, which is broadcast, so nothing is shuffled. Null and unknown
+    ids spell nothing, a null or empty list gives an empty text, and broken UTF-8 becomes U+FFFD.
     """
     spark = rows.sparkSession
     ship_package(spark)
     others = quote_all(name for name in rows.columns if name.lower() not in ("ids", "text"))
-    # Zipping puts a row's other columns beside its first id only, which also marks where the row begins.
-    head = F.struct(F.lit(True).alias("begins"), *(F.col(name).alias(f"c{n}") for n, name in enumerate(others)))
-    tokens = rows.select(F.inline(F.arrays_zip(F.array(head), F.coalesce("ids", F.array()))).alias("head", "id"))
-    pieces = tokens.join(F.broadcast(spark.createDataFrame(codec.pieces())), "id", "left").select("head", "piece")
-    texts = pieces.mapInArrow(functools.partial(_concatenate, separator=codec.separator), pieces.schema)
+    # Zipping puts the row itself beside its first distinct id only, which also marks where the row begins.
+    head = F.struct("ids", *(F.col(name).alias(f"c{n}") for n, name in enumerate(others)))
+    used = F.array_distinct(F.coalesce("ids", F.array()))
+    wanted = rows.select(F.inline(F.arrays_zip(F.array(head), used)).alias("head", "id"))
+    pieces = wanted.join(F.broadcast(spark.createDataFrame(codec.pieces())), "id", "left")
+    texts = pieces.mapInArrow(functools.partial(_spell_rows, separator=codec.separator), pieces.drop("id").schema)
     restored = (f"head.c{n} AS {name}" for n, name in enumerate(others))
     return texts.selectExpr(*restored, "make_valid_utf8(CAST(piece AS STRING)) AS text")
 
@@ -203,10 +208,11 @@ def _split_into_blocks(
 
 
 def _block_rows(block: int, pages: list[tuple[pa.Array, Words]]) -> Iterator[pa.RecordBatch]:
-    """One row per page; the first carries the block's words. Frequent words come first, so that slots pack well."""
+    """One row per page; the first carries the block's words. Their order makes both them and the slots pack well."""
     merged = pa.concat_arrays([words.distinct for _, words in pages]).dictionary_encode()
     uses = np.concatenate([np.bincount(words.codes, minlength=len(words.distinct)) for _, words in pages])
-    order = np.argsort(-np.bincount(merged.indices, uses), kind="stable")
+    counted = pa.table({"uses": np.bincount(merged.indices, uses), "word": merged.dictionary})
+    order = pc.sort_indices(counted, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     slots = np.argsort(order)[merged.indices]
     vocabulary = merged.dictionary.take(order)
     for doc_ids, words in pages:
@@ -226,35 +232,53 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
 
 
-def _place_ids(pages: pa.Table, filled: pa.Table) -> pa.Table:
-    ids, bounds = arrays.from_lists(filled.sort_by("slot")["ids"])
-    lengths, results = np.diff(bounds), []
+def _bundle_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of slots of the same block, which takes half the room of a row per slot."""
+    for batch in batches:
+        starts = np.flatnonzero(arrays.run_starts(np.asarray(batch["block"])))
+        bounds = np.append(starts, len(batch))
+        ids, id_bounds = arrays.from_lists(batch["ids"])
+        bundles = {
+            "block": batch["block"].take(starts),
+            "slots": arrays.to_lists(batch["slot"], bounds),
+            "n_ids": arrays.to_lists(np.diff(id_bounds).astype(np.int32), bounds),
+            "ids": arrays.to_lists(ids, id_bounds[bounds]),
+        }
+        yield pa.record_batch(bundles)
+
+
+def _place_ids(pages: pa.Table, bundles: pa.Table) -> pa.Table:
+    listed, n_ids, ids = (arrays.from_lists(bundles[name])[0] for name in ("slots", "n_ids", "ids"))
+    by_slot, results = np.argsort(listed), []
+    starts, lengths = arrays.bounds_of(n_ids)[by_slot], n_ids[by_slot]
     for doc_ids, n_words, packed in zip(pages["doc_ids"], pages["n_words"], pages["slots"]):
         slots = _unpack(packed.as_py())
         text_bounds = arrays.bounds_of(lengths[slots])[arrays.bounds_of(n_words.values.to_numpy())]
-        placed = arrays.to_lists(ids[arrays.ranges(bounds[slots], lengths[slots])], text_bounds)
+        placed = arrays.to_lists(ids[arrays.ranges(starts[slots], lengths[slots])], text_bounds)
         results.append(pa.table({"doc_id": doc_ids.values, "ids": placed}))
     return pa.concat_tables(results)
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each head up to the next. A text may span any number of batches."""
+def _spell_rows(batches: Iterable[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
+    """Spell each head's ids with the pieces from there up to the next head, which may be batches away."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         heads = np.flatnonzero(batch["head"].is_valid())
         if len(heads):
-            yield from _join_pieces([*unfinished, batch[: heads[-1]]], separator)
+            yield from _spell([*unfinished, batch[: heads[-1]]], separator)
             unfinished, batch = [], batch[heads[-1] :]
         unfinished.append(batch)
-    yield from _join_pieces(unfinished, separator)
+    yield from _spell(unfinished, separator)
 
 
-def _join_pieces(batches: list[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
+def _spell(batches: list[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
     if any(map(len, batches)):
-        tokens = pa.concat_batches(batches)
-        heads, pieces = np.flatnonzero(tokens["head"].is_valid()), tokens["piece"]
-        bounds = np.append(heads, len(pieces))
+        joined = pa.concat_batches(batches)
+        heads = joined["head"].drop_null()
+        ids = heads.field(0)
+        pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"]))
+        bounds = arrays.bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         if pieces.null_count:
             bounds, pieces = arrays.bounds_of(np.asarray(pieces.is_valid()))[bounds], pieces.drop_null()
-        joined = pc.binary_join(arrays.to_lists(pieces, bounds), pa.scalar(separator, pieces.type))
-        yield pa.record_batch({"head": tokens["head"].take(heads), "piece": joined})
+        texts = pc.binary_join(arrays.to_lists(pieces, bounds), pa.scalar(separator, pieces.type))
+        yield pa.record_batch({"head": heads, "piece": texts})

@@ -9,16 +9,19 @@ from keyloom.session import settings
 from keyloom.storage.filesystem import join_path, qualified
 from keyloom.storage.scratch import materialize, scratch_folder
 
-# Once a step's result is stored its shuffle files are of no more use, but Spark would keep them until the JVM
-# happens to collect its garbage.
-_FREE_DISK_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARE_THE_DISK = {
+    # Once a step's result is stored its shuffle files are of no more use, but Spark would keep them until the JVM
+    # happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 # A broadcast of this many bigints takes about 64 MB.
 MOST_BROADCAST_IDS = 2_000_000
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows, free the disk that computing them took, and read them back."""
-    with settings(rows.sparkSession, _FREE_DISK_EARLY):
+    with settings(rows.sparkSession, _SPARE_THE_DISK):
         return materialize(rows)
 
 

@@ -24,9 +24,16 @@ _ALPHABETS = {
     r"\p{IsHangul}": "가나다라마바사아자하",
     r"\pL": "bcdfghjklmnprstvwz",
 }
-_HEX_ALPHABETS = {r"\d": "0123456789", "[a-f]": "abcdef"}
 # Endings that show the gender of a name in Slavic, Greek, Icelandic and Romance languages.
-_GENDER_ENDING = r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οηα]ς|ου|[oe]v[aá]?|sk[ia]|dóttir|[ao])$"
+_GENDER_ENDING = r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οηα]ς|ου|[oe]v[aá]?|sk[ia]|dóttir|[ao])"
+# Each kind's values in three parts, of which the middle one is scrambled. A card loses its check digit here.
+_PARTS = {
+    "card": r"(.)(.*).()",
+    "iban": r"(.{4})(.*)()",
+    "email": r"()(.*)(\.[^.]+)",
+    NAME: rf"()(.*?)({_GENDER_ENDING})?",
+}
+_ALL_SCRAMBLED = r"()(.*)()"
 
 # From this attempt on, and again after every four more, a surrogate is two characters longer than what it replaces.
 _FIRST_LONGER_ATTEMPT = 8
@@ -41,19 +48,24 @@ class Surrogates:
     def draw(self, kind: Column, entity: Column, attempt: Column) -> Column:
         """The surrogate of an entity, without layout. Every attempt gives another, except for given names."""
         growth = F.greatest(F.floor((attempt - _FIRST_LONGER_ATTEMPT) / 4) + 1, F.lit(0)).cast("int")
-        template = F.concat(F.repeat(F.left(entity, F.lit(2)), growth), entity)
+        longer = F.concat(F.repeat(F.left(entity, F.lit(2)), growth), entity)
+        template = F.when(kind.isin("card", "iban"), entity).otherwise(longer)
+        parts = F.coalesce(*(F.when(kind == name, own) for name, own in _PARTS.items()), F.lit(_ALL_SCRAMBLED))
+        whole = F.format_string(r"(?s)\A%s\z", parts)
+        first, middle, last = (F.regexp_extract_all(template, whole, group)[0] for group in (1, 2, 3))
+        is_hex = ~kind.isin(*_PARTS) & entity.rlike("^[0-9A-Fa-f:]+$")
+
+        def with_check_digits(value: Column) -> Column:
+            checked = F.when(kind == "card", _with_luhn_digit(value)).when(kind == "iban", _with_iban_digits(value))
+            return checked.otherwise(value)
 
         def by_kind(seed: Column) -> Column:
             octets = (F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(254 if place else 223)) + 1 for place in range(4))
+            scrambled = let(is_hex, lambda hex_only: _scramble(middle, seed, hex_only))
             return (
                 F.when(kind == GIVEN_NAME, self._given_names()[entity])
                 .when(kind == "ipv4", F.concat_ws(".", *octets))
-                .when(kind == "card", _with_luhn_digit(_scramble_from(1, F.left(entity, F.length(entity) - 1), seed)))
-                .when(kind == "iban", _with_iban_digits(_scramble_from(4, entity, seed)))
-                .when(kind == "email", _scramble_before(r"\.[^.]+$", template, seed))
-                .when(kind == NAME, _scramble_before(_GENDER_ENDING, template, seed))
-                .when(entity.rlike("^[0-9A-Fa-f:]+$"), _scramble(template, seed, _HEX_ALPHABETS))
-                .otherwise(_scramble(template, seed))
+                .otherwise(let(F.concat(first, scrambled, last), with_check_digits))
             )
 
         return let(self.sign(F.concat_ws(" ", kind, attempt.cast("string"), entity)), by_kind)
@@ -87,9 +99,11 @@ def _in_case_of(character: Column, model: Column) -> Column:
     return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
 
-def _scramble(text: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS) -> Column:
+def _scramble(text: Column, seed: Column, is_hex: Column) -> Column:
     def replace(character: Column, place: Column) -> Column:
-        classes = (F.when(F.lower(character).rlike(members), alphabet) for members, alphabet in alphabets.items())
+        lower = F.lower(character)
+        classes = [F.when(lower.between("a", "f") & is_hex, "abcdef")]
+        classes += [F.when(lower.rlike(members), alphabet) for members, alphabet in _ALPHABETS.items()]
         drawn = let(F.coalesce(*classes), lambda alphabet: _pick(alphabet, F.xxhash64(seed, place)))
         return F.coalesce(_in_case_of(drawn, character), character)
 
@@ -100,23 +114,12 @@ def _pick(alphabet: Column, draw: Column) -> Column:
     return F.substring(alphabet, (F.pmod(draw, F.length(alphabet)) + 1).cast("int"), 1)
 
 
-def _scramble_from(place: int, text: Column, seed: Column) -> Column:
-    return F.concat(F.left(text, F.lit(place)), _scramble(F.substr(text, F.lit(place + 1)), seed))
-
-
-def _scramble_before(ending: str, text: Column, seed: Column) -> Column:
-    return F.concat(_scramble(F.regexp_replace(text, ending, ""), seed), F.regexp_extract(text, ending, 0))
-
-
 def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    def completed(own: Column) -> Column:
-        total = F.aggregate(F.transform(characters(F.reverse(own)), weighted), F.lit(0), lambda so_far, n: so_far + n)
-        return F.concat(own, F.pmod(-total, F.lit(10)).cast("string"))
-
-    return let(digits, completed)
+    total = F.aggregate(F.transform(characters(F.reverse(digits)), weighted), F.lit(0), lambda so_far, n: so_far + n)
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _with_iban_digits(iban: Column) -> Column:
@@ -126,8 +129,5 @@ def _with_iban_digits(iban: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
         return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
 
-    def checked(own: Column) -> Column:
-        rotated = F.concat(F.substr(own, F.lit(5)), F.left(own, F.lit(2)), F.lit("00"))
-        return F.overlay(own, F.format_string("%02d", 98 - F.aggregate(characters(rotated), F.lit(0), shift_in)), 3)
-
-    return let(iban, checked)
+    rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(2)), F.lit("00"))
+    return F.overlay(iban, F.format_string("%02d", 98 - F.aggregate(characters(rotated), F.lit(0), shift_in)), 3)

@@ -31,6 +31,12 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> "Rule":
+        """The rule that is written like ``example.com/en/``. A host alone stands for all its paths."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path

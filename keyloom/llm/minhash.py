@@ -5,14 +5,18 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from keyloom.llm import arrays
 from keyloom.llm.words import Words
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 # Sixteen bits of four minima fill a bigint, which is at once a band's key and its part of the signature.
 HASHES_PER_BAND = 4
 HASHES_PER_BATCH = 32
@@ -52,7 +56,7 @@ class Similarity:
         negligible = self.miss_probability / 2 / len(looks) * (1 - self.threshold)
         return [sum(mass < negligible for mass in accumulate(_binomial(n + 1, self.threshold))) for n in looks]
 
-    def reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches(self, part: Counts, whole: Counts) -> Counts:
         """Whether ``part / whole`` is at least the threshold, in whole numbers."""
         ratio = _ratio(self.threshold)
         return part * ratio.denominator >= whole * ratio.numerator
@@ -73,6 +77,11 @@ class Similarity:
         is_new = arrays.run_starts(shingles, arrays.owners_of(bounds))
         return shingles[is_new], arrays.bounds_of(is_new)[bounds]
 
+    def list_shingles(self, texts: pa.Array) -> pa.ListArray:
+        """``shingle_sets`` as one list of bigints per text."""
+        shingles, bounds = self.shingle_sets(texts)
+        return arrays.to_lists(shingles.view(np.int64), bounds)
+
     def sign(self, texts: pa.Array) -> pa.StructArray:
         """Per text: ``n_shingles``, a 128-bit ``digest`` of the set, and the signature as one bigint per band."""
         shingles, bounds = self.shingle_sets(texts)

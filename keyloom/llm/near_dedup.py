@@ -12,6 +12,10 @@ Groups need a spanning set of links, not all of them, so a bucket of equal bands
    every member of another group. No candidate that could join two groups is left out.
 
 Both steps work on tiles: bounded sets of members, whose pairs exist only as arrays inside a task.
+
+A passage that many unlike documents share crowds their buckets, and step 2 would grow with the square of that crowd.
+Its members' shingles are therefore counted first. One that shares too few with all other groups together can be linked
+to none of them, and leaves those buckets.
 """
 
 import functools
@@ -37,6 +41,8 @@ _BUCKET = ["band", "key"]
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
 # Short documents count as this share of a tile's side, which bounds the number of its pairs.
 _MEMBERS_PER_SIDE = 256
+# With more blocks of outsiders than this, counting a bucket's shingles costs less than comparing its signatures.
+_CROWDED = "n_outer > 8"
 
 
 def group_near_duplicates(
@@ -86,7 +92,12 @@ class _Linker:
         """``node`` and ``component`` of every document that is not the first of its group."""
         followers = self._followers()
         groups = connected_components(self._links(_leader_tiles(followers)))
-        joins, count = store_counted(self._links(_remaining_tiles(store(_with_component(followers, groups)))))
+        members = store(_with_component(followers, groups))
+        buckets, n_crowded = store_counted(_divided_buckets(members), _CROWDED)
+        if n_crowded:
+            members = store(self._without_loners(members, buckets.where(_CROWDED)))
+            buckets = store(_divided_buckets(members))
+        joins, count = store_counted(self._links(_remaining_tiles(members, buckets)))
         return connected_components(groups.union(joins)) if count else groups
 
     def _followers(self) -> DataFrame:
@@ -97,6 +108,27 @@ class _Linker:
         leaders = store(buckets.where("n > 1").drop("n"))
         return store(lookup(members, leaders, _BUCKET).where("doc_id != leader"))
 
+    def _without_loners(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Take out of the crowded buckets every document that cannot be linked to another component in any of them."""
+        flagged = lookup(members, crowded.selectExpr(*_BUCKET, "true AS in_crowd"), _BUCKET, "left")
+        crowd = flagged.where("in_crowd").select("doc_id", "component").distinct()
+        texts = self._with_texts(store(crowd.join(self.sets.select("doc_id", "text_hash", "n_shingles"), "doc_id")))
+        listed = map_texts(members.sparkSession, self.similarity.list_shingles, "array<bigint>")
+        sets = store(texts.select("doc_id", "component", "n_shingles", listed.alias("shingle")))
+        shingles = sets.withColumn("shingle", F.explode("shingle"))
+
+        owners = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_shared"))
+        shared = lookup(shingles, store(owners.where("is_shared")), "shingle", "semi")
+        counted = shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_shared"))
+        linkable = counted.where(self.similarity.reaches(F.col("n_shared"), F.col("n_shingles")))
+        kept = flagged.join(linkable, "doc_id", "left").where("in_crowd IS NULL OR n_shared IS NOT NULL")
+        return kept.select(*members.columns)
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``text`` that each stored row's ``doc_id`` and ``text_hash`` stand for."""
+        needed = join_ids(self.texts, rows, "semi").withColumn("text_hash", F.xxhash64("text"))
+        return rows.join(needed.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"])
+
     def _links(self, places: DataFrame) -> DataFrame:
         """Links between the components in ``places`` (``tile``, ``side``, ``doc_id``, ``component``)."""
         signatures = self.sets.select("doc_id", "text_hash", "n_shingles", "bands")
@@ -105,9 +137,7 @@ class _Linker:
         survivors, count = store_counted(self._map_tiles(members, _screen, schema.toNullable()))
         if not count:
             return survivors.selectExpr("component AS one", "component AS other")
-        needed = join_ids(self.texts, survivors, "semi").withColumn("text_hash", F.xxhash64("text"))
-        with_texts = survivors.join(needed.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"])
-        return self._map_tiles(with_texts, _verify, "one bigint, other bigint")
+        return self._map_tiles(self._with_texts(survivors), _verify, "one bigint, other bigint")
 
     def _map_tiles(self, members: DataFrame, step: Callable, schema) -> DataFrame:
         arranged = members.repartition(task_count(members), "tile").sortWithinPartitions("tile")
@@ -136,24 +166,28 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return places.union(right.select(tile, F.lit(_RIGHT), "doc_id")).withColumn("component", F.col("doc_id"))
 
 
-def _remaining_tiles(followers: DataFrame) -> DataFrame:
-    """Tiles that hold every pair of a bucket's followers, except the pairs within its largest component.
-
-    Outsiders fill the first blocks of a bucket and the largest component the rest. A tile is a block of outsiders
-    with itself or with a later block.
-    """
-    parts = followers.groupBy(*_BUCKET, "component").agg(F.sum("load").alias("load"))
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: the ``largest``, and how many blocks it and the outsiders fill."""
+    parts = members.groupBy(*_BUCKET, "component").agg(F.sum("load").alias("load"))
     buckets = parts.groupBy(*_BUCKET).agg(
         F.count("*").alias("n"), F.sum("load").alias("total"), F.max(F.struct("load", "component")).alias("top")
     )
-    divided = buckets.where("n > 1").selectExpr(
+    return buckets.where("n > 1").selectExpr(
         *_BUCKET, "top.component AS largest", "ceil(total - top.load) AS n_outer", "ceil(top.load) AS n_inner"
     )
+
+
+def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles that hold every pair of a divided bucket's members, except the pairs within its largest component.
+
+    Outsiders fill the first blocks of a bucket and the largest component the rest. A tile is a block of outsiders
+    with itself or with a later block.
+    """
     inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     own, other, n_outer = F.col("own"), F.col("other"), F.col("n_outer")
     n_partner_blocks = n_outer + F.when(inside, 0).otherwise(F.col("n_inner"))
     placed = (
-        lookup(followers, store(divided), _BUCKET)
+        lookup(members, buckets, _BUCKET)
         .withColumn("own", F.when(inside, n_outer + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, n_outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_partner_blocks - 1)))
     )

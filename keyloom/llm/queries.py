@@ -1,5 +1,7 @@
 """Ready-made runs of the text operators over a folder of Parquet tables, each a function of ``(spark, sf_dir)``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,22 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+WORDS_OUTSIDE_REPEATS_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place,
+        unnest([array_to_string(words[start : start + 19], ' ') FOR start IN range(1, len(words) - 18)]) AS passage
+    FROM texts),
+judged AS (
+    SELECT *, passage IS NOT NULL AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_later
+    FROM placed),
+covered AS (
+    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of tokens and digests of the ids and the decoded text."""
     codec = bpe.BytePairCodec.load(spark)
@@ -50,6 +68,26 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+NEAR_COPY_GROUPS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+')
+        AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+members AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM sizes UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, n AS n_shingles, min(one) AS component_id, doc_id = min(one) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the base counts and tokenizer measures, and whether it passes the rules and its bands."""
     judged = judge_documents(read_table(spark, sf_dir, "documents"))

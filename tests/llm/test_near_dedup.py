@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keyloom.llm import arrays, queries
+from keyloom.llm import arrays, near_dedup, queries
 from keyloom.llm.components import connected_components
 from keyloom.llm.minhash import Similarity
 from keyloom.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from keyloom.session import settings
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
-from tests.support import AS_IF_LARGE, assert_rows, frame, records
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, frame, records
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -61,6 +61,20 @@ def test_groups_equal_those_of_all_pairs_even_with_tiny_tiles(spark):
     assert_rows(group_near_duplicates(documents(spark, rows), tile_shingles=2000), all_pairs(rows))
 
 
+def test_a_common_passage_neither_crowds_the_tiles_nor_costs_a_link(spark, monkeypatch):
+    passage, n_places, tiles = numbered("common", 0, 70), [], near_dedup._remaining_tiles
+
+    def counting(members, buckets):
+        n_places.append(tiles(members, buckets).count())
+        return tiles(members, buckets)
+
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", counting)
+    # The last twelve are nearly the bare passage, so they meet in no bucket but the crowded ones.
+    rows = [(n, f"{passage} {numbered(f'own{n}w', 0, 30 if n < 600 else n - 599)}") for n in range(612)]
+    assert_rows(group_near_duplicates(documents(spark, rows), tile_shingles=200), all_pairs(rows))
+    assert n_places[0] < 20 * len(rows)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     staying = [(1, text), (1, text), (None, text), (4, None), (5, None), (6, prose(2, 200))]
@@ -102,4 +116,6 @@ def test_components_of_long_paths_and_large_stars(spark):
 
 def test_the_query_equals_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in records(sample_dir, "documents")]
-    assert_rows(queries.near_dedup(spark, sample_dir), all_pairs(rows))
+    result = queries.near_dedup(spark, sample_dir)
+    assert_rows(result, all_pairs(rows))
+    assert_matches_sql(result, sample_dir, queries.NEAR_COPY_GROUPS_SQL)

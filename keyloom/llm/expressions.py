@@ -1,17 +1,27 @@
 """Small built-in expressions that the native text operators share."""
 
 import string
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.session import java_class
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it, also inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant_array(values: Sequence[float]) -> Column:
+    """Many numbers as a single literal. ``lit`` of a list would make an expression, and a call to the JVM, of each."""
+    packed = java_class(SparkSession.active(), "java.nio.ByteBuffer").wrap(struct.pack(f">{len(values)}d", *values))
+    doubles = java_class(SparkSession.active(), "java.nio.DoubleBuffer").allocate(len(values))
+    return F.lit(doubles.put(packed.asDoubleBuffer()).array())
+
+
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case, and all other characters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

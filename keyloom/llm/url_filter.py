@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.expressions import ascii_lower
+from keyloom.llm.expressions import ascii_lower, constant_array
 from keyloom.llm.logistic import fit_margins
 
 ALLOW, BLOCK = "allow", "block"
@@ -72,8 +72,7 @@ class UrlModel:
     bias: float
 
     def score(self, host: Column, path: Column) -> Column:
-        # One string that the optimizer folds into an array, instead of tens of thousands of expressions.
-        weights = F.split(F.lit(",".join(f"{weight:.6g}" for weight in self.weights)), ",").cast("array<double>")
+        weights = constant_array(self.weights)
         margin = F.aggregate(self.features.of(host, path), F.lit(self.bias), lambda total, n: total + F.get(weights, n))
         return 0.5 + 0.5 * F.tanh(margin / 2)
 

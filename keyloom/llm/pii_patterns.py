@@ -59,11 +59,27 @@ PATTERNS = (
 _BEGIN, _END = r"(?<![\pL\pN])", r"(?![\pL\pN])"
 _ALL_GIVEN = sorted(chain(*GIVEN_NAMES.values()))
 _CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_GIVEN, _TITLE = f"(?:{'|'.join(_ALL_GIVEN)})", rf"(?:{'|'.join(TITLES)})\.?"
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_BEGIN}"
-    rf"(?:(?:{'|'.join(TITLES)})\.?(?: {_CAPITALIZED})?|{'|'.join(_ALL_GIVEN)})(?: (?:{'|'.join(_ALL_GIVEN)}))? {_CAPITALIZED}{_END}"
+    rf"(?:{_TITLE}(?: {_CAPITALIZED})?|{_GIVEN})(?: {_GIVEN})? {_CAPITALIZED}{_END}"
 )
 _STRUCTURED = "|".join(f"(?:{pattern.lead})(?:{pattern.value})" for pattern in PATTERNS)
+# A word of prose with the space after it. None of PATTERNS can begin inside one.
+_PLAIN_WORD = r"(?:\p{Ll}++|\p{Lo}++)[,.]?+\s(?![ :=])"
+
+
+def _scanner(wanted: str, skipped: str) -> str:
+    """A pattern whose matches cover a text: each is a gap, in group 1, and whatever is ``wanted`` after it, in group 2.
+
+    Nothing wanted may begin in what is ``skipped``. Passing over that is far quicker than trying at every character.
+    """
+    return rf"(?s)\G((?:{skipped}|(?!{wanted}).)*+)({wanted})?"
+
+
+_PERSON_SCANNER = _scanner(_PERSON, r"\P{Lu}++")
+_VALUE_SCANNER = _scanner(f"{_BEGIN}(?:{_STRUCTURED}){_END}", _PLAIN_WORD)
+_VALUE_AND_WORD_SCANNER = _scanner(f"{_BEGIN}(?:{_STRUCTURED}|{_CAPITALIZED}){_END}", _PLAIN_WORD)
 
 
 def find_mentions(text: Column) -> Column:
@@ -74,17 +90,22 @@ def find_mentions(text: Column) -> Column:
     each word of the name is then a mention anywhere in that text. Other capitalized words there have a null kind.
     """
 
-    def cut(pattern: str, names: Column) -> Column:
+    def matches(scanner: str) -> Column:
+        return F.array_remove(F.regexp_extract_all(text, F.lit(scanner), 2), "")
+
+    def cut(scanner: str, names: Column) -> Column:
         def around(found: Column) -> Column:
-            gaps = F.when(F.size(found) > 0, F.split(text, pattern)).otherwise(F.array(text))
-            return F.struct(F.transform(found, lambda match: _describe(match, names)).alias("mentions"), gaps.alias("gaps"))
+            gaps = F.when(F.size(found) > 0, F.regexp_extract_all(text, F.lit(scanner), 1)).otherwise(F.array(text))
+            mentions = F.transform(found, lambda match: _describe(match, names))
+            return F.struct(mentions.alias("mentions"), gaps.alias("gaps"))
+
+        return let(matches(scanner), around)
 
-        return let(F.regexp_extract_all(text, F.lit(pattern), 0), around)
+    def given(names: Column) -> Column:
+        return F.when(F.size(names) > 0, cut(_VALUE_AND_WORD_SCANNER, names)).otherwise(cut(_VALUE_SCANNER, names))
 
-    people = F.regexp_extract_all(text, F.lit(_PERSON), 0)
-    name_words = F.array_except(F.flatten(F.transform(people, lambda person: F.split(person, r"\.? "))), F.lit(TITLES))
-    with_words, without = f"{_BEGIN}(?:{_STRUCTURED}|{_CAPITALIZED}){_END}", f"{_BEGIN}(?:{_STRUCTURED}){_END}"
-    return let(name_words, lambda names: F.when(F.size(names) > 0, cut(with_words, names)).otherwise(cut(without, names)))
+    words = F.flatten(F.transform(matches(_PERSON_SCANNER), lambda person: F.split(person, r"\.? ")))
+    return let(F.array_except(words, F.lit(TITLES)), given)
 
 
 def _describe(match: Column, names: Column) -> Column:

@@ -66,18 +66,18 @@ _PERSON = (
 )
 _STRUCTURED = "|".join(f"(?:{pattern.lead})(?:{pattern.value})" for pattern in PATTERNS)
 # A word of prose with the space after it. None of PATTERNS can begin inside one.
-_PLAIN_WORD = r"(?:\p{Ll}++|\p{Lo}++)[,.]?+\s(?![ :=])"
+_PLAIN_WORD = r"\p{Ll}+[,.]?\s(?![ :=])"
 
 
 def _scanner(wanted: str, skipped: str) -> str:
     """A pattern whose matches cover a text: each is a gap, in group 1, and whatever is ``wanted`` after it, in group 2.
 
-    Nothing wanted may begin in what is ``skipped``. Passing over that is far quicker than trying at every character.
+    Nothing wanted may begin in what is ``skipped`` or in the middle of a word, so it is not tried there.
     """
-    return rf"(?s)\G((?:{skipped}|(?!{wanted}).)*+)({wanted})?"
+    return rf"(?s)\G((?:{skipped}|(?!{wanted})(?:[\pL\pN]+|.))*+)({wanted})?"
 
 
-_PERSON_SCANNER = _scanner(_PERSON, r"\P{Lu}++")
+_PERSON_SCANNER = _scanner(_PERSON, r"\P{Lu}+")
 _VALUE_SCANNER = _scanner(f"{_BEGIN}(?:{_STRUCTURED}){_END}", _PLAIN_WORD)
 _VALUE_AND_WORD_SCANNER = _scanner(f"{_BEGIN}(?:{_STRUCTURED}|{_CAPITALIZED}){_END}", _PLAIN_WORD)
 

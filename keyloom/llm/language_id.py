@@ -43,13 +43,13 @@ class Ngrams:
         # Sorting dominates, and is twice as fast while a text's number and a feature fit in 32 bits together.
         key_type = np.uint32 if len(texts) << self.bits <= 2**32 else np.uint64
         owners = np.repeat(np.arange(len(texts), dtype=key_type) << self.bits, np.diff(bounds))
-        keys, hashes = [], np.zeros(len(letters) + 1, np.uint32)
+        hashes, has_letter = np.ones(len(letters) + 1, np.uint32), np.zeros(len(letters) + 1, bool)
+        keys, is_letter = [], letters != 0
         for extra in range(self.longest):
             hashes = (hashes[:-1] * _MIXERS[0] + letters[extra:]) * _MIXERS[1]
             hashes ^= hashes >> 15
-            firsts = owners[: len(hashes)]
-            # A run of spaces hashes to 0.
-            keys.append((firsts | hashes >> (32 - self.bits))[(firsts == owners[extra:]) & (hashes != 0)])
+            firsts, has_letter = owners[: len(hashes)], has_letter[:-1] | is_letter[extra:]
+            keys.append((firsts | hashes >> (32 - self.bits))[(firsts == owners[extra:]) & has_letter])
         keys = np.sort(np.concatenate(keys))
         starts = np.flatnonzero(arrays.run_starts(keys))
         distinct = keys[starts]

@@ -6,6 +6,7 @@ normal differs greatly between languages and scripts, so each has its own bands.
 """
 
 import functools
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -33,6 +34,9 @@ ENTROPY_WINDOW = 128
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 _MEASURES = ("chars_per_token", "chars_per_byte_token", "byte_fallback_share", "token_entropy")
 _FIELDS = f"{typed(_COUNTS, 'bigint')}, {typed(_MEASURES, 'double')}, script string"
+_SIDES = {"low": -1, "high": 1}
+# An emoji or a foreign name now and then.
+_HARMLESS_FALLBACK_SHARE = 0.05
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Tokenizers see each distinct word of this much text once.
 _SHARED_BYTES = 16 * 1024**2
@@ -93,26 +97,30 @@ def measure_documents(
     return measured.select("doc_id", "lang", "it.*").withColumns(derived).drop("lang")
 
 
-def fit_bands(
-    measured: DataFrame, spread_factor: float = 4.0, tolerance: float = 0.25, slack: float = 0.05
-) -> DataFrame:
+def fit_bands(measured: DataFrame, spread_factor: float = 4.0, tolerance: float = 0.2) -> DataFrame:
     """Per ``band_group``, ``<measure>_low`` and ``<measure>_high`` from all documents that pass the base rules.
 
-    A band reaches ``spread_factor`` interquartile ranges to either side of the median. So that a small or uniform
-    group rejects nothing ordinary, it reaches at least ``tolerance`` times the median, and at least ``slack``.
+    Copies of a text count once. A band reaches ``spread_factor`` interquartile ranges to either side of the median. So
+    that a small or uniform group rejects nothing ordinary, it always allows tokens to be longer, shorter or less
+    varied by the share ``tolerance``. Entropy has no upper edge, because short texts repeat less.
     """
-    values = measured.where("NOT base_failed").unpivot("band_group", list(_MEASURES), "measure", "value")
+    median, spread_out = F.col("median"), spread_factor * (F.col("upper") - F.col("lower"))
+    least_reach = {
+        "chars_per_token": tolerance * median,
+        "chars_per_byte_token": tolerance * median,
+        "byte_fallback_share": F.lit(_HARMLESS_FALLBACK_SHARE),
+        # Entropy is the logarithm of how many tokens are in effective use.
+        "token_entropy": F.lit(-math.log(1 - tolerance, ENTROPY_WINDOW)),
+    }
+
+    def edge(name: str, sign: int) -> Column:
+        return F.max(F.when(F.col("measure") == name, median + sign * F.greatest(spread_out, least_reach[name])))
+
+    distinct = measured.where("NOT base_failed").select("band_group", "n_tokens", *_MEASURES).distinct()
+    values = distinct.unpivot("band_group", list(_MEASURES), "measure", "value")
     quartiles = quantiles(values, "value", {"lower": 0.25, "median": 0.5, "upper": 0.75}, ["band_group", "measure"])
-    median = F.col("median")
-    reach = F.greatest(spread_factor * (F.col("upper") - F.col("lower")), tolerance * median, F.lit(slack))
-    edges = {"low": median - reach, "high": median + reach}
-    return quartiles.groupBy("band_group").agg(
-        *(
-            F.max(F.when(F.col("measure") == name, edge)).alias(f"{name}_{side}")
-            for name in _MEASURES
-            for side, edge in edges.items()
-        )
-    )
+    edges = (edge(name, sign).alias(f"{name}_{side}") for name in _MEASURES for side, sign in _SIDES.items())
+    return quartiles.groupBy("band_group").agg(*edges).withColumn("token_entropy_high", F.lit(math.inf))
 
 
 def _measure(texts: pa.Array, repeat_window: int, pieces: bytes, byte_ranks: bytes) -> pa.StructArray:

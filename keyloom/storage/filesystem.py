@@ -53,11 +53,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
 
 
-def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema, **options) -> DataFrame:
     """The rows of some Parquet files or folders. Without any, an empty table that the optimizer prunes away."""
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*paths, **options)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -31,6 +31,10 @@ def rewrite_touched_files(
     ``stored`` is a plain scan. ``batch`` has its types and one row per key, and should be cheap to read again. Of the
     untouched files only the key is read, and one row per file is collected, as in Spark's own listing.
     """
+    if not stored.inputFiles():
+        upsert_in_key_order([stored], batch, key).write.parquet(folder)
+        return (folder,)
+
     spark, lead = stored.sparkSession, F.col(quote(key[0]))
     ranges = _key_ranges(stored, batch, key)
     is_touched = ranges["holds_change"].to_numpy().copy()

@@ -191,7 +191,7 @@ class StoredTable:
         return folder
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return filesystem.scan_parquet(self.spark, paths, schema)
+        return filesystem.scan_parquet(self.spark, paths, schema, recursiveFileLookup=True)
 
     def _record_path(self, number: int) -> str:
         return join_path(self.path, "versions", f"{number:010d}.json")

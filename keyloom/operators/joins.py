@@ -1,13 +1,13 @@
 """Inner joins of large tables, and what they would lose or multiply."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import SchemaError
-from keyloom.functions.sql import all_of, any_null, quote, quote_all
+from keyloom.functions.sql import all_of, any_null, call, quote, quote_all
 from keyloom.inspection import fits_broadcast, task_count
 from keyloom.operators.columns import Names, as_names, require_columns, require_distinct
 from keyloom.operators.keys import violation
@@ -59,25 +59,30 @@ def inner_join(
 
 def join_in_key_order(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
     """Inner-join two tables whose keys are unique and whose other columns differ, giving the rows in key order."""
-    marked = [left.selectExpr("*", "true AS __left"), right.selectExpr("*", "true AS __right")]
-    return merge_in_key_order(marked, key).where("__left AND __right").drop("__left", "__right")
+    key = as_names(key)
+    require_distinct([*key, *(name for side in (left, right) for name in side.columns if name not in key)])
+    merged = merge_in_key_order({"__left": left, "__right": right}, key)
+    both = merged.where("__left IS NOT NULL AND __right IS NOT NULL")
+    return both.select(*quote_all(key), "__left.*", "__right.*")
 
 
-def merge_in_key_order(tables: Sequence[DataFrame], key: Names) -> DataFrame:
-    """The full outer join of tables whose keys are unique and whose other columns differ, in key order.
+def merge_in_key_order(tables: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """Every key of tables whose keys are unique, in order, with the rest of each table's row as a struct or null.
 
     A join followed by a sort would shuffle every row twice. Here all tables are divided into the same key
     ranges once, and the rows of each key are merged where they meet.
     """
-    key = as_names(key)
-    values = [name for table in tables for name in table.columns if name not in key]
-    require_distinct([*key, *values])
-    stacked = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    columns = quote_all(key)
+    packed = (
+        rows.selectExpr(*columns, f"{call('struct', quote_all(rows.drop(*key).columns))} AS {name}")
+        for name, rows in tables.items()
+    )
+    stacked = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), packed)
     return (
-        stacked.repartitionByRange(task_count(stacked), *quote_all(key))
-        .groupBy(*quote_all(key))
-        .agg(*(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in quote_all(values)))
-        .sortWithinPartitions(*quote_all(key))
+        stacked.repartitionByRange(task_count(stacked), *columns)
+        .groupBy(*columns)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in tables))
+        .sortWithinPartitions(*columns)
     )
 
 

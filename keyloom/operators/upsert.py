@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.functions.sql import all_of, call, literal, quote, quote_all
@@ -59,12 +58,14 @@ def upsert_in_key_order(
     """
     key = as_names(key)
     schema = StructType(list({field.name: field for side in sides for field in side.schema}.values()))
-    marked = [side.selectExpr("*", f"true AS __side_{number}") for number, side in enumerate(sides)]
-    in_target = all_of(f"__side_{number}" for number in range(len(sides)))
-    merged = merge_in_key_order([*marked, _set_apart(conform(changes, schema), key)], key)
-    if len(sides) > 1:
-        whole = {name: F.expr(f"IF({in_target}, {quote(name)}, NULL)") for name in schema.names if name not in key}
-        merged = merged.where(f"{in_target} OR {_IS_CHANGED}").withColumns(whole)
+    named = {f"__side_{number}": side for number, side in enumerate(sides)}
+    in_target = all_of(f"{name} IS NOT NULL" for name in named)
+    merged = (
+        merge_in_key_order({**named, "__change": _set_apart(conform(changes, schema), key)}, key)
+        .where(f"{in_target} OR __change IS NOT NULL")
+        .selectExpr(*quote_all(key), *(f"IF({in_target}, {name}, NULL) AS {name}" for name in named), "__change")
+        .selectExpr(*quote_all(key), *(f"{name}.*" for name in named), "__change.*")
+    )
     return merged.selectExpr(*_outcome(schema.names, changes.columns, key, newer_by))
 
 

@@ -21,6 +21,8 @@ from keyloom.storage.filesystem import qualified, scan_parquet
 
 # Rows that differ in this column never share a file.
 _PART = "keyloom_part"
+# Once this share of the touched rows changes, and this many, merging them in one shuffle is quicker than splicing.
+_MERGED_SHARE, _MERGED_ROWS = 0.05, 1000
 
 
 def rewrite_touched_files(
@@ -37,7 +39,8 @@ def rewrite_touched_files(
 
     spark, lead = stored.sparkSession, F.col(quote(key[0]))
     ranges = _key_ranges(stored, batch, key)
-    is_touched = ranges["holds_change"].to_numpy().copy()
+    n_rows, n_changed = ranges["n_rows"].to_numpy(), ranges["n_changed"].to_numpy()
+    is_touched = n_changed > 0
     if not is_touched.all():
         nearest = _last_starting_by(ranges, lead)
         within = batch.where(lead <= F.get(_as_constant(ranges), nearest)["greatest"])
@@ -45,7 +48,7 @@ def rewrite_touched_files(
     touched, untouched = ranges.filter(is_touched), ranges.filter(~is_touched)
 
     rows = scan_parquet(spark, _paths(spark, touched), stored.schema)
-    if fits_broadcast(batch):
+    if fits_broadcast(batch) and n_changed.sum() < max(_MERGED_SHARE * n_rows[is_touched].sum(), _MERGED_ROWS):
         merged, fences = _spliced(rows, batch, key, newer_by, ranges, touched), ranges
     else:
         merged, fences = upsert_in_key_order([rows], batch, key, newer_by), untouched
@@ -58,13 +61,14 @@ def rewrite_touched_files(
 
 
 def _key_ranges(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> pa.Table:
-    """Per ``file`` with rows, in key order: its ``number``, ``least`` and ``greatest`` key, and ``holds_change``."""
+    """Per ``file`` with rows, in key order: ``number``, ``least`` and ``greatest`` key, ``n_rows``, ``n_changed``."""
     located = stored.selectExpr(*quote_all(key), "_metadata.file_path AS __file")
     flagged = located.join(batch.selectExpr(*quote_all(key), "true AS __changed"), list(key), "left")
     ranges = flagged.groupBy(F.col("__file").alias("file")).agg(
         F.min(quote(key[0])).alias("least"),
         F.max(quote(key[0])).alias("greatest"),
-        F.expr("count(__changed) > 0 AS holds_change"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(__changed) AS n_changed"),
     )
     ordered = ranges.withColumn("json", F.to_json(F.struct("least", "greatest"))).toArrow().sort_by("least")
     return ordered.append_column("number", pa.array(range(len(ordered)), pa.int32()))

@@ -30,7 +30,7 @@ from keyloom.functions.sql import quote_all
 from keyloom.inspection import task_count
 from keyloom.llm import arrays
 from keyloom.llm.scratch import store, store_bucketed
-from keyloom.llm.tasks import ship_package, spread, text_chunks, whole_text
+from keyloom.llm.tasks import map_batches, map_values, release_memory, spread, text_chunks, whole_text
 from keyloom.llm.vocabularies import read_vocabulary
 from keyloom.llm.words import Words
 from keyloom.session import parallelism
@@ -72,9 +72,16 @@ class BytePairCodec:
             raise UnsupportedFormatError(f"the pieces of {name} reach across words")
         return codec
 
-    @property
+    def __reduce__(self) -> tuple:
+        """Only the definition travels to a task, which parses it and lets go of it again."""
+        return BytePairCodec, (self.definition,)
+
+    @functools.cached_property
     def tokenizer(self) -> Tokenizer:
-        return _parse(self.definition)
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     @property
     def keeps_space(self) -> bool:
@@ -105,29 +112,23 @@ def encode(documents: DataFrame, codec: BytePairCodec, *, block_bytes: int = 32
     Larger blocks shuffle fewer words and need about five times ``block_bytes`` of memory per task.
     """
     spark = documents.sparkSession
-    ship_package(spark)
     texts = spread(documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
     split = functools.partial(_split_into_blocks, keep_space=codec.keeps_space, block_bytes=block_bytes)
     buckets = min(max(task_count(texts), parallelism(spark)), MOST_BUCKETS)
-    pages = store_bucketed(texts.mapInArrow(split, _PAGES), "block", buckets)
+    pages = store_bucketed(map_batches(texts, split, _PAGES), "block", buckets)
 
     slots = pages.select("block", F.posexplode("words").alias("slot", "word"))
     table = store_bucketed(word_table(slots, codec, buckets), "word", buckets)
     joined = slots.join(table.hint("shuffle_hash"), "word").select("block", "slot", "ids")
-    bundles = store(joined.mapInArrow(_bundle_by_block, _BUNDLES))
+    bundles = store(map_batches(joined, _bundle_by_block, _BUNDLES))
     blocks = pages.drop("words").groupBy("block").cogroup(bundles.groupBy("block"))
     return blocks.applyInArrow(_place_ids, "doc_id bigint, ids array<int>")
 
 
 def word_table(words: DataFrame, codec: BytePairCodec, partitions: int) -> DataFrame:
     """Each distinct ``word`` with its ``ids``, partitioned by word."""
-    ship_package(words.sparkSession)
-
-    def encode_words(batch: pa.Array) -> pa.Array:
-        return codec.encode_words(batch)
-
-    distinct = words.select("word").repartition(partitions, "word").distinct()
-    return distinct.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
+    ids = map_values(words.sparkSession, codec.encode_words, "array<int>", F.col("word"))
+    return words.select("word").repartition(partitions, "word").distinct().withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -137,14 +138,13 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     ids spell nothing, a null or empty list gives an empty text, and broken UTF-8 becomes U+FFFD.
     """
     spark = rows.sparkSession
-    ship_package(spark)
     others = quote_all(name for name in rows.columns if name.lower() not in ("ids", "text"))
     # Zipping puts the row itself beside its first distinct id only, which also marks where the row begins.
     head = F.struct("ids", *(F.col(name).alias(f"c{n}") for n, name in enumerate(others)))
     used = F.array_distinct(F.coalesce("ids", F.array()))
     wanted = rows.select(F.inline(F.arrays_zip(F.array(head), used)).alias("head", "id"))
     pieces = wanted.join(F.broadcast(spark.createDataFrame(codec.pieces())), "id", "left")
-    texts = pieces.mapInArrow(functools.partial(_spell_rows, separator=codec.separator), pieces.drop("id").schema)
+    texts = map_batches(pieces, functools.partial(_spell_rows, separator=codec.separator), pieces.drop("id").schema)
     restored = (f"head.c{n} AS {name}" for n, name in enumerate(others))
     return texts.selectExpr(*restored, "make_valid_utf8(CAST(piece AS STRING)) AS text")
 
@@ -169,14 +169,6 @@ def split_words(texts: pa.Array, keep_space: bool) -> Words:
     return Words.from_lists(arrays.to_lists(arrays.to_texts(content, cuts), np.searchsorted(cuts, bounds)))
 
 
-@functools.lru_cache(maxsize=1)
-def _parse(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 @functools.cache
 def _byte_of_symbol() -> dict[str, int]:
     """Byte-level pieces spell printable Latin-1 bytes as themselves, and the others in order from U+0100."""
@@ -256,6 +248,7 @@ def _place_ids(pages: pa.Table, bundles: pa.Table) -> pa.Table:
         text_bounds = arrays.bounds_of(lengths[slots])[arrays.bounds_of(n_words.values.to_numpy())]
         placed = arrays.to_lists(ids[arrays.ranges(starts[slots], lengths[slots])], text_bounds)
         results.append(pa.table({"doc_id": doc_ids.values, "ids": placed}))
+    release_memory()
     return pa.concat_tables(results)
 
 

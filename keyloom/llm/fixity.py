@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from keyloom.llm import warc
 from keyloom.llm.scratch import store, store_counted
-from keyloom.llm.tasks import ship_package
+from keyloom.llm.tasks import map_batches
 
 # The width, as a power of two, of the ranges at each level above the records. The last is the root's.
 RANGE_BITS = (16, 21, 26, 62)
@@ -50,9 +50,8 @@ def write_trees(archive: DataFrame, path: str) -> DataFrame:
 
     Rows without a file name are ignored. An empty file, or one with null content, has a root and no other node.
     """
-    ship_package(archive.sparkSession)
     files = archive.select("file", "content").where("file IS NOT NULL")
-    files.mapInArrow(_hash_files, from_arrow_schema(_NODES)).write.partitionBy("level").parquet(path)
+    map_batches(files, _hash_files, from_arrow_schema(_NODES)).write.partitionBy("level").parquet(path)
     return read_trees(archive.sparkSession, path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyloom.errors import KeyloomError
 from keyloom.llm import arrays
 from keyloom.llm.ftrl import Ftrl, fit_temperature, softmax
-from keyloom.llm.tasks import map_texts, ship_package, spread, text_chunks, whole_text, with_fields
+from keyloom.llm.tasks import map_batches, map_texts, spread, text_chunks, whole_text, with_fields
 
 UNDETERMINED = "und"
 # Bounds the model, which is broadcast: one float per language and feature in use.
@@ -153,8 +153,7 @@ def _inverse_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
                 np.add.at(totals, ngrams.count(batch["text"][part])[0], 1)
         yield pa.record_batch({"feature": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    ship_package(labelled.sparkSession)
-    counted = spread(labelled.select("text")).mapInArrow(count, "feature bigint, n bigint")
+    counted = map_batches(spread(labelled.select("text")), count, "feature bigint, n bigint")
     summed = counted.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.bincount(summed["feature"].to_numpy(), summed["n"].to_numpy(), n_features + 1)
     return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)

@@ -32,7 +32,7 @@ from keyloom.llm import arrays
 from keyloom.llm.components import connected_components
 from keyloom.llm.minhash import Similarity
 from keyloom.llm.scratch import join_ids, store, store_counted
-from keyloom.llm.tasks import CHUNK_BYTES, chunks_by_size, map_texts, spread, whole_text
+from keyloom.llm.tasks import CHUNK_BYTES, chunks_by_size, map_batches, map_texts, spread, whole_text
 from keyloom.operators.skew import lookup
 
 _SIGNATURE = "n_shingles bigint, digest binary, bands array<bigint>"
@@ -141,7 +141,7 @@ class _Linker:
 
     def _map_tiles(self, members: DataFrame, step: Callable, schema) -> DataFrame:
         arranged = members.repartition(task_count(members), "tile").sortWithinPartitions("tile")
-        return arranged.mapInArrow(functools.partial(_over_whole_tiles, step, self.similarity), schema)
+        return map_batches(arranged, functools.partial(_over_whole_tiles, step, self.similarity), schema)
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from keyloom.llm.logistic import fit_margins
 from keyloom.llm.quality_features import N_FEATURES, quality_features
 from keyloom.llm.quantiles import quantiles
 from keyloom.llm.scratch import join_ids, store
-from keyloom.llm.tasks import map_texts, spread
+from keyloom.llm.tasks import map_texts, release_memory, spread
 
 MAX_PAIRS = 16_000
 _OPPONENTS = 4
@@ -115,6 +115,7 @@ def fit_to_labels(documents: DataFrame, labels: DataFrame, *, max_pairs: int = M
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     marks = store(marks.join(documents.select("doc_id"), "doc_id", "semi"))
     ranker = fit_ranker(documents, preference_pairs(marks, max_pairs), max_pairs=max_pairs)
+    release_memory()
     good_share = marks.select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     return ranker.cut_at(join_ids(documents.select("doc_id", "text"), marks, "semi"), 1 - good_share)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyloom.llm import arrays
 from keyloom.llm.quantiles import quantiles
 from keyloom.llm.scratch import store
-from keyloom.llm.tasks import chunks_by_size, map_texts, spread, text_chunks
+from keyloom.llm.tasks import BATCH_BYTES, chunks_by_size, map_texts, spread, text_chunks
 from keyloom.llm.vocabularies import piece_model, rank_encoding, read_vocabulary
 from keyloom.llm.words import Words, filled_lines
 from keyloom.operators.skew import lookup
@@ -39,7 +39,7 @@ _SIDES = {"low": -1, "high": 1}
 _HARMLESS_FALLBACK_SHARE = 0.05
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Tokenizers see each distinct word of this much text once.
-_SHARED_BYTES = 16 * 1024**2
+_SHARED_BYTES = 2 * BATCH_BYTES
 
 
 @dataclass(frozen=True)

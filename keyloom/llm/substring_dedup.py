@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from keyloom.inspection import split_bytes
 from keyloom.llm import arrays
-from keyloom.llm.tasks import ship_package, whole_text
+from keyloom.llm.tasks import prepare_workers, whole_text
 from keyloom.llm.words import Words
 
 _BLOCKS_PER_TASK = 4
@@ -92,7 +92,7 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.when(F.col("text").isNotNull(), whole_text()).alias("text")
     )

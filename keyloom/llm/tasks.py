@@ -1,8 +1,10 @@
 """Running vectorized Python over whole texts inside Spark tasks, a bounded amount at a time."""
 
+import ctypes
 import functools
 import io
 import math
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -17,11 +19,17 @@ from pyspark.sql import functions as F
 
 import keyloom
 from keyloom.inspection import input_bytes
+from keyloom.schemas import Schema
 from keyloom.storage.filesystem import join_path, qualified, write_bytes
 from keyloom.storage.scratch import scratch_folder
 
+Batches = Iterator[pa.RecordBatch]
+
 # The working arrays of a chunk are some tens of times its text, and should stay near the processor's cache.
 CHUNK_BYTES = 512 * 1024
+# Spark holds a batch several times over, outside the executor's heap, and by default lets it grow to 64 MB.
+BATCH_BYTES = 8 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEAST_BYTES_PER_TASK = 256 * 1024
 # Spark makes no input split smaller than this by default.
 _LEAST_SPLIT_BYTES = 4 * 1024**2
@@ -39,13 +47,41 @@ def map_texts(
 
     ``compute`` gets whole texts, in chunks of about ``chunk_bytes``.
     """
-    ship_package(spark)
 
-    def over_batch(texts: pa.Array) -> pa.Array:
+    def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_chunks(texts, chunk_bytes)])
 
+    return map_values(spark, by_chunks, result_type, whole_text())
+
+
+def map_values(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, of: Column) -> Column:
+    """A column with one result of ``compute`` per value of another."""
+    prepare_workers(spark)
+
+    def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, batches)
+        release_memory()
+
     # Otherwise the optimizer copies the call into every filter on its result, and it runs twice.
-    return F.arrow_udf(over_batch, result_type).asNondeterministic()(whole_text())
+    return F.arrow_udf(over_task, result_type).asNondeterministic()(of)
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: Schema) -> DataFrame:
+    """The rows that ``transform`` makes of each task's batches."""
+    prepare_workers(rows.sparkSession)
+
+    def over_task(batches: Batches) -> Batches:
+        yield from transform(batches)
+        release_memory()
+
+    return rows.mapInArrow(over_task, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its greatest need."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -80,9 +116,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK)))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on executors, and bound their batches unless the session does so itself."""
     _ship_once(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 @functools.cache

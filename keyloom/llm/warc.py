@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.inspection import input_bytes
-from keyloom.llm.tasks import ship_package
+from keyloom.llm.tasks import map_batches, map_values
 from keyloom.storage.filesystem import qualified
 
 INTACT, BAD_DIGEST, UNREADABLE = "intact", "bad_digest", "unreadable"
@@ -65,7 +65,6 @@ def write_warc(
     Files hold about ``file_bytes`` of input each, and the same rows give the same bytes. A null ``html`` is an empty
     block, a null ``url`` is ``about:blank``, and line breaks in a URL are percent-encoded. Repeated rows all stay.
     """
-    ship_package(pages.sparkSession)
     n_files = max(math.ceil(input_bytes(pages) / file_bytes), 1)
     rows = pages.select("page_id", "url", "html").repartition(n_files, "page_id", "url")
     block = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -85,7 +84,7 @@ def write_warc(
     record = F.concat(head, F.lit(_BLANK_LINE), block, F.lit(_BLANK_LINE))
     # Spark has no writer of raw bytes, but its text writer copies them and commits safely to any file system. It ends
     # each row with a separator, which here is the zero byte that every compressed record ends in anyway.
-    stored = F.arrow_udf(_compress_but_last_byte, "binary")(record).cast("string")
+    stored = map_values(pages.sparkSession, _compress_but_last_byte, "binary", record).cast("string")
     rows.sortWithinPartitions("page_id", "url", "html").select(stored).write.text(folder, lineSep="\0")
 
 
@@ -98,9 +97,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(archive: DataFrame) -> DataFrame:
     """The records of an archive: ``file``, ``offset``, ``length``, ``state``, ``headers`` and ``block``."""
-    ship_package(archive.sparkSession)
     schema = "file string, offset bigint, length bigint, state string, headers map<string, string>, block binary"
-    return archive.select("file", "content").mapInArrow(_list_records, schema)
+    return map_batches(archive.select("file", "content"), _list_records, schema)
 
 
 def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | None, memoryview]]:

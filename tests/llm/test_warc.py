@@ -4,8 +4,6 @@ import base64
 import gzip
 import hashlib
 
-import pytest
-
 from keyloom.llm import fixity, warc
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import assert_rows, frame, plan_of

@@ -76,7 +76,7 @@ def group_near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, of the documents that ``group_near_duplicates`` keeps or that have no id."""
-    return join_ids(documents, group_near_duplicates(documents, similarity).where("NOT kept"), "anti")
+    return join_ids(documents, store(group_near_duplicates(documents, similarity).where("NOT kept")), "anti")
 
 
 class _Linker:

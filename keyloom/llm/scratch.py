@@ -50,8 +50,9 @@ def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The documents whose ``doc_id`` is (``semi``) or is not (``anti``) in ``ids``.
 
-    The ids are counted first. Up to ``MOST_BROADCAST_IDS`` they go to the texts; more are joined by a shuffle.
+    ``ids`` is read twice, so it should be stored. Up to ``MOST_BROADCAST_IDS`` rows of it go to the texts; more are
+    joined by a shuffle.
     """
-    ids, count = store_counted(ids.select("doc_id").distinct())
-    joined = documents.join(F.broadcast(ids) if count <= MOST_BROADCAST_IDS else ids, "doc_id", how)
+    ids = ids.select("doc_id")
+    joined = documents.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids.distinct(), "doc_id", how)
     return joined.to(documents.schema)

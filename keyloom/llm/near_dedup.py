@@ -41,6 +41,8 @@ _BUCKET = ["band", "key"]
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
 # Short documents count as this share of a tile's side, which bounds the number of its pairs.
 _MEMBERS_PER_SIDE = 256
+# Another tile costs a leader only one more copy of itself, so these are small and fall evenly on the tasks.
+_FOLLOWERS_PER_TILE = 32
 # With more blocks of outsiders than this, counting a bucket's shingles costs less than comparing its signatures.
 _CROWDED = "n_outer > 8"
 
@@ -158,7 +160,8 @@ def _tile(band: Column, key: Column, row: Column, column: Column) -> Column:
 def _leader_tiles(followers: DataFrame) -> DataFrame:
     """Every leader on the left of as many tiles as its followers need."""
     pairs = store(followers.select("leader", "doc_id", "load").distinct())
-    leaders = store(pairs.groupBy("leader").agg(F.ceil(F.sum("load")).alias("n_blocks")))
+    load = F.greatest("load", F.lit(1 / _FOLLOWERS_PER_TILE))
+    leaders = store(pairs.groupBy("leader").agg(F.ceil(F.sum(load)).alias("n_blocks")))
     tile = _tile(F.lit(0), F.col("leader"), F.lit(0), F.col("block"))
     left = leaders.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     right = lookup(pairs, leaders, "leader").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
